@@ -244,13 +244,17 @@ def slice_coverage(balances: DataFrame, end=LABELLED_REPORT_DATE) -> DataFrame:
                       F.coalesce("debtors", F.lit(0)).cast("long").alias("debtors"))
 
 
-def late_balance_rows(balances: DataFrame) -> DataFrame:
-    """Rows loaded after the weekly run that first reported their balance date."""
+def late_rows(balances: DataFrame) -> DataFrame:
+    """Rows loaded after the run at 01:00 Moscow time on the first Friday on or after their date."""
     run_at = moscow_run_instant(first_friday_on_or_after(F.col("balance_date")))
     return (balances.withColumn("run_at", run_at)
             .where(F.col("loaded_at") > F.col("run_at"))
-            .select("balance_id", "debtor", "balance_date", "run_at", "loaded_at")
-            .dropDuplicates(["balance_id"]))
+            .select("balance_id", "debtor", "balance_date", "run_at", "loaded_at"))
+
+
+def late_balance_rows(balances: DataFrame) -> DataFrame:
+    """Rows loaded after the weekly run that first reported their balance date, once per balance_id."""
+    return late_rows(balances).dropDuplicates(["balance_id"])
 
 
 def debt_balance_restatements(balances: DataFrame) -> DataFrame:

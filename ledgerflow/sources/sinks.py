@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,17 +64,19 @@ def replace_report_date(df: DataFrame, target: str, report_date) -> None:
     replace_partitions(df, target, "report_date", [report_date])
 
 
-def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                   version: str | None = None) -> str:
     """Write every table to a new version folder, then commit them together.
 
     Returns the commit id.  If any write fails the commit row is never appended and the previous
-    versions stay current.
+    versions stay current.  A caller-chosen ``version`` (such as a micro-batch id) makes a retried
+    publication rewrite the same, never-committed folders.
     """
-    commit_id = uuid.uuid4().hex
+    commit_id = version or uuid.uuid4().hex
     paths = {}
     for name, df in tables.items():
         path = f"{root}/{name}/_v/{commit_id}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("overwrite" if version else "errorifexists").parquet(path)
         paths[name] = path
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(commit_id, now, name, path) for name, path in paths.items()]
@@ -82,6 +85,25 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame])
     return commit_id
 
 
+def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
+    path = f"{root}/{COMMIT_LOG}"
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(path)
+    except AnalysisException:  # the log does not exist before the first publication
+        return None
+
+
+def is_committed(spark: SparkSession, root: str, commit_id: str) -> bool:
+    """Whether a publication with this id was committed under ``root``."""
+    log = _commit_log(spark, root)
+    return log is not None and log.where(F.col("commit_id") == commit_id).limit(1).count() > 0
+
+
+def has_published(spark: SparkSession, root: str, name: str) -> bool:
+    log = _commit_log(spark, root)
+    return log is not None and log.where(F.col("table_name") == name).limit(1).count() > 0
+
+
 def read_published(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the latest committed version of table ``name`` of a table set."""
     log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMIT_LOG}")
