@@ -39,7 +39,8 @@ def audited(spark: SparkSession, audit_path: str, table_names: list[str], messag
             run_id: str | None = None):
     """Run a load step; yields a dict where the step puts per-table counts.
 
-    ``counts[table] = {"rows_inserted": n, "rows_updated": n, "rows_deleted": n}``.
+    ``counts[table] = {"rows_inserted": n, "rows_updated": n, "rows_deleted": n}``, optionally with
+    a ``"message"`` that replaces the run's message for that table.
     """
     run_id = run_id or uuid.uuid4().hex
     counts: dict[str, dict[str, int]] = {name: {} for name in table_names}
@@ -51,7 +52,9 @@ def audited(spark: SparkSession, audit_path: str, table_names: list[str], messag
                         error_code=type(error).__name__, error_text=str(error)[:4000])
         raise
     for name in table_names:
-        write_audit(spark, audit_path, name, run_id=run_id, message=message, **counts.get(name, {}))
+        fields = dict(counts.get(name, {}))
+        write_audit(spark, audit_path, name, run_id=run_id, message=fields.pop("message", message),
+                    **fields)
 
 
 def run_audited(spark: SparkSession, audit_path: str, table_name: str, message: str,
