@@ -146,3 +146,8 @@ def lookup_exactly_one(probes: DataFrame, table: DataFrame, keys: Sequence[str],
 def affected_row_counts(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
     """One row with the number of rows meeting each named condition."""
     return df.agg(*[F.count_if(cond).alias(name) for name, cond in conditions.items()])
+
+
+def conform_rows(df: DataFrame, schema) -> DataFrame:
+    """Copy rows unchanged into a target row type: select the schema's fields by name and cast."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.schemas import AUDIT_SCHEMA
 from ledgerflow.sources.sinks import append_rows
@@ -63,3 +64,11 @@ def run_audited(spark: SparkSession, audit_path: str, table_name: str, message:
     with audited(spark, audit_path, [table_name], message) as counts:
         counts[table_name] = step()
     return counts[table_name]
+
+
+def stamp_run(df: DataFrame, run_date: dt.date | None = None, user: str | None = None) -> DataFrame:
+    """Stamp rows with the run date (today by default) and the running user."""
+    spark = df.sparkSession
+    date_col = F.lit(run_date).cast("date") if run_date is not None else F.current_date()
+    return df.withColumns({"run_date": date_col,
+                           "run_user": F.lit(user or spark.sparkContext.sparkUser())})

@@ -41,8 +41,8 @@ from ledgerflow.functions.dates import (
     slice_calendar,
     slice_dates_of,
 )
-from ledgerflow.operators.relational import pivot_sum
-from ledgerflow.schemas import MONEY, MONEY_SUM, MONEY_TOTAL
+from ledgerflow.operators.relational import conform_rows, pivot_sum
+from ledgerflow.schemas import DEBT_REPORT_SCHEMA, MONEY, MONEY_SUM, MONEY_TOTAL
 from ledgerflow.sources.tables import read_table
 
 # The labelled report of the feed.
@@ -65,11 +65,9 @@ def _epoch_seconds(instant: dt.datetime) -> Column:
 
 
 def _report_frame(df: DataFrame) -> DataFrame:
-    return df.select(
-        "debtor", "report_date", "slice_date", "period_type",
-        F.col("debt_now").cast(MONEY_SUM).alias("debt_now"),
-        F.col("debt_then").cast(MONEY_SUM).alias("debt_then"),
-        (F.col("debt_now") - F.col("debt_then")).cast(MONEY_SUM).alias("debt_change"))
+    """Rows in the debt report's row type, with the change computed from the two sides."""
+    with_change = df.withColumn("debt_change", F.col("debt_now") - F.col("debt_then"))
+    return conform_rows(with_change, DEBT_REPORT_SCHEMA)
 
 
 # ---------------------------------------------------------------- labelled report
