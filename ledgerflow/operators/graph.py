@@ -31,16 +31,26 @@ def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame
     and for terminals ``status``, ``top`` and ``depth`` (the terminal's own contribution).  A
     non-terminal must have ``status`` NULL.  Returns ``node, status, depth, top``; nodes whose walk
     never reaches a terminal get status ``loop`` and NULL depth and top.
+
+    The walk stops early once a round resolves no node.  Round k resolves exactly the nodes whose
+    chain ends at a distance in [2^(k-1), 2^k); a pending node whose chain ends further away has
+    such a node on its way, so a round without resolutions leaves only nodes whose walk loops.
     """
     total = nodes.count()
     limit = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(total, 2)))) + 1
     state = materialize(nodes.select(
         "node", "parent", "status", "top", F.col("depth").cast("int").alias("depth"),
         F.when(F.col("status").isNull(), F.lit(1)).alias("dist")))
+    pending_before = None
     for _ in range(limit):
         pending = state.where(F.col("status").isNull())
-        if pending.limit(1).count() == 0:
+        pending_now = pending.count()
+        # Nothing pending: done.  Nothing resolved in the last round: every node on a chain that
+        # ends had a nearer node resolve in that round, so all pending nodes lie on or lead into
+        # a loop.
+        if pending_now == 0 or pending_now == pending_before:
             break
+        pending_before = pending_now
         target = state.select(
             F.col("node").alias("parent"), F.col("parent").alias("t_parent"),
             F.col("status").alias("t_status"), F.col("top").alias("t_top"),

@@ -5,6 +5,7 @@ pruning and partial (map-side) aggregation.  Two helpers deal with scale explici
 
 * ``checked_broadcast`` broadcasts a frame only after counting it against a row bound, and
   otherwise leaves it to a shuffle join (where adaptive execution splits skewed partitions);
+* ``checked_totals`` caches a small aggregate and counts it together with a validity check;
 * ``materialize`` writes a frame to the shared checkpoint folder so that an expensive
   intermediate is computed once and lineage of iterative jobs stays short.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,18 +31,30 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      already_materialized: bool = False) -> DataFrame:
+                      known_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` when it holds at most ``max_rows`` rows, else return it for a shuffle join.
 
-    The frame is materialized first so that counting it does not compute it twice.
+    Unless the caller already knows the row count, the frame is cached and counted, so that it is
+    computed once for the count and the broadcast.  A frame over the bound is released again and
+    joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    if not already_materialized:
-        df = materialize(df)
-    if df.count() <= max_rows:
+    if known_rows is None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        known_rows = df.count()
+    if known_rows <= max_rows:
         return F.broadcast(df)
+    df.unpersist()
     return df
 
 
+def checked_totals(df: DataFrame, checks: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """Cache an aggregate and count it, with the number of rows meeting each named check, in one job."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = df.agg(F.count(F.lit(1)).alias("__rows"),
+                   *[F.count_if(cond).alias(name) for name, cond in checks.items()]).first().asDict()
+    return df, stats
+
+
 def filter_in_list(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     """Rows whose ``col`` is one of ``values`` (exact match; NULL never matches)."""
     return df.where(F.col(col).isin(list(values)))

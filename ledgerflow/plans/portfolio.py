@@ -8,7 +8,7 @@ descending), then client id.
 Plan shape, chosen for large and skewed inputs (one branch may hold a quarter of all postings):
 
 1. filter KPI, date and amount at the Parquet scan;
-2. branch totals by aggregation (combined map-side), materialized once, checked for a zero total,
+2. branch totals by aggregation (combined map-side), cached and counted once with a zero-total check,
    and broadcast after a row-count check, so postings are never shuffled to compute a total;
 3. share per posting in the same stage, then ``row_number <= 10`` which Spark plans with a
    partial group limit before the shuffle: a hot branch sends at most ten rows per map task;
@@ -27,7 +27,7 @@ from ledgerflow.functions.dates import as_date
 from ledgerflow.functions.money import share_percent
 from ledgerflow.operators.relational import (
     checked_broadcast,
-    materialize,
+    checked_totals,
     top_n_per_group,
     valid_dimension_rows,
 )
@@ -78,16 +78,18 @@ def ranked_shares(postings: DataFrame, group_keys: Sequence[str] = ("report_date
     """Postings with branch_total, share_pct and rank per (group, branch); optionally top-N only.
 
     With ``fail_on_zero_total`` a zero branch total raises ``ZeroBranchTotal`` before any output is
-    produced; otherwise such a branch's shares are NULL.
+    produced; otherwise such a branch's shares are NULL.  The totals (one row per group and branch)
+    are counted and checked in one job and broadcast when within the bound.
     """
     keys = [*group_keys, "branch_id"]
     if totals is None:
-        totals = materialize(branch_totals(postings, group_keys))
-    if fail_on_zero_total:
-        zero = totals.where(F.col("branch_total") == 0).select(*keys).limit(1).collect()
-        if zero:
-            raise ZeroBranchTotal(f"branch total is zero for {zero[0].asDict()}")
-    totals = checked_broadcast(totals.select(*keys, "branch_total"), already_materialized=True)
+        totals = branch_totals(postings, group_keys)
+    totals, stats = checked_totals(totals.select(*keys, "branch_total"),
+                                   {"zero": F.col("branch_total") == 0})
+    if fail_on_zero_total and stats["zero"]:
+        example = totals.where(F.col("branch_total") == 0).select(*keys).first()
+        raise ZeroBranchTotal(f"branch total is zero for {example.asDict()}")
+    totals = checked_broadcast(totals, known_rows=stats["__rows"])
     divisor = F.when(F.col("branch_total") != 0, F.col("branch_total"))
     shares = postings.join(totals, on=keys, how="inner").withColumn(
         "share_pct", share_percent(F.col("amount"), divisor))
@@ -107,15 +109,13 @@ def attach_names(top: DataFrame, branches: DataFrame, client_names: DataFrame,
                  valid_on=DEFAULT_VALID_ON) -> DataFrame:
     """Inner-join ranked rows to live branches and to client names (rank gaps stay).
 
-    The ranked rows are few (at most N per branch and group) and are broadcast after a count
-    check, so neither dimension is shuffled however large it grows.
+    The ranked rows joined to the live-branch dimension are few (at most N per branch and group,
+    times the branch's live rows) and are broadcast after a count check, so the client directory is
+    streamed, never shuffled, however large it grows.
     """
-    top = checked_broadcast(top)
     live = live_branches(branches, valid_on).select("branch_id", "branch_name")
-    named = top.join(live, on="branch_id", how="inner")
-    named = checked_broadcast(named).join(client_names.select("client_id", "client_name"),
-                                          on="client_id", how="inner")
-    return named
+    named = checked_broadcast(top.join(live, on="branch_id", how="inner"))
+    return named.join(client_names.select("client_id", "client_name"), on="client_id", how="inner")
 
 
 def top_client_share(client_kpi: DataFrame, branches: DataFrame, client_names: DataFrame,
@@ -149,8 +149,7 @@ def client_portfolio_share(client_kpi: DataFrame, report_date=DEFAULT_REPORT_DAT
     """Every qualifying posting with its branch total, share and full rank (no cut, no names)."""
     d = as_date(report_date)
     postings = qualifying_postings(client_kpi, [d], [kpi])
-    totals = materialize(branch_totals(postings, ("report_date", "kpi")))
-    ranked = ranked_shares(postings, ("report_date", "kpi"), top_n=None, totals=totals)
+    ranked = ranked_shares(postings, ("report_date", "kpi"), top_n=None)
     return ranked.select(
         "client_id", "branch_id", F.col("amount").cast(MONEY),
         F.col("branch_total").cast(MONEY_SUM), F.col("share_pct").cast(MONEY),
@@ -160,7 +159,7 @@ def client_portfolio_share(client_kpi: DataFrame, report_date=DEFAULT_REPORT_DAT
 def branch_concentration(client_kpi: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per report date, KPI and branch: postings, total, and the summed share of the top ``n``."""
     postings = qualifying_postings(client_kpi)
-    totals = materialize(branch_totals(postings, ("report_date", "kpi")))
+    totals, _ = checked_totals(branch_totals(postings, ("report_date", "kpi")), {})
     top = ranked_shares(postings, ("report_date", "kpi"), top_n=n, fail_on_zero_total=False,
                         totals=totals)
     top_share = top.groupBy("report_date", "kpi", "branch_id").agg(
@@ -205,9 +204,7 @@ def top_client_turnover(client_kpi: DataFrame, n: int = TOP_N) -> DataFrame:
         F.col("prev_date").isNotNull())
     postings = qualifying_postings(client_kpi).join(
         F.broadcast(dates), on="report_date", how="left_semi")
-    totals = materialize(branch_totals(postings, ("report_date", "kpi")))
-    top = ranked_shares(postings, ("report_date", "kpi"), top_n=n, fail_on_zero_total=False,
-                        totals=totals)
+    top = ranked_shares(postings, ("report_date", "kpi"), top_n=n, fail_on_zero_total=False)
     # A zero-total group has NULL shares and an empty top.
     top = top.where(F.col("share_pct").isNotNull()).select(
         "kpi", "branch_id", "report_date", "client_id").distinct()

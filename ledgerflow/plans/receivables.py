@@ -116,24 +116,38 @@ def daily_debt(balances: DataFrame, dates: Sequence[dt.date] | None = None) -> D
         F.sum("debt").cast(MONEY_SUM).alias("debt"), F.count(F.lit(1)).alias("rows"))
 
 
+def side_calendar(spark: SparkSession, reports: Sequence[dt.date]) -> DataFrame:
+    """For each report and slice, the dates whose balances feed each side of the comparison.
+
+    Rows ``(match_date, report_date, period_type, slice_date, side)``: the report date feeds the
+    "now" side of all five slices, each slice date (except R's) feeds the "then" side.  Nine rows
+    per report at most, so the table is bounded by the job's parameters and safe to broadcast.
+    """
+    cal = slice_calendar(spark, reports)
+    now = cal.select(F.col("report_date").alias("match_date"), "report_date", "period_type",
+                     "slice_date", F.lit("now").alias("side"))
+    then = cal.where(F.col("period_type") != "R").select(
+        F.col("slice_date").alias("match_date"), "report_date", "period_type", "slice_date",
+        F.lit("then").alias("side"))
+    return now.unionByName(then)
+
+
 def debt_dynamics_weekly(balances: DataFrame, start=DEFAULT_WEEKLY_START, end=DEFAULT_WEEKLY_END,
                          fridays: Sequence[dt.date] | None = None) -> DataFrame:
-    """The debt dynamics report for every Friday of [start, end], sides chosen by balance date."""
+    """The debt dynamics report for every Friday of [start, end], sides chosen by balance date.
+
+    The feed is read once: reduced to one row per (debtor, date), fanned out to (report, slice,
+    side) by one broadcast join, and summed per (debtor, report, slice).
+    """
     spark = balances.sparkSession
     reports = list(fridays) if fridays is not None else fridays_between(start, end)
-    cal = slice_calendar(spark, reports)
     needed = {d for r in reports for d in slice_dates_of(r).values()}
     daily = daily_debt(balances, needed).select("debtor", "balance_date", "debt")
-    cal_b = F.broadcast(cal)
-    now = daily.join(cal_b, daily["balance_date"] == cal_b["report_date"]).select(
-        "debtor", "report_date", "period_type", "slice_date",
-        F.col("debt").alias("now"), F.lit(None).cast(MONEY_SUM).alias("then"))
-    past = F.broadcast(cal.where(F.col("period_type") != "R"))
-    then = daily.join(past, daily["balance_date"] == past["slice_date"]).select(
-        "debtor", "report_date", "period_type", "slice_date",
-        F.lit(None).cast(MONEY_SUM).alias("now"), F.col("debt").alias("then"))
-    out = now.unionByName(then).groupBy("debtor", "report_date", "period_type", "slice_date").agg(
-        F.sum("now").alias("debt_now"), F.sum("then").alias("debt_then"))
+    sides = F.broadcast(side_calendar(spark, reports))
+    fanned = daily.join(sides, daily["balance_date"] == sides["match_date"])
+    out = fanned.groupBy("debtor", "report_date", "period_type", "slice_date").agg(
+        F.sum(F.when(F.col("side") == "now", F.col("debt"))).alias("debt_now"),
+        F.sum(F.when(F.col("side") == "then", F.col("debt"))).alias("debt_then"))
     return _report_frame(out)
 
 
