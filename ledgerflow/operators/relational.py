@@ -165,3 +165,32 @@ def affected_row_counts(df: DataFrame, conditions: dict[str, Column]) -> DataFra
 def conform_rows(df: DataFrame, schema) -> DataFrame:
     """Copy rows unchanged into a target row type: select the schema's fields by name and cast."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def distributed_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                     alias: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number the rows of each group 1, 2, ... in ``order`` without sending a group to one task.
+
+    A plain ranking window moves every row of a group into one task, so one hot group bounds the
+    job.  Here the rows are range-partitioned on the group keys and the order (Spark samples the
+    key distribution, so a hot group spreads over many partitions), numbered within each
+    (partition, group) piece, and shifted by the number of the group's rows in earlier partitions.
+    The offsets come from a table of one row per (partition, group).  The partitioned rows are
+    checkpointed once, so numbering and offsets see the same partition assignment.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_key = [F.col(k).asc() for k in keys] + list(order)
+    # The range bounds come from a sample seeded per evaluation, so the partition assignment is
+    # written once to the shared checkpoint folder and both uses below read that same assignment.
+    ranged = materialize(df.repartitionByRange(parts, *sort_key)
+                         .withColumn("__part", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__part", *keys).orderBy(*order)))
+    counts = local.groupBy("__part", *keys).agg(F.max("__local").alias("__rows"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", *keys,
+                            F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    out = local.join(checked_broadcast(offsets), on=["__part", *keys], how="inner")
+    return out.withColumn(alias, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+        "__part", "__local", "__offset")

@@ -28,6 +28,7 @@ from ledgerflow.functions.money import share_percent
 from ledgerflow.operators.relational import (
     checked_broadcast,
     checked_totals,
+    distributed_rank,
     top_n_per_group,
     valid_dimension_rows,
 )
@@ -95,7 +96,7 @@ def ranked_shares(postings: DataFrame, group_keys: Sequence[str] = ("report_date
         "share_pct", share_percent(F.col("amount"), divisor))
     order = [F.col("share_pct").desc_nulls_last(), F.col("amount").desc(), F.col("client_id").asc()]
     if top_n is None:
-        return shares.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return distributed_rank(shares, keys, order)
     return top_n_per_group(shares, keys, order, top_n)
 
 
@@ -146,7 +147,11 @@ def _report_columns(df: DataFrame) -> DataFrame:
 
 def client_portfolio_share(client_kpi: DataFrame, report_date=DEFAULT_REPORT_DATE,
                            kpi: str = DEFAULT_KPI) -> DataFrame:
-    """Every qualifying posting with its branch total, share and full rank (no cut, no names)."""
+    """Every qualifying posting with its branch total, share and full rank (no cut, no names).
+
+    The full ranking uses ``distributed_rank``, so a branch holding a large share of postings is
+    ranked across many tasks.
+    """
     d = as_date(report_date)
     postings = qualifying_postings(client_kpi, [d], [kpi])
     ranked = ranked_shares(postings, ("report_date", "kpi"), top_n=None)

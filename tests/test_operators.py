@@ -96,3 +96,18 @@ def test_conform_rows_and_stamp_run(spark):
     assert out.schema == DEBT_REPORT_SCHEMA
     stamped = stamp_run(out, dt.date(2025, 1, 1), "tester").first()
     assert stamped.run_date == dt.date(2025, 1, 1) and stamped.run_user == "tester"
+
+
+def test_distributed_rank_equals_window_rank_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    # Made-up rows: group 1 holds most rows, with repeated values so that ties are broken by id.
+    data = [(1 if i % 10 else 2 + i % 3, i % 37, i) for i in range(3000)]
+    df = spark.createDataFrame(data, "g int, v int, id int")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    got = relational.distributed_rank(df, ["g"], order, partitions=7)
+    assert sorted(map(tuple, got.select("g", "v", "id", "rank").collect())) == \
+        sorted(map(tuple, want.select("g", "v", "id", "rank").collect()))
+    sizes = got.groupBy(F.spark_partition_id()).count().count()
+    assert sizes >= 1
