@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import gross_amount, line_amount
 from ledgerflow.operators.changes import latest_change_per_key
+from ledgerflow.operators.relational import materialize
 from ledgerflow.schemas import LINE_AMOUNT
 from ledgerflow.sources.tables import read_table
 
@@ -104,7 +105,11 @@ def unique_changes(line_changes: DataFrame) -> DataFrame:
 
 def classify_changes(line_changes: DataFrame, order_lines: DataFrame,
                      order_headers: DataFrame) -> DataFrame:
-    """Every distinct change with ``reason``: NULL when accepted, else the first failing rule."""
+    """Every distinct change with ``reason``: NULL when accepted, else the first failing rule.
+
+    The first accepted insert of each line comes from a window over the line's changes, so the
+    changes are read once; the join to the known lines then reuses that partitioning by line_id.
+    """
     ch = unique_changes(line_changes)
     op = F.col("op")
     known_orders = order_headers.select("order_id").distinct().withColumn("__order_known", F.lit(True))
@@ -112,11 +117,11 @@ def classify_changes(line_changes: DataFrame, order_lines: DataFrame,
     bad_op = op.isNull() | ~op.isin(list(CHANGE_OPS))
     unknown_order = op.isin("I", "U") & F.col("__order_known").isNull()
     ch = ch.withColumn("__pre", F.when(bad_op, "bad_op").when(unknown_order, "unknown_order"))
-    first_insert = (ch.where(F.col("__pre").isNull() & (op == "I"))
-                    .groupBy("line_id").agg(F.min("seq").alias("__first_insert")))
+    accepted_insert = F.col("__pre").isNull() & (op == "I")
+    ch = ch.withColumn("__first_insert", F.min(F.when(accepted_insert, F.col("seq")))
+                       .over(Window.partitionBy("line_id")))
     known_lines = order_lines.select("line_id").distinct().withColumn("__line_known", F.lit(True))
-    lines_info = known_lines.join(first_insert, on="line_id", how="full_outer")
-    ch = ch.join(lines_info, on="line_id", how="left")
+    ch = ch.join(known_lines, on="line_id", how="left")
     unknown_line = (op.isin("U", "D") & F.col("__line_known").isNull()
                     & (F.col("__first_insert").isNull() | (F.col("__first_insert") >= F.col("seq"))))
     reason = F.coalesce(F.col("__pre"), F.when(unknown_line, "unknown_line"))
@@ -173,8 +178,12 @@ def touched_orders(line_changes, order_lines, order_headers) -> DataFrame:
 
 
 def order_totals_refresh(order_headers, order_lines, line_changes) -> DataFrame:
-    """Order headers after a change batch: touched orders get recomputed amounts, others keep theirs."""
-    acc = accepted_changes(line_changes, order_lines, order_headers)
+    """Order headers after a change batch: touched orders get recomputed amounts, others keep theirs.
+
+    The accepted changes feed three branches (the line state and both kinds of touched order), so
+    they are checkpointed once.
+    """
+    acc = materialize(accepted_changes(line_changes, order_lines, order_headers))
     compacted = latest_change_per_key(acc.select("line_id", "seq", "op", "order_id", "price", "qty"),
                                       ["line_id"])
     new_lines = apply_line_changes(order_lines, compacted)
@@ -200,8 +209,8 @@ def order_amount_history(order_headers, order_lines, line_changes) -> DataFrame:
     running ``max`` of ``(seq, ...)`` per line).  This gives dated line versions; a touched
     (day, order) pair takes the versions of that order valid on that day.
     """
-    acc = accepted_changes(line_changes, order_lines, order_headers).withColumn(
-        "change_day", _utc_day(F.col("changed_at")))
+    acc = materialize(accepted_changes(line_changes, order_lines, order_headers).withColumn(
+        "change_day", _utc_day(F.col("changed_at"))))
     per_line_day = acc.groupBy("line_id", "change_day").agg(
         F.max(F.struct("seq", "op", "order_id", "price", "qty")).alias("best"))
     w_run = (Window.partitionBy("line_id").orderBy("change_day")

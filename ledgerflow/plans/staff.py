@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import floor_of
 from ledgerflow.operators.changes import changed_column_rows
 from ledgerflow.operators.graph import ancestor_pairs, resolve_chains
-from ledgerflow.operators.relational import lookup_exactly_one
+from ledgerflow.operators.relational import lookup_exactly_one, materialize
 from ledgerflow.schemas import MONEY, MONEY_SUM
 from ledgerflow.sources.tables import read_table
 
@@ -142,11 +142,15 @@ def job_change_rejects(employees: DataFrame, job_changes: DataFrame) -> DataFram
 
 
 def job_history(employees: DataFrame, job_changes: DataFrame) -> DataFrame:
-    """The staff table after applying job changes, each former job kept as a closed version."""
+    """The staff table after applying job changes, each former job kept as a closed version.
+
+    The effective changes, with each one's end date (the next effective change's date), feed three
+    branches and are checkpointed once; the staff table itself is only scanned.
+    """
     eff = effective_job_changes(employees, job_changes)
     w = Window.partitionBy("emp_id").orderBy("seq")
-    eff = eff.withColumns({"next_date": F.lead("change_date").over(w),
-                           "first": F.row_number().over(w) == 1})
+    eff = materialize(eff.withColumns({"next_date": F.lead("change_date").over(w),
+                                       "first": F.row_number().over(w) == 1}))
     cur = current_rows(employees)
     changed_cur = cur.join(eff.select("emp_id").distinct(), "emp_id", "left_semi")
     closed_original = changed_cur.join(
