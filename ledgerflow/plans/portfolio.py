@@ -29,6 +29,7 @@ from ledgerflow.operators.relational import (
     checked_broadcast,
     checked_totals,
     distributed_rank,
+    materialize,
     top_n_per_group,
     valid_dimension_rows,
 )
@@ -200,32 +201,35 @@ def dimension_key_conflicts(branches: DataFrame, client_names: DataFrame,
 
 
 def top_client_turnover(client_kpi: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Clients entering and leaving each branch's top ``n`` between consecutive month ends."""
+    """Clients entering and leaving each branch's top ``n`` between consecutive month ends.
+
+    The top sets of all month ends are computed once (ranked with a partial group limit) and
+    checkpointed; each month end's set is then matched against the previous one with a single
+    full outer join.
+    """
     dates = client_kpi.select("report_date").distinct().where(
         F.col("report_date") == F.last_day("report_date"))
     # One row per month end present: a calendar-sized frame, so a global window is cheap.
     w = Window.orderBy("report_date")
-    pairs = dates.withColumn("prev_date", F.lag("report_date").over(w)).where(
-        F.col("prev_date").isNotNull())
-    postings = qualifying_postings(client_kpi).join(
-        F.broadcast(dates), on="report_date", how="left_semi")
+    pairs = materialize(dates.withColumn("prev_date", F.lag("report_date").over(w)).where(
+        F.col("prev_date").isNotNull()))
+    postings = qualifying_postings(client_kpi).join(F.broadcast(dates), on="report_date", how="left_semi")
     top = ranked_shares(postings, ("report_date", "kpi"), top_n=n, fail_on_zero_total=False)
     # A zero-total group has NULL shares and an empty top.
-    top = top.where(F.col("share_pct").isNotNull()).select(
-        "kpi", "branch_id", "report_date", "client_id").distinct()
-    pairs = F.broadcast(pairs)
-    cur = top.join(pairs, on="report_date").select("kpi", "branch_id", "report_date", "prev_date",
-                                                   "client_id")
-    prev = top.join(pairs.withColumnRenamed("report_date", "cur_date")
-                    .withColumnRenamed("prev_date", "report_date"), on="report_date").select(
-        "kpi", "branch_id", F.col("cur_date").alias("report_date"), "client_id")
-    entered = cur.select("kpi", "branch_id", "report_date", "client_id").join(
-        prev, on=["kpi", "branch_id", "report_date", "client_id"], how="left_anti").withColumn(
-        "movement", F.lit("entered"))
-    left = prev.join(cur.select("kpi", "branch_id", "report_date", "client_id"),
-                     on=["kpi", "branch_id", "report_date", "client_id"], how="left_anti").withColumn(
-        "movement", F.lit("left"))
-    return entered.unionByName(left)
+    top = materialize(top.where(F.col("share_pct").isNotNull()).select(
+        "kpi", "branch_id", "report_date", "client_id").distinct())
+    keys = ["kpi", "branch_id", "report_date", "client_id"]
+    cur = top.join(F.broadcast(pairs.select("report_date")), on="report_date").withColumn(
+        "in_cur", F.lit(True))
+    prev = top.join(F.broadcast(pairs.select(F.col("prev_date").alias("report_date"),
+                                             F.col("report_date").alias("next_date"))),
+                    on="report_date").select("kpi", "branch_id", F.col("next_date").alias("report_date"),
+                                             "client_id", F.lit(True).alias("in_prev"))
+    both = cur.select(*keys, "in_cur").join(prev, on=keys, how="full_outer")
+    movement = (F.when(F.col("in_prev").isNull(), "entered")
+                .when(F.col("in_cur").isNull(), "left"))
+    return both.withColumn("movement", movement).where(F.col("movement").isNotNull()).select(
+        *keys, "movement")
 
 
 # ---------------------------------------------------------------- job entry points
