@@ -232,6 +232,22 @@ def top_client_turnover(client_kpi: DataFrame, n: int = TOP_N) -> DataFrame:
         *keys, "movement")
 
 
+def branch_kpi_monthly_totals(client_kpi: DataFrame) -> DataFrame:
+    """Per branch, KPI code and month-end report date: postings, total amount and distinct clients.
+
+    Only exact KPI codes and month-end dates count (mid-month postings are corrections outside the
+    monthly cycle).  ``postings`` counts every row, NULL amounts included; ``total`` ignores NULL
+    and is NULL when no posting has an amount.  The distinct count is planned as a two-step
+    aggregate (by branch and client first), so a branch holding many clients is not one task.
+    """
+    rows = client_kpi.where(F.col("kpi").isin(list(KPI_CODES))
+                            & (F.col("report_date") == F.last_day("report_date")))
+    return rows.groupBy("branch_id", "kpi", "report_date").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sum("amount").cast(MONEY_SUM).alias("total"),
+        F.countDistinct("client_id").alias("clients"))
+
+
 # ---------------------------------------------------------------- job entry points
 
 
@@ -271,3 +287,7 @@ def dimension_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_client_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_client_turnover(read_table(spark, tables_dir, "client_kpi"))
+
+
+def branch_kpi_monthly_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return branch_kpi_monthly_totals(read_table(spark, tables_dir, "client_kpi"))

@@ -101,3 +101,11 @@ SELECT kpi, branch_id, report_date, client_id, 'entered' AS movement FROM (SELEC
 UNION ALL
 SELECT kpi, branch_id, report_date, client_id, 'left' AS movement FROM (SELECT * FROM prev EXCEPT SELECT * FROM cur)
 """
+
+BRANCH_KPI_MONTHLY_TOTALS_SQL = """
+SELECT branch_id, kpi, report_date, count(*) AS postings, CAST(sum(amount) AS DECIMAL(28,2)) AS total,
+       count(DISTINCT client_id) AS clients
+FROM client_kpi
+WHERE kpi IN ('ACT_OST', 'PSV_OST', 'OD_OST', 'ZAP_OST') AND report_date = last_day(report_date)
+GROUP BY branch_id, kpi, report_date
+"""

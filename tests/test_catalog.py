@@ -25,6 +25,7 @@ def test_matches_reference_sql(spark, job, query, scale):
 
 
 def _catalog(spark):
+    # A catalog export made up for the test.
     objects = spark.createDataFrame(
         [("EMP_SH", "T", "TABLE", "VALID", dt.date(2024, 1, 15)),
          ("EMP_SH", "Mixed", "TABLE", "VALID", dt.date(2024, 1, 15))],

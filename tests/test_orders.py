@@ -43,6 +43,7 @@ def test_change_audit_counts(spark, scale):
 
 
 def _frames(spark):
+    # Orders, lines and changes made up for the test.
     D = Decimal
     headers = spark.createDataFrame(
         [(1, dt.date(2024, 1, 1), D("10"), D("225")), (2, dt.date(2024, 1, 1), D("0"), D("30")),

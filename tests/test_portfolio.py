@@ -20,6 +20,7 @@ ORACLE_CASES = [
     (pf.live_branches_job, sql.LIVE_BRANCHES_SQL),
     (pf.dimension_key_conflicts_job, sql.DIMENSION_KEY_CONFLICTS_SQL),
     (pf.top_client_turnover_job, sql.TOP_CLIENT_TURNOVER_SQL),
+    (pf.branch_kpi_monthly_totals_job, sql.BRANCH_KPI_MONTHLY_TOTALS_SQL),
 ]
 
 
@@ -31,6 +32,7 @@ def test_matches_reference_sql(spark, job, query, scale):
 
 
 def _postings(spark, rows):
+    # Postings made up for the test: one report date and KPI, amounts chosen per case.
     schema = "client_id bigint, branch_id int, report_date date, kpi string, amount decimal(18,2)"
     d = dt.date(2025, 12, 31)
     return spark.createDataFrame(
@@ -38,6 +40,7 @@ def _postings(spark, rows):
 
 
 def _dims(spark, client_ids, branch_ids):
+    # Client and branch names made up for the test.
     names = spark.createDataFrame([(c, f"client {c}") for c in client_ids],
                                   "client_id bigint, client_name string")
     branches = spark.createDataFrame([(b, f"branch {b}", dt.date(2099, 12, 31)) for b in branch_ids],

@@ -51,6 +51,7 @@ def test_slice_dates_hand_worked():
 
 
 def _feed(spark, rows):
+    # Feed rows made up for the test: every row dated on the labelled Friday.
     schema = ("balance_id bigint, debtor string, invoice_no string, balance_date date, "
               "period_type string, debt decimal(18,2), loaded_at timestamp")
     ts = dt.datetime(2025, 12, 1)
@@ -131,6 +132,7 @@ def test_heavy_hitters_bounds(spark, scale):
 
 
 def test_trend_forecast_recovers_a_linear_series(spark):
+    # Debtors and balances made up for the test: an exact line, a flat series and a single point.
     fridays = fridays_between("2025-01-03", "2025-03-28")
     schema = ("balance_id bigint, debtor string, invoice_no string, balance_date date, "
               "period_type string, debt decimal(18,2), loaded_at timestamp")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import as_bag, assert_same_rows, duck_query, tables_dir
 from ledgerflow.plans import staff as st
@@ -88,6 +89,7 @@ def test_job_as_of_and_headcount_follow_the_history(spark, scale):
 
 
 def _staff(spark, rows):
+    # Staff rows made up for the test (names, jobs and salaries are invented).
     schema = ("emp_id bigint, name string, job string, manager_id bigint, hire_date date, "
               "salary decimal(18,2), commission decimal(18,2), dept_id int, date_start date, date_end date")
     d = dt.date(2020, 1, 1)
@@ -117,8 +119,6 @@ def test_missing_reference_job_fails(spark):
 
 def test_job_history_hand_worked(spark):
     emps = _staff(spark, [(1, "A", "CLERK", None, "1"), (2, "B", "ASSISTANT", None, "1")])
-    emps = emps.withColumn("date_start", emps.date_start)
-    from pyspark.sql import functions as F
     emps = emps.withColumn("date_start", F.when(F.col("emp_id") == 2, F.lit(dt.date(2021, 1, 1)))
                            .otherwise(F.col("date_start")))
     changes = spark.createDataFrame(
