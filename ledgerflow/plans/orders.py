@@ -251,6 +251,21 @@ def order_amount_history(order_headers, order_lines, line_changes) -> DataFrame:
         F.sum("line_amount").cast(LINE_AMOUNT).alias("amount"))
 
 
+def order_change_activity(order_headers, order_lines, line_changes) -> DataFrame:
+    """Per UTC change day and order with a header: accepted inserts, updates and deletes carrying it.
+
+    A monitoring view of the change feed: which orders are being edited, and how, day by day.
+    Counted with conditional counts in one aggregate over the accepted changes.
+    """
+    acc = accepted_changes(line_changes, order_lines, order_headers).withColumn(
+        "change_day", _utc_day(F.col("changed_at")))
+    acc = acc.join(order_headers.select("order_id"), on="order_id", how="left_semi")
+    return acc.groupBy("change_day", "order_id").agg(
+        F.count_if(F.col("op") == "I").alias("inserts"),
+        F.count_if(F.col("op") == "U").alias("updates"),
+        F.count_if(F.col("op") == "D").alias("deletes"))
+
+
 def change_counts(before: DataFrame, after: DataFrame, key: str = "line_id",
                   compare: tuple[str, ...] = ("order_id", "price", "qty")) -> DataFrame:
     """One row: rows inserted, updated (any compared column differs NULL-safely) and deleted."""
@@ -348,3 +363,8 @@ def order_amount_history_job(spark, tables_dir):
 def change_audit_job(spark, tables_dir):
     h, l_, c = _tables(spark, tables_dir)
     return change_audit(l_, h, c)
+
+
+def order_change_activity_job(spark, tables_dir):
+    h, l_, c = _tables(spark, tables_dir)
+    return order_change_activity(h, l_, c)

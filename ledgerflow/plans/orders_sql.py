@@ -111,3 +111,11 @@ SELECT count(*) FILTER (WHERE b.line_id IS NULL) AS rows_inserted,
        count(*) FILTER (WHERE a.line_id IS NULL) AS rows_deleted
 FROM order_lines b FULL OUTER JOIN new_lines a ON a.line_id = b.line_id
 """
+
+ORDER_CHANGE_ACTIVITY_SQL = "WITH " + _CLASSIFIED + """
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_day, order_id,
+       count(*) FILTER (WHERE op = 'I') AS inserts, count(*) FILTER (WHERE op = 'U') AS updates,
+       count(*) FILTER (WHERE op = 'D') AS deletes
+FROM accepted WHERE order_id IN (SELECT order_id FROM order_headers)
+GROUP BY 1, 2
+"""

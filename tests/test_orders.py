@@ -23,6 +23,7 @@ ORACLE_CASES = [
     (od.order_lines_current_job, sql.ORDER_LINES_CURRENT_SQL),
     (od.touched_orders_job, sql.TOUCHED_ORDERS_SQL),
     (od.order_totals_refresh_job, sql.ORDER_TOTALS_REFRESH_SQL),
+    (od.order_change_activity_job, sql.ORDER_CHANGE_ACTIVITY_SQL),
 ]
 
 
