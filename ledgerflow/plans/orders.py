@@ -37,6 +37,11 @@ CHANGE_OPS = ("I", "U", "D")
 LINE_COLUMNS = ["line_id", "order_id", "price", "qty"]
 
 
+def _first_day() -> Column:
+    """A day before any change: the first day of lines that existed before the change feed."""
+    return F.make_date(F.lit(1), F.lit(1), F.lit(1))
+
+
 def _discounts(order_headers: DataFrame) -> DataFrame:
     return order_headers.select("order_id", "discount_pct")
 
@@ -206,8 +211,10 @@ def order_amount_history(order_headers, order_lines, line_changes) -> DataFrame:
     """Day-by-day amounts of the orders each day's accepted changes touch.
 
     Each line's state after a change day is its highest-seq accepted change up to that day (a
-    running ``max`` of ``(seq, ...)`` per line).  This gives dated line versions; a touched
-    (day, order) pair takes the versions of that order valid on that day.
+    running ``max`` of ``(seq, ...)`` per line), which gives dated line versions.  Amounts are then
+    a sweep, linear in the versions: a version adds its line amount on its first day and removes it
+    on the day it ends, and each touched (day, order) pair reads the order's running sum on that
+    day.  A running count of non-NULL amounts tells an empty sum (NULL) from a zero one.
     """
     acc = materialize(accepted_changes(line_changes, order_lines, order_headers).withColumn(
         "change_day", _utc_day(F.col("changed_at"))))
@@ -235,20 +242,29 @@ def order_amount_history(order_headers, order_lines, line_changes) -> DataFrame:
         (F.col("valid_from").isNull() | (F.col("valid_from") < F.col("change_day")))
         & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("change_day")))
     ).select("change_day", "order_id")
-    touched = (carried.unionByName(prev).distinct()
-               .join(order_headers.select("order_id"), on="order_id", how="left_semi"))
-    t = touched.alias("t")
-    v = versions.select("order_id", "valid_from", "valid_to", "price", "qty").alias("v")
-    on_day = ((F.col("t.order_id") == F.col("v.order_id"))
-              & (F.col("v.valid_from").isNull() | (F.col("v.valid_from") <= F.col("t.change_day")))
-              & (F.col("v.valid_to").isNull() | (F.col("v.valid_to") > F.col("t.change_day"))))
-    lines_on_day = t.join(v, on_day, how="left").select(
-        F.col("t.change_day").alias("change_day"), F.col("t.order_id").alias("order_id"),
-        F.col("v.price").alias("price"), F.col("v.qty").alias("qty"))
-    priced = lines_on_day.join(_discounts(order_headers), on="order_id").withColumn(
-        "line_amount", line_amount(F.col("price"), F.col("qty"), F.col("discount_pct")))
-    return priced.groupBy("change_day", "order_id").agg(
-        F.sum("line_amount").cast(LINE_AMOUNT).alias("amount"))
+    touched = materialize(carried.unionByName(prev).distinct()
+                          .join(order_headers.select("order_id"), on="order_id", how="left_semi"))
+
+    priced = (versions.join(touched.select("order_id").distinct(), on="order_id", how="left_semi")
+              .join(_discounts(order_headers), on="order_id")
+              .withColumn("amount", line_amount(F.col("price"), F.col("qty"), F.col("discount_pct")))
+              .withColumn("known", F.when(F.col("amount").isNotNull(), 1).otherwise(0)))
+    starts = priced.select("order_id", F.coalesce(F.col("valid_from"), _first_day()).alias("day"),
+                           "amount", "known", F.lit(0).alias("marker"))
+    ends = priced.where(F.col("valid_to").isNotNull()).select(
+        "order_id", F.col("valid_to").alias("day"), (-F.col("amount")).alias("amount"),
+        (-F.col("known")).alias("known"), F.lit(0).alias("marker"))
+    markers = touched.select("order_id", F.col("change_day").alias("day"),
+                             F.lit(None).cast(LINE_AMOUNT).alias("amount"), F.lit(0).alias("known"),
+                             F.lit(1).alias("marker"))
+    sweep = (Window.partitionBy("order_id").orderBy("day", "marker")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    swept = starts.unionByName(ends).unionByName(markers).select(
+        "order_id", "day", "marker", F.sum("amount").over(sweep).alias("running"),
+        F.sum("known").over(sweep).alias("known_lines"))
+    return swept.where(F.col("marker") == 1).select(
+        F.col("day").alias("change_day"), "order_id",
+        F.when(F.col("known_lines") > 0, F.col("running")).cast(LINE_AMOUNT).alias("amount"))
 
 
 def order_change_activity(order_headers, order_lines, line_changes) -> DataFrame:
