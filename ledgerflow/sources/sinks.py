@@ -119,3 +119,55 @@ def read_published(spark: SparkSession, root: str, name: str, schema: T.StructTy
 def full_refresh(spark: SparkSession, df: DataFrame, root: str, name: str) -> str:
     """Truncate-and-reload of one table, published atomically."""
     return publish_tables(spark, root, {name: df})
+
+
+# ---------------------------------------------------------------- bucketed tables
+
+BUCKET_COL = "__bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """The bucket of a key column: a stable 64-bit hash modulo the bucket count."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def publish_buckets(spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, list[int]]],
+                    version: str) -> None:
+    """Publish new contents of some buckets of one or more tables, all in one commit.
+
+    ``tables`` maps a table name to its rows for the rewritten buckets (with ``BUCKET_COL``) and
+    the list of bucket ids rewritten.  Buckets not listed keep their current version, so a change
+    that touches few keys rewrites few files.  A rewritten bucket left without rows is committed as
+    empty.
+    """
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = []
+    for name, (df, touched) in tables.items():
+        path = f"{root}/{name}/_v/{version}"
+        df.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+        # The set of non-empty buckets is at most the bucket count.
+        present = {r[0] for r in df.select(BUCKET_COL).distinct().collect()}
+        for b in touched:
+            rows.append((version, now, f"{name}#{b}", f"{path}/{BUCKET_COL}={b}" if b in present else ""))
+    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root}/{COMMIT_LOG}")
+
+
+def read_buckets(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 buckets: list[int] | None = None) -> DataFrame:
+    """The current rows of a bucketed table, optionally of some buckets only."""
+    log = _commit_log(spark, root)
+    empty = spark.createDataFrame([], schema)
+    if log is None:
+        return empty
+    entries = (log.where(F.col("table_name").startswith(f"{name}#"))
+               .withColumn("bucket", F.split(F.col("table_name"), "#").getItem(1).cast("int")))
+    if buckets is not None:
+        entries = entries.where(F.col("bucket").isin(list(buckets)))
+    latest = entries.groupBy("bucket").agg(
+        F.max_by("version_path", F.struct("committed_at", "commit_id")).alias("path"))
+    # One row per bucket: bounded by the bucket count.
+    paths = [r["path"] for r in latest.collect() if r["path"]]
+    if not paths:
+        return empty
+    return spark.read.schema(schema).parquet(*paths)

@@ -3,28 +3,38 @@
 Events arrive in arrival order, which is not sequence order: a late change must take its place by
 sequence number and the versions after it must be rebuilt.  Each micro-batch therefore rebuilds
 the complete history of the employees it names, from their rows in the original staff table and
-every change logged for them so far, and replaces only those employees' rows in the published
-staff table.  Acceptance depends only on the original table (exactly one current row), so a
-rejected change stays rejected and goes to the quarantine once.
+every change logged for them so far, and replaces only those employees' rows in the staff table.
+The table is bucketed by a hash of emp_id, so a micro-batch rewrites only the buckets it touches.
+Acceptance depends only on the original table (exactly one current row), so a rejected change
+stays rejected and goes to the quarantine once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators.relational import materialize
 from ledgerflow.plans import staff
 from ledgerflow.plans.audit import audit_frame
 from ledgerflow.schemas import INPUT_SCHEMAS
 from ledgerflow.session import new_work_dir
-from ledgerflow.sources.sinks import has_published, is_committed, publish_tables, read_published
+from ledgerflow.sources.sinks import (
+    BUCKET_COL,
+    bucket_of,
+    has_published,
+    is_committed,
+    publish_buckets,
+    read_buckets,
+)
 from ledgerflow.sources.tables import table_path, table_scan
 from ledgerflow.streaming.common import drain, read_batches, read_stream, write_batch
 
 LOG = "changes_log"
+DEFAULT_BUCKETS = 64
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, employees: DataFrame,
-                 target: str) -> None:
+                 target: str, buckets: int = DEFAULT_BUCKETS) -> None:
     version = f"b{batch_id:012d}"
     if is_committed(spark, target, version):
         return
@@ -33,14 +43,20 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, employees
     seen = read_batches(spark, log_root, schema, before=batch_id).select("seq")
     write_batch(batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti"), log_root, batch_id)
     new = spark.read.parquet(f"{log_root}/batch_id={batch_id}")
-    touched = new.select("emp_id").distinct()
+    touched = materialize(new.select("emp_id").distinct())
 
     their_changes = read_batches(spark, log_root, schema, through=batch_id).join(touched, "emp_id", "left_semi")
     their_rows = employees.join(touched, "emp_id", "left_semi")
     rebuilt = staff.job_history(their_rows, their_changes)
 
-    first = not has_published(spark, target, "employees")
-    current = employees if first else read_published(spark, target, "employees")
+    first = not has_published(spark, target, "employees#0")
+    if first:
+        rewrite = list(range(buckets))
+        current = employees
+    else:
+        # All rows of an employee share its bucket: only the touched employees' buckets change.
+        rewrite = sorted(r[0] for r in touched.select(bucket_of("emp_id", buckets)).distinct().collect())
+        current = read_buckets(spark, target, "employees", INPUT_SCHEMAS["employees"], rewrite)
     new_staff = current.join(touched, "emp_id", "left_anti").select(*staff.EMPLOYEE_COLUMNS).unionByName(rebuilt)
 
     write_batch(staff.job_change_rejects(their_rows, new), f"{target}/job_change_rejects", batch_id)
@@ -49,14 +65,20 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, employees
     write_batch(audit_frame(spark, "employees", run_id=version, message=f"job changes micro-batch {batch_id}",
                             rows_inserted=applied, rows_updated=applied),
                 f"{target}/audit", batch_id)
-    publish_tables(spark, target, {"employees": new_staff}, version=version)
+    publish_buckets(spark, target, {
+        "employees": (new_staff.withColumn(BUCKET_COL, bucket_of("emp_id", buckets)), rewrite)}, version)
+
+
+def current_staff(spark: SparkSession, target: str) -> DataFrame:
+    return read_buckets(spark, target, "employees", INPUT_SCHEMAS["employees"])
 
 
 def run_stream_job_history(spark: SparkSession, changes_path: str, employees: DataFrame, target: str,
-                           checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                           checkpoint: str, max_files_per_trigger: int | None = None,
+                           buckets: int = DEFAULT_BUCKETS) -> None:
     stream = read_stream(spark, changes_path, "job_changes", max_files_per_trigger)
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, employees, target))
+             .foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, employees, target, buckets))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -69,4 +91,4 @@ def stream_job_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     employees = table_scan(spark, table_path(tables_dir, "employees"), "employees")
     run_stream_job_history(spark, table_path(tables_dir, "job_changes"), employees,
                            f"{work}/tables", f"{work}/checkpoint")
-    return read_published(spark, f"{work}/tables", "employees")
+    return current_staff(spark, f"{work}/tables")

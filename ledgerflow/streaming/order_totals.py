@@ -1,8 +1,10 @@
 """Keep order lines and order amounts current as line changes stream in.
 
-State lives in published tables under ``target``: ``order_lines`` (the current lines),
-``order_headers`` (amounts kept current) and ``line_changes_rejects`` (the quarantine), plus an
-append-only log of every distinct change seen (``changes_log``, one folder per micro-batch).
+State lives in bucketed tables under ``target``: ``order_lines`` (the current lines) and
+``order_headers`` (amounts kept current), both bucketed by a hash of order_id, and
+``line_changes_rejects`` (the quarantine), plus an append-only log of every distinct change seen
+(``changes_log``, one folder per micro-batch).  The first micro-batch writes every bucket; later
+ones rewrite only the buckets of the orders they touch.
 
 Per micro-batch:
 
@@ -12,7 +14,8 @@ Per micro-batch:
    the arrival order) and rebuild those lines from the original lines table;
 3. recompute the amounts of the orders those lines touch (every order their accepted changes
    carry, and their original orders); all other orders keep their amount;
-4. publish lines, headers and quarantine together under the batch id, and append an audit row.
+4. publish the rewritten buckets of lines and headers and the quarantine together under the batch
+   id, after writing the batch's audit row.
 
 Because each line is rebuilt from the original table and its whole accepted history, the drained
 result does not depend on how the feed was cut into micro-batches.
@@ -22,53 +25,78 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.operators.changes import latest_change_per_key
+from ledgerflow.operators.relational import materialize
 from ledgerflow.plans import orders
 from ledgerflow.plans.audit import audit_frame
 from ledgerflow.schemas import INPUT_SCHEMAS, LINE_AMOUNT
 from ledgerflow.session import new_work_dir
-from ledgerflow.sources.sinks import has_published, is_committed, publish_tables, read_published
+from ledgerflow.sources.sinks import (
+    BUCKET_COL,
+    bucket_of,
+    has_published,
+    is_committed,
+    publish_buckets,
+    read_buckets,
+)
 from ledgerflow.sources.tables import table_path, table_scan
 from ledgerflow.streaming.common import drain, read_batches, read_stream, write_batch
 
 LOG = "changes_log"
 
 
+DEFAULT_BUCKETS = 64
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
+    T.StructField("line_id", T.LongType()), T.StructField("order_id", T.LongType()),
+    T.StructField("reason", T.StringType())])
+
+
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, original_lines: DataFrame,
-                 original_headers: DataFrame, target: str) -> None:
+                 original_headers: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
     version = f"b{batch_id:012d}"
     if is_committed(spark, target, version):
         return
     schema = INPUT_SCHEMAS["line_changes"]
     log_root = f"{target}/{LOG}"
     seen = read_batches(spark, log_root, schema, before=batch_id).select("seq")
-    new = orders.unique_changes(batch).join(seen, "seq", "left_anti")
-    write_batch(new, log_root, batch_id)
+    write_batch(orders.unique_changes(batch).join(seen, "seq", "left_anti"), log_root, batch_id)
     logged = read_batches(spark, log_root, schema, through=batch_id)
     touched_lines = spark.read.parquet(f"{log_root}/batch_id={batch_id}").select("line_id").distinct()
 
+    # Re-judge the whole logged history of the lines this batch names.
     history = logged.join(touched_lines, "line_id", "left_semi")
-    judged = orders.classify_changes(history, original_lines, original_headers)
+    judged = materialize(orders.classify_changes(history, original_lines, original_headers))
     accepted = judged.where(F.col("reason").isNull())
     winners = latest_change_per_key(
         accepted.select("line_id", "seq", "op", "order_id", "price", "qty"), ["line_id"])
-
-    first = not has_published(spark, target, "order_lines")
-    lines_now = original_lines if first else read_published(spark, target, "order_lines")
-    headers_now = original_headers if first else read_published(spark, target, "order_headers")
-    rejects_now = (spark.createDataFrame([], "seq bigint, op string, line_id bigint, order_id bigint, "
-                                             "reason string")
-                   if first else read_published(spark, target, "line_changes_rejects"))
+    changed_lines = accepted.select("line_id").distinct()
+    touched_orders = materialize(orders.touched_order_ids(accepted, original_lines))
+
+    first = not has_published(spark, target, "line_changes_rejects#0")
+    if first:
+        rewrite = list(range(buckets))
+        lines_now, headers_now = original_lines, original_headers
+        rejects_now = spark.createDataFrame([], REJECTS_SCHEMA)
+    else:
+        # Every current row of a changed line, and every line of a touched order, lies in the
+        # bucket of a touched order: only those buckets are read and rewritten.
+        rewrite = sorted(r[0] for r in touched_orders.select(
+            bucket_of("order_id", buckets)).distinct().collect())
+        lines_now = read_buckets(spark, target, "order_lines", INPUT_SCHEMAS["order_lines"], rewrite)
+        headers_now = read_buckets(spark, target, "order_headers", INPUT_SCHEMAS["order_headers"], rewrite)
+        rejects_now = read_buckets(spark, target, "line_changes_rejects", REJECTS_SCHEMA)
 
     rebuilt = orders.apply_line_changes(
-        original_lines.join(touched_lines, "line_id", "left_semi"), winners)
-    new_lines = (lines_now.join(touched_lines, "line_id", "left_anti").select(*orders.LINE_COLUMNS)
+        original_lines.join(changed_lines, "line_id", "left_semi"), winners)
+    new_lines = (lines_now.join(changed_lines, "line_id", "left_anti").select(*orders.LINE_COLUMNS)
                  .unionByName(rebuilt))
-    touched_orders = orders.touched_order_ids(accepted, original_lines).withColumn("__t", F.lit(True))
-    sums = orders.order_amounts(new_lines.join(touched_orders.select("order_id"), "order_id", "left_semi"),
+    flags = touched_orders.withColumn("__t", F.lit(True))
+    sums = orders.order_amounts(new_lines.join(touched_orders, "order_id", "left_semi"),
                                 original_headers).withColumnRenamed("amount", "__new")
-    new_headers = headers_now.join(touched_orders, "order_id", "left").join(sums, "order_id", "left").select(
+    new_headers = headers_now.join(flags, "order_id", "left").join(sums, "order_id", "left").select(
         "order_id", "order_date", "discount_pct",
         F.when(F.col("__t"), F.col("__new")).otherwise(F.col("amount")).cast(LINE_AMOUNT).alias("amount"))
     reject_cols = ["seq", "op", "line_id", "order_id", "reason"]
@@ -78,26 +106,39 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, original_
     write_batch(audit_frame(spark, "order_lines", run_id=version,
                             message=f"order lines micro-batch {batch_id}", **counts.asDict()),
                 f"{target}/audit", batch_id)
-    publish_tables(spark, target, {"order_lines": new_lines, "order_headers": new_headers,
-                                   "line_changes_rejects": new_rejects}, version=version)
+    publish_buckets(spark, target, {
+        "order_lines": (new_lines.withColumn(BUCKET_COL, bucket_of("order_id", buckets)), rewrite),
+        "order_headers": (new_headers.withColumn(BUCKET_COL, bucket_of("order_id", buckets)), rewrite),
+        "line_changes_rejects": (new_rejects.withColumn(BUCKET_COL, F.lit(0)), [0]),
+    }, version)
 
 
 def run_stream_order_totals(spark: SparkSession, changes_path: str, order_lines: DataFrame,
                             order_headers: DataFrame, target: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None) -> None:
-    """Drain the change stream into the published tables under ``target``."""
+                            max_files_per_trigger: int | None = None,
+                            buckets: int = DEFAULT_BUCKETS) -> None:
+    """Drain the change stream into the bucketed tables under ``target``."""
     stream = read_stream(spark, changes_path, "line_changes", max_files_per_trigger)
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, order_lines, order_headers, target))
+             .foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, order_lines, order_headers,
+                                                        target, buckets))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     drain(query)
 
 
+def current_headers(spark: SparkSession, target: str) -> DataFrame:
+    return read_buckets(spark, target, "order_headers", INPUT_SCHEMAS["order_headers"])
+
+
+def current_rejects(spark: SparkSession, target: str) -> DataFrame:
+    return read_buckets(spark, target, "line_changes_rejects", REJECTS_SCHEMA)
+
+
 def current_lines(spark: SparkSession, target: str, order_headers: DataFrame) -> DataFrame:
     """The published lines, priced like ``order_lines_current``."""
-    lines = read_published(spark, target, "order_lines")
+    lines = read_buckets(spark, target, "order_lines", INPUT_SCHEMAS["order_lines"])
     return orders.price_lines(lines, order_headers, how="left").select(
         "line_id", "order_id", "price", "qty", "line_amount")
 
@@ -109,4 +150,4 @@ def stream_order_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     headers = table_scan(spark, table_path(tables_dir, "order_headers"), "order_headers")
     run_stream_order_totals(spark, table_path(tables_dir, "line_changes"), lines, headers,
                             f"{work}/tables", f"{work}/checkpoint")
-    return read_published(spark, f"{work}/tables", "order_headers")
+    return current_headers(spark, f"{work}/tables")

@@ -9,7 +9,6 @@ import pytest
 
 from conftest import as_bag, tables_dir
 from ledgerflow.plans import orders, receivables, staff
-from ledgerflow.sources.sinks import read_published
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import debt_feed, job_history, order_totals
 from ledgerflow.streaming.common import read_batches
@@ -44,10 +43,9 @@ def test_order_totals_stream_equals_batch_across_restart(spark, scratch):
     order_totals.run_stream_order_totals(spark, feed, lines, headers, target, ckpt, 1)
     split_table(f"{folder}/line_changes.parquet", feed, 4, 2, 4)
     order_totals.run_stream_order_totals(spark, feed, lines, headers, target, ckpt, 1)
-    same(read_published(spark, target, "order_headers"), orders.order_totals_refresh(headers, lines, changes))
+    same(order_totals.current_headers(spark, target), orders.order_totals_refresh(headers, lines, changes))
     same(order_totals.current_lines(spark, target, headers), orders.order_lines_current(lines, headers, changes))
-    same(read_published(spark, target, "line_changes_rejects"),
-         orders.line_changes_rejects(changes, lines, headers))
+    same(order_totals.current_rejects(spark, target), orders.line_changes_rejects(changes, lines, headers))
     audit = spark.read.parquet(f"{target}/audit")
     assert audit.select("batch_id").distinct().count() == 4
 
@@ -59,10 +57,10 @@ def test_order_totals_replayed_batch_changes_nothing(spark, scratch):
     changes = read_table(spark, folder, "line_changes")
     target = f"{scratch}/tables"
     order_totals._apply_batch(spark, changes, 0, lines, headers, target)
-    before = read_published(spark, target, "order_headers").collect()
+    before = order_totals.current_headers(spark, target).collect()
     order_totals._apply_batch(spark, changes, 0, lines, headers, target)
     order_totals._apply_batch(spark, changes, 1, lines, headers, target)
-    after = read_published(spark, target, "order_headers").collect()
+    after = order_totals.current_headers(spark, target).collect()
     assert as_bag(map(tuple, before)) == as_bag(map(tuple, after))
 
 
@@ -73,7 +71,7 @@ def test_job_history_stream_equals_batch(spark, scratch):
     feed = split_table(f"{folder}/job_changes.parquet", f"{scratch}/feed", 5)
     target = f"{scratch}/tables"
     job_history.run_stream_job_history(spark, feed, employees, target, f"{scratch}/ckpt", 1)
-    same(read_published(spark, target, "employees"), staff.job_history(employees, changes))
+    same(job_history.current_staff(spark, target), staff.job_history(employees, changes))
     rejects = read_batches(spark, f"{target}/job_change_rejects",
                            staff.job_change_rejects(employees, changes).schema)
     same(rejects, staff.job_change_rejects(employees, changes))
