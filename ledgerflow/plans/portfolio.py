@@ -207,13 +207,14 @@ def top_client_turnover(client_kpi: DataFrame, n: int = TOP_N) -> DataFrame:
     checkpointed; each month end's set is then matched against the previous one with a single
     full outer join.
     """
-    dates = client_kpi.select("report_date").distinct().where(
-        F.col("report_date") == F.last_day("report_date"))
-    # One row per month end present: a calendar-sized frame, so a global window is cheap.
-    w = Window.orderBy("report_date")
-    pairs = materialize(dates.withColumn("prev_date", F.lag("report_date").over(w)).where(
-        F.col("prev_date").isNotNull()))
-    postings = qualifying_postings(client_kpi).join(F.broadcast(dates), on="report_date", how="left_semi")
+    # The month ends present form a calendar-sized list (one per month), so they are paired on the
+    # driver and pushed back into the scan as literals.
+    month_ends = sorted(r[0] for r in client_kpi.select("report_date").distinct().where(
+        F.col("report_date") == F.last_day("report_date")).collect())
+    spark = client_kpi.sparkSession
+    pairs = spark.createDataFrame(list(zip(month_ends[1:], month_ends[:-1])),
+                                  "report_date date, prev_date date")
+    postings = qualifying_postings(client_kpi, month_ends)
     top = ranked_shares(postings, ("report_date", "kpi"), top_n=n, fail_on_zero_total=False)
     # A zero-total group has NULL shares and an empty top.
     top = materialize(top.where(F.col("share_pct").isNotNull()).select(
