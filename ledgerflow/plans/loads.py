@@ -11,6 +11,8 @@
   are published together; one audit row per table written.
 * Receivables ingest: clean table, quarantine and an audit row with rows read, kept, collapsed and
   rejected.
+* Line pricing and KPI postings: lines without an order header, and postings no share report can
+  use, go to quarantine tables with their reason.
 
 Every audit row is appended to its own table apart from the data (``plans.audit``).
 """
@@ -103,6 +105,26 @@ def quarantine(rejected: DataFrame, target: str) -> None:
     append_rows(rejected, target)
 
 
+def price_order_lines(spark: SparkSession, order_lines: DataFrame, order_headers: DataFrame,
+                      root: str, audit_path: str) -> int:
+    """Publish the priced order lines and quarantine the lines that have no order header."""
+    with audited(spark, audit_path, ["order_line_pricing"], "order line pricing") as counts:
+        quarantine(orders.order_line_orphans(order_lines, order_headers), f"{root}/order_line_orphans")
+        priced = materialize(orders.order_line_pricing(order_lines, order_headers))
+        n = priced.count()
+        publish_tables(spark, root, {"order_line_pricing": priced})
+        counts["order_line_pricing"] = {"rows_inserted": n}
+    return n
+
+
+def quarantine_client_kpi(spark: SparkSession, client_kpi: DataFrame, branches: DataFrame,
+                          quarantine_target: str) -> int:
+    """Write the KPI postings the share report can never use, with the reason, to a quarantine."""
+    rejects = materialize(portfolio.client_kpi_rejects(client_kpi, branches))
+    quarantine(rejects, quarantine_target)
+    return rejects.count()
+
+
 def publish_salary_indexation(spark: SparkSession, employees: DataFrame, root: str, audit_path: str,
                               job: str = staff.DEFAULT_REFERENCE_JOB) -> int:
     """Publish the indexed staff table and the grown salary report together; returns rows raised.

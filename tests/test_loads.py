@@ -89,3 +89,14 @@ def test_order_refresh_job_history_and_ingest_write_their_tables(spark, scratch)
         f"{root}/debt_label_rejects").count() <= stats["read"]
     tables = {r.table_name for r in spark.read.parquet(audit).collect()}
     assert tables == {"order_lines", "order_headers", "employees", "debt_balances_clean"}
+
+
+def test_line_pricing_and_kpi_quarantines(spark, scratch):
+    folder = tables_dir("odd")
+    h, l_ = (read_table(spark, folder, t) for t in ("order_headers", "order_lines"))
+    n = loads.price_order_lines(spark, l_, h, f"{scratch}/tables", f"{scratch}/audit")
+    orphans = spark.read.parquet(f"{scratch}/tables/order_line_orphans").count()
+    assert n + orphans == l_.count()
+    kpi, branches = read_table(spark, folder, "client_kpi"), read_table(spark, folder, "branches")
+    k = loads.quarantine_client_kpi(spark, kpi, branches, f"{scratch}/kpi_rejects")
+    assert k == spark.read.parquet(f"{scratch}/kpi_rejects").count() > 0

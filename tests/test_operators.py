@@ -111,3 +111,27 @@ def test_distributed_rank_equals_window_rank_with_a_hot_group(spark):
         sorted(map(tuple, want.select("g", "v", "id", "rank").collect()))
     sizes = got.groupBy(F.spark_partition_id()).count().count()
     assert sizes >= 1
+
+
+def test_share_percent_matches_exact_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from ledgerflow.functions.money import line_amount, share_percent
+
+    rng = random.Random(7)
+    # Random amounts and totals made up for the test, plus a case just under a half.
+    pairs = [(Decimal(rng.randint(-10**9, 10**9)) / 100, Decimal(rng.randint(1, 10**12)) / 100 * rng.choice([1, -1]))
+             for _ in range(500)] + [(Decimal("1234495.00"), Decimal("10000000.00"))]
+    df = spark.createDataFrame(pairs, "amount decimal(18,2), total decimal(28,2)")
+    got = [r.s for r in df.select(share_percent(F.col("amount"), F.col("total")).alias("s")).collect()]
+    want = [((a / t).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP) * 100).quantize(Decimal("0.01"))
+            for a, t in pairs]
+    assert got == want
+    assert want[-1] == Decimal("12.34")
+    lines = spark.createDataFrame([(Decimal("988.53"), Decimal("1.00"), Decimal("7.50")),
+                                   (Decimal("2782.67"), Decimal("4.01"), None)],
+                                  "price decimal(18,2), qty decimal(9,2), discount_pct decimal(5,2)")
+    amounts = [r.a for r in lines.select(line_amount(F.col("price"), F.col("qty"), F.col("discount_pct"))
+                                         .alias("a")).collect()]
+    assert amounts == [Decimal("914.39025000"), None]

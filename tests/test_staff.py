@@ -130,3 +130,14 @@ def test_job_history_hand_worked(spark):
                  for r in st.job_history(emps, changes).collect())
     assert got == [(1, "ASSISTANT", "2024-03-01", "2024-06-01"), (1, "CLERK", "2020-01-01", "2024-03-01"),
                    (1, "MANAGER", "2024-06-01", "None"), (2, "ASSISTANT", "2021-01-01", "None")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_history_keeps_one_current_row_per_employee(spark, scale):
+    folder = tables_dir(scale)
+    employees = st.read_table(spark, folder, "employees")
+    before = {r.emp_id: r.n for r in st.current_rows(employees).groupBy("emp_id").count()
+              .withColumnRenamed("count", "n").collect()}
+    after = {r.emp_id: r.n for r in st.current_rows(st.job_history_job(spark, folder)).groupBy("emp_id")
+             .count().withColumnRenamed("count", "n").collect()}
+    assert after == before

@@ -64,12 +64,16 @@ def test_order_totals_replayed_batch_changes_nothing(spark, scratch):
     assert as_bag(map(tuple, before)) == as_bag(map(tuple, after))
 
 
-def test_job_history_stream_equals_batch(spark, scratch):
+def test_job_history_stream_equals_batch_across_restart(spark, scratch):
     folder = tables_dir("odd")
     employees = read_table(spark, folder, "employees")
     changes = read_table(spark, folder, "job_changes")
-    feed = split_table(f"{folder}/job_changes.parquet", f"{scratch}/feed", 5)
+    feed = f"{scratch}/feed"
     target = f"{scratch}/tables"
+    split_table(f"{folder}/job_changes.parquet", feed, 5, 0, 3)
+    job_history.run_stream_job_history(spark, feed, employees, target, f"{scratch}/ckpt", 1)
+    # Stop and restart from the checkpoint with more arrivals.
+    split_table(f"{folder}/job_changes.parquet", feed, 5, 3, 5)
     job_history.run_stream_job_history(spark, feed, employees, target, f"{scratch}/ckpt", 1)
     same(job_history.current_staff(spark, target), staff.job_history(employees, changes))
     rejects = read_batches(spark, f"{target}/job_change_rejects",
