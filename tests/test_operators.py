@@ -135,3 +135,16 @@ def test_share_percent_matches_exact_decimal_rounding(spark):
     amounts = [r.a for r in lines.select(line_amount(F.col("price"), F.col("qty"), F.col("discount_pct"))
                                          .alias("a")).collect()]
     assert amounts == [Decimal("914.39025000"), None]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    import os
+
+    from conftest import tables_dir
+    from ledgerflow.__main__ import jobs, main
+
+    assert {"top_client_share", "stream_order_totals", "order_change_activity"} <= set(jobs())
+    out = f"{scratch}/top"
+    assert main(["run", "live_branches", "--tables", tables_dir("sf0.001"), "--out", out,
+                 "--master", "local[2]"]) == 0
+    assert os.path.exists(f"{out}/_SUCCESS")
