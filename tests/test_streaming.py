@@ -81,18 +81,27 @@ def test_job_history_stream_equals_batch_across_restart(spark, scratch):
     same(rejects, staff.job_change_rejects(employees, changes))
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_debt_streams_equal_batch(spark, scratch, parts):
-    folder = tables_dir("sf0.001")
-    balances = read_table(spark, folder, "debt_balances")
-    feed = split_table(f"{folder}/debt_balances.parquet", f"{scratch}/feed", parts)
+def _run_debt_streams(spark, feed, scratch):
     debt_feed.run_stream_debt_balances_ingest(spark, feed, f"{scratch}/clean", f"{scratch}/quarantine",
                                               f"{scratch}/ckpt_ingest", 1)
+    debt_feed.run_stream_late_balance_alerts(spark, feed, f"{scratch}/alerts", f"{scratch}/ckpt_alerts", 1)
+    debt_feed.run_stream_debt_dynamics(spark, feed, f"{scratch}/report", f"{scratch}/log",
+                                       f"{scratch}/ckpt_report", max_files_per_trigger=1)
+
+
+@pytest.mark.parametrize("parts,first_run", [(1, 1), (3, 2)])
+def test_debt_streams_equal_batch_across_restart(spark, scratch, parts, first_run):
+    folder = tables_dir("sf0.001")
+    balances = read_table(spark, folder, "debt_balances")
+    feed = f"{scratch}/feed"
+    split_table(f"{folder}/debt_balances.parquet", feed, parts, 0, first_run)
+    _run_debt_streams(spark, feed, scratch)
+    if first_run < parts:
+        # Stop and restart from the checkpoints with the rest of the feed.
+        split_table(f"{folder}/debt_balances.parquet", feed, parts, first_run, parts)
+        _run_debt_streams(spark, feed, scratch)
     same(debt_feed.read_clean(spark, f"{scratch}/clean"), receivables.debt_balances_clean(balances))
     quarantine = spark.read.parquet(f"{scratch}/quarantine").drop("batch_id")
     same(quarantine, receivables.debt_label_rejects(balances))
-    debt_feed.run_stream_late_balance_alerts(spark, feed, f"{scratch}/alerts", f"{scratch}/ckpt_alerts", 1)
     same(spark.read.parquet(f"{scratch}/alerts"), receivables.late_balance_rows(balances))
-    debt_feed.run_stream_debt_dynamics(spark, feed, f"{scratch}/report", f"{scratch}/log",
-                                       f"{scratch}/ckpt_report", max_files_per_trigger=1)
     same(debt_feed.read_report(spark, f"{scratch}/report"), receivables.debt_report_backfill(balances))
