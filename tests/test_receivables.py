@@ -131,21 +131,131 @@ def test_heavy_hitters_bounds(spark, scale):
         assert abs(est - exact[d]) <= 0.001 * total
 
 
-def test_trend_forecast_recovers_a_linear_series(spark):
-    # Debtors and balances made up for the test: an exact line, a flat series and a single point.
+FORECAST_SCHEMA = ("balance_id bigint, debtor string, invoice_no string, balance_date date, "
+                   "period_type string, debt decimal(18,2), loaded_at timestamp")
+
+
+def test_trend_forecast_follows_steady_series(spark):
+    # Debtors and balances made up for the test: a steady rise, a flat series, a single point,
+    # a rise seen every other week and a rise with one spike.
     fridays = fridays_between("2025-01-03", "2025-03-28")
-    schema = ("balance_id bigint, debtor string, invoice_no string, balance_date date, "
-              "period_type string, debt decimal(18,2), loaded_at timestamp")
+    loaded = dt.datetime(2025, 1, 1)
     rows = []
     for i, f in enumerate(fridays):
-        rows.append((i, "LINEAR", "A", f, "X", Decimal(1000 + 25 * i), dt.datetime(2025, 1, 1)))
-        rows.append((100 + i, "FLAT", "B", f, "X", Decimal("500.00"), dt.datetime(2025, 1, 1)))
+        rows.append((i, "LINEAR", "A", f, "X", Decimal(1000 + 25 * i), loaded))
+        rows.append((100 + i, "FLAT", "B", f, "X", Decimal("500.00"), loaded))
+        if i % 2 == 0:
+            rows.append((200 + i, "GAPS", "D", f, "X", Decimal(300 + 10 * i), loaded))
+        spike = 90000 if i == len(fridays) - 3 else 0
+        rows.append((300 + i, "SPIKE", "E", f, "X", Decimal(2000 + 5 * i + spike), loaded))
     # A month-end that is not a Friday must not count.
-    rows.append((999, "LINEAR", "A", dt.date(2025, 1, 31 - 0), "X", Decimal("1.00"), dt.datetime(2025, 1, 1)))
-    rows.append((1000, "SINGLE", "C", fridays[-1], "X", Decimal("7.00"), dt.datetime(2025, 1, 1)))
-    out = {r.debtor: r for r in rv.debt_trend_forecast(spark.createDataFrame(rows, schema)).collect()}
+    rows.append((999, "LINEAR", "A", dt.date(2025, 1, 31), "X", Decimal("1.00"), loaded))
+    rows.append((1000, "SINGLE", "C", fridays[-1], "X", Decimal("7.00"), loaded))
+    out = {r.debtor: r for r in rv.debt_trend_forecast(spark.createDataFrame(rows, FORECAST_SCHEMA)).collect()}
+    n = len(fridays)
     assert out["LINEAR"].forecast_date == fridays[-1] + dt.timedelta(days=7)
-    assert out["LINEAR"].forecast_debt == Decimal(1000 + 25 * len(fridays))
+    assert out["LINEAR"].recent_change == 25.0
+    assert out["LINEAR"].forecast_debt == Decimal(1000 + 25 * (n - 1)) + Decimal("12.50")
+    assert out["LINEAR"].weeks == n
     assert out["FLAT"].forecast_debt == Decimal("500.00")
     assert out["SINGLE"].forecast_debt == Decimal("7.00")
-    assert out["LINEAR"].weeks == len(fridays)
+    assert out["SINGLE"].recent_change is None
+    # Seen every other week: each change between its points is 20.
+    last_gap = max(i for i in range(n) if i % 2 == 0)
+    assert out["GAPS"].recent_change == 20.0
+    assert out["GAPS"].last_report_date == fridays[last_gap]
+    assert out["GAPS"].forecast_debt == Decimal(300 + 10 * last_gap + 10)
+    # The spike moves two of the last eight changes; the median keeps the steady change.
+    assert out["SPIKE"].recent_change == 5.0
+    assert out["SPIKE"].forecast_debt == Decimal(2000 + 5 * (n - 1)) + Decimal("2.50")
+
+
+def _forecast_by_hand(rows, points=rv.TREND_POINTS, damping=rv.TREND_DAMPING):
+    """Plain-Python forecast: last Friday total plus the damped median of the recent changes."""
+    totals: dict = {}
+    for _, debtor, _, day, _, debt, _ in rows:
+        if day.weekday() != 4:
+            continue
+        key = (debtor, day)
+        if debt is not None:
+            totals[key] = (totals.get(key) or Decimal(0)) + debt
+        else:
+            totals.setdefault(key, None)
+    series: dict = {}
+    for (debtor, day), total in totals.items():
+        if total is not None:
+            series.setdefault(debtor, []).append((day, total))
+    out = {}
+    for debtor, pts in series.items():
+        pts.sort(reverse=True)
+        recent = sorted(float(a[1] - b[1]) for a, b in zip(pts[:points], pts[1:points + 1]))
+        if recent:
+            m = len(recent)
+            drift = recent[m // 2] if m % 2 else (recent[m // 2 - 1] + recent[m // 2]) / 2
+        else:
+            drift = 0.0
+        out[debtor] = round(float(pts[0][1]) + damping * drift, 2)
+    return out
+
+
+def test_trend_forecast_equals_plain_python(spark):
+    # Random debtors and balances made up for the test, with copies, NULL debts, missing Fridays,
+    # other weekdays and debtor names that differ only by case or a trailing space.
+    import random
+    rng = random.Random(7)
+    fridays = fridays_between("2024-06-07", "2025-06-27")
+    names = ["acme", "Acme", "acme ", "beta", "gamma", "delta", "e"]
+    rows = []
+    bid = 0
+    for name in names:
+        level = rng.randint(0, 10000)
+        for f in fridays:
+            if rng.random() < 0.25:
+                continue
+            level += rng.randint(-500, 700)
+            for _ in range(rng.choice([1, 1, 2])):
+                debt = None if rng.random() < 0.1 else Decimal(level) / 100
+                rows.append((bid, name, "I", f, "X", debt, dt.datetime(2025, 1, 1)))
+                bid += 1
+            if rng.random() < 0.2:
+                rows.append((bid, name, "I", f - dt.timedelta(days=1), "X", Decimal(1), dt.datetime(2025, 1, 1)))
+                bid += 1
+    got = {r.debtor: float(r.forecast_debt)
+           for r in rv.debt_trend_forecast(spark.createDataFrame(rows, FORECAST_SCHEMA)).collect()}
+    want = _forecast_by_hand(rows)
+    assert got.keys() == want.keys()
+    for debtor, value in want.items():
+        assert got[debtor] == pytest.approx(value, abs=0.011), debtor
+
+
+def test_trend_forecast_held_out_accuracy(spark):
+    # Forecast each of the feed's last eight Fridays from the Fridays before it.  Summed over them,
+    # the error must stay within a few percent of a plain last-value forecast and well below a
+    # straight line through all history.
+    from pyspark.sql import functions as F
+    balances = rv.read_table(spark, tables_dir("sf0.01"), "debt_balances").cache()
+    fridays = balances.where(F.dayofweek("balance_date") == 6)
+    held_out = sorted(r[0] for r in fridays.select("balance_date").distinct().collect())[-8:]
+    x, y = F.unix_date("balance_date") / 7.0, F.col("debt").cast("double")
+    totals = {"trend": 0.0, "naive": 0.0, "line": 0.0}
+    for day in held_out:
+        train = balances.where(F.col("balance_date") < F.lit(day))
+        actual = rv.daily_debt(fridays.where(F.col("balance_date") == F.lit(day))).where(
+            F.col("debt").isNotNull()).select("debtor", F.col("debt").alias("actual"))
+        line = rv.daily_debt(train.where(F.dayofweek("balance_date") == 6)).where(
+            F.col("debt").isNotNull()).groupBy("debtor").agg(
+            F.regr_slope(y, x).alias("s"), F.regr_intercept(y, x).alias("i"),
+            F.max_by(y, "balance_date").alias("l"))
+        x_day = (day - dt.date(1970, 1, 1)).days / 7.0
+        line = line.select("debtor", F.coalesce(F.col("i") + F.col("s") * x_day, F.col("l")).alias("line"))
+        err = rv.debt_trend_forecast(train, day).join(actual, "debtor").join(line, "debtor").agg(
+            F.sum(F.abs(F.col("forecast_debt") - F.col("actual"))).cast("double").alias("trend"),
+            F.sum(F.abs(F.col("last_debt") - F.col("actual"))).cast("double").alias("naive"),
+            F.sum(F.abs(F.col("line") - F.col("actual"))).alias("line")).first()
+        for k in totals:
+            totals[k] += err[k]
+    assert totals["naive"] > 0
+    assert totals["trend"] <= 1.05 * totals["naive"]
+    assert totals["trend"] < 0.5 * totals["line"]
+
+
