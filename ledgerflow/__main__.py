@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from ledgerflow.plans import catalog, orders, portfolio, receivables, staff
 from ledgerflow.session import build_session
 from ledgerflow.streaming import debt_feed, job_history, order_totals
@@ -42,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(jobs()))
         return 0
+    # Called from a program that already runs Spark, reuse its session and leave it running.
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master, f"ledgerflow-{args.job}")
     result = jobs()[args.job](spark, args.tables)
     if args.out:
@@ -50,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:
         print(result.count())
-    spark.stop()
+    if started_here:
+        spark.stop()
     return 0
 
 
