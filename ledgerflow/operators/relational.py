@@ -55,6 +55,19 @@ def checked_totals(df: DataFrame, checks: dict[str, Column]) -> tuple[DataFrame,
     return df, stats
 
 
+def time_then_id_key(ts: str, id_col: str) -> Column:
+    """One decimal that orders rows by timestamp ``ts``, then by bigint ``id_col``.
+
+    Spark's hash aggregation keeps only fixed-width buffers, so ``min_by``/``max_by`` over a
+    struct ordering falls back to sort-based aggregation.  This key (microseconds times 10^20 plus
+    the id shifted to be non-negative) fits in decimal(38,0) for any timestamp before the year
+    5000 and keeps the aggregate hash-based and map-side combinable.
+    """
+    return F.expr(
+        f"CAST(unix_micros(`{ts}`) AS DECIMAL(38,0)) * CAST(100000000000000000000 AS DECIMAL(38,0))"
+        f" + (CAST(`{id_col}` AS DECIMAL(38,0)) + CAST(9223372036854775808 AS DECIMAL(38,0)))")
+
+
 def filter_in_list(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     """Rows whose ``col`` is one of ``values`` (exact match; NULL never matches)."""
     return df.where(F.col(col).isin(list(values)))

@@ -41,7 +41,7 @@ from ledgerflow.functions.dates import (
     slice_calendar,
     slice_dates_of,
 )
-from ledgerflow.operators.relational import conform_rows, pivot_sum
+from ledgerflow.operators.relational import conform_rows, pivot_sum, time_then_id_key
 from ledgerflow.schemas import DEBT_REPORT_SCHEMA, MONEY, MONEY_SUM, MONEY_TOTAL
 from ledgerflow.sources.tables import read_table
 
@@ -270,18 +270,23 @@ def late_balance_rows(balances: DataFrame) -> DataFrame:
 
 
 def debt_balance_restatements(balances: DataFrame) -> DataFrame:
-    """Invoice balances delivered in more than one version, with the first and latest amounts."""
-    version = F.struct("loaded_at", "balance_id", "debt")
-    grouped = balances.where(F.col("invoice_no").isNotNull()).groupBy(
-        "debtor", "invoice_no", "balance_date").agg(
-        F.countDistinct("balance_id").alias("versions"),
-        F.min(version).alias("first"), F.max(version).alias("last"))
+    """Invoice balances delivered in more than one version, with the first and latest amounts.
+
+    Two hash aggregates, both combined map-side: copies of a balance_id collapse first, then each
+    invoice balance counts its versions and picks the first and last by load time, then id.
+    """
+    keys = ["debtor", "invoice_no", "balance_date"]
+    versions = balances.where(F.col("invoice_no").isNotNull()).groupBy(*keys, "balance_id").agg(
+        F.min("loaded_at").alias("loaded_at"), F.min("debt").alias("debt"))
+    order = time_then_id_key("loaded_at", "balance_id")
+    grouped = versions.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
+        F.min_by("debt", order).alias("first_debt"), F.max_by("debt", order).alias("last_debt"))
     return grouped.where(F.col("versions") > 1).select(
-        "debtor", "invoice_no", "balance_date", F.col("versions").cast("long"),
-        F.col("first.loaded_at").alias("first_loaded_at"),
-        F.col("last.loaded_at").alias("last_loaded_at"),
-        F.col("first.debt").cast(MONEY).alias("first_debt"),
-        F.col("last.debt").cast(MONEY).alias("last_debt"))
+        *keys, F.col("versions").cast("long"), "first_loaded_at", "last_loaded_at",
+        F.col("first_debt").cast(MONEY).alias("first_debt"),
+        F.col("last_debt").cast(MONEY).alias("last_debt"))
 
 
 def period_label_mismatches(balances: DataFrame, report_date=LABELLED_REPORT_DATE) -> DataFrame:
