@@ -282,6 +282,28 @@ def order_change_activity(order_headers, order_lines, line_changes) -> DataFrame
         F.count_if(F.col("op") == "D").alias("deletes"))
 
 
+def order_line_moves(order_headers, order_lines, line_changes) -> DataFrame:
+    """Accepted changes that put a live line on another order, with the order it left.
+
+    A line's order just before a change is the order its previous accepted change left it on (none
+    after a delete), or for its first change its order_lines row (none when the line is new).  A
+    move is an accepted insert or update whose order differs from that held order; both orders'
+    amounts change with it.  One window over each line's accepted changes, partitioned by line_id
+    as the change classification already is, so no further shuffle of the feed is needed.
+    """
+    acc = accepted_changes(line_changes, order_lines, order_headers)
+    w = Window.partitionBy("line_id").orderBy("seq")
+    before = F.lag(F.struct("op", "order_id")).over(w)
+    held = (F.when(F.row_number().over(w) == 1, F.col("__initial_order"))
+            .when(before["op"] == "D", F.lit(None))
+            .otherwise(before["order_id"]))
+    initial = order_lines.select("line_id", F.col("order_id").alias("__initial_order"))
+    steps = acc.join(initial, on="line_id", how="left").select(
+        _utc_day(F.col("changed_at")).alias("change_day"), "seq", "line_id", "op",
+        held.alias("from_order_id"), F.col("order_id").alias("to_order_id"))
+    return steps.where(F.col("op").isin("I", "U") & (F.col("from_order_id") != F.col("to_order_id")))
+
+
 def change_counts(before: DataFrame, after: DataFrame, key: str = "line_id",
                   compare: tuple[str, ...] = ("order_id", "price", "qty")) -> DataFrame:
     """One row: rows inserted, updated (any compared column differs NULL-safely) and deleted."""
@@ -384,3 +406,8 @@ def change_audit_job(spark, tables_dir):
 def order_change_activity_job(spark, tables_dir):
     h, l_, c = _tables(spark, tables_dir)
     return order_change_activity(h, l_, c)
+
+
+def order_line_moves_job(spark, tables_dir):
+    h, l_, c = _tables(spark, tables_dir)
+    return order_line_moves(h, l_, c)

@@ -119,3 +119,19 @@ SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_day, order_id,
 FROM accepted WHERE order_id IN (SELECT order_id FROM order_headers)
 GROUP BY 1, 2
 """
+
+ORDER_LINE_MOVES_SQL = "WITH " + _CLASSIFIED + """
+, steps AS (
+    SELECT a.*, l.order_id AS initial_order,
+           lag(a.op) OVER (PARTITION BY a.line_id ORDER BY a.seq) AS prev_op,
+           lag(a.order_id) OVER (PARTITION BY a.line_id ORDER BY a.seq) AS prev_order,
+           row_number() OVER (PARTITION BY a.line_id ORDER BY a.seq) AS n
+    FROM accepted a LEFT JOIN order_lines l ON l.line_id = a.line_id
+), held AS (
+    SELECT *, CASE WHEN n = 1 THEN initial_order WHEN prev_op = 'D' THEN NULL ELSE prev_order END AS from_order_id
+    FROM steps
+)
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_day, seq, line_id, op, from_order_id,
+       order_id AS to_order_id
+FROM held WHERE op IN ('I', 'U') AND from_order_id <> order_id
+"""

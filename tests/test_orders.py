@@ -24,6 +24,7 @@ ORACLE_CASES = [
     (od.touched_orders_job, sql.TOUCHED_ORDERS_SQL),
     (od.order_totals_refresh_job, sql.ORDER_TOTALS_REFRESH_SQL),
     (od.order_change_activity_job, sql.ORDER_CHANGE_ACTIVITY_SQL),
+    (od.order_line_moves_job, sql.ORDER_LINE_MOVES_SQL),
 ]
 
 
