@@ -126,3 +126,35 @@ def test_amount_history_matches_day_by_day_simulation(spark, scale):
     got = {(r.change_day, r.order_id): r.amount
            for r in od.order_amount_history_job(spark, folder).collect()}
     assert got == want
+
+
+def test_line_moves_hand_worked(spark):
+    # Orders, lines and changes made up for the test.
+    D = Decimal
+    headers = spark.createDataFrame(
+        [(o, dt.date(2024, 1, 1), D("0"), None) for o in (1, 2, 3)],
+        "order_id bigint, order_date date, discount_pct decimal(5,2), amount decimal(38,8)")
+    lines = spark.createDataFrame(
+        [(10, 1, D("1"), D("1")), (11, 1, D("1"), D("1")), (12, 2, D("1"), D("1"))],
+        "line_id bigint, order_id bigint, price decimal(18,2), qty decimal(9,2)")
+    day1, day2 = dt.datetime(2024, 2, 1, 23, 30), dt.datetime(2024, 2, 2, 0, 30)
+    changes = spark.createDataFrame(
+        [(1, "U", 10, 2, D("1"), D("1"), day1),    # 10 moves 1 -> 2
+         (2, "U", 10, 2, D("5"), D("1"), day1),    # price only: no move
+         (3, "U", 10, 1, D("5"), D("1"), day2),    # 10 moves back 2 -> 1
+         (3, "U", 10, 1, D("5"), D("1"), day2),    # a copy counts once
+         (4, "D", 11, 1, D("1"), D("1"), day1),    # 11 deleted ...
+         (5, "I", 11, 3, D("1"), D("1"), day2),    # ... and inserted on 3: no line to move
+         (6, "U", 12, 9, D("1"), D("1"), day1),    # unknown order: rejected
+         (7, "I", 13, 3, D("1"), D("1"), day1),    # a new line: nothing left
+         (8, "U", 13, 2, D("1"), D("1"), day2),    # the new line moves 3 -> 2
+         (9, "I", 12, 3, D("1"), D("1"), day2)],   # insert over a live line moves it 2 -> 3
+        "seq bigint, op string, line_id bigint, order_id bigint, price decimal(18,2), "
+        "qty decimal(9,2), changed_at timestamp")
+    got = sorted(tuple(r) for r in od.order_line_moves(headers, lines, changes).collect())
+    assert got == [
+        (dt.date(2024, 2, 1), 1, 10, "U", 1, 2),
+        (dt.date(2024, 2, 2), 3, 10, "U", 2, 1),
+        (dt.date(2024, 2, 2), 8, 13, "U", 3, 2),
+        (dt.date(2024, 2, 2), 9, 12, "I", 2, 3),
+    ]
