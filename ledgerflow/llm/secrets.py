@@ -30,8 +30,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-+/="
 RUN = r"(?<![\p{L}\p{N}_+/=-])[A-Za-z0-9_+/=-]{20,}(?![\p{L}\p{N}])"
 
 # Documents whose words train the model of ordinary identifiers, and digests that train the other.
-SAMPLE_DOCS = 2000
-SAMPLE_DIGESTS = 2000
+SAMPLE_DOCS = 300
+SAMPLE_DIGESTS = 1000
 # A run counts as random from this log-likelihood ratio on: odds of ten thousand to one.
 THRESHOLD = math.log(1e4)
 
