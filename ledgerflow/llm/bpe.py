@@ -61,8 +61,12 @@ class BytePairCodec:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            lowered = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-            for word in self.words.findall(lowered):
+            if part.isascii():
+                lowered = part.lower()
+                words = [lowered] if lowered.isalpha() else self.words.findall(lowered)
+            else:
+                words = self.words.findall("".join(map(str.lower, unicodedata.normalize("NFC", part))))
+            for word in words:
                 found = self.known.get(word)
                 if found is None:
                     if len(self.known) >= 200_000:
@@ -72,7 +76,9 @@ class BytePairCodec:
         return ids
 
     def encode_word(self, word: str) -> list[int]:
-        symbols = "".join([self.symbols[b] for b in word.encode()])
+        # Printable ASCII characters are their own symbols.
+        plain = word.isascii() and word.isprintable()
+        symbols = word if plain else "".join([self.symbols[b] for b in word.encode()])
         text, n = symbols + self.suffix, len(symbols)
         cuts = [*range(n), len(text)]
         merge = self._scan if n <= SCANNED else self._heap
@@ -85,10 +91,12 @@ class BytePairCodec:
         while ranks and (least := min(ranks)) < NEVER:
             at = ranks.index(least)
             del cuts[at + 1], ranks[at]
+            start, end = cuts[at], cuts[at + 1]
+            merged = text[start:end]
             if at < len(ranks):
-                ranks[at] = rank((text[cuts[at]:cuts[at + 1]], text[cuts[at + 1]:cuts[at + 2]]), NEVER)
+                ranks[at] = rank((merged, text[end:cuts[at + 2]]), NEVER)
             if at:
-                ranks[at - 1] = rank((text[cuts[at - 1]:cuts[at]], text[cuts[at]:cuts[at + 1]]), NEVER)
+                ranks[at - 1] = rank((text[cuts[at - 1]:start], merged), NEVER)
         return cuts
 
     def _heap(self, text: str, cuts: list[int]) -> list[int]:

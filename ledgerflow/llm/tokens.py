@@ -8,15 +8,14 @@ unsigned 32-bit integers, the form in which training data is stored.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
-import numpy as np
-
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Distinct runs kept, and the longest one kept; the cache starts anew when full.
-CACHED = 400_000
+CACHED = 600_000
 CACHED_BYTES = 100
 
 
@@ -28,7 +27,8 @@ class ChunkEncoder(dict):
         self.encode_chunk = encode_chunk
 
     def __missing__(self, chunk: bytes) -> bytes:
-        ids = np.array(self.encode_chunk(chunk.decode()), "<u4").tobytes()
+        ids = self.encode_chunk(chunk.decode())
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= CACHED_BYTES:
             if len(self) >= CACHED:
                 self.clear()
