@@ -24,11 +24,13 @@ RUN_HOUR_MOSCOW = 1
 
 
 def as_date(value) -> dt.date:
+    """A date from a date, a timestamp, or text such as ``2025-12-31`` or ``31.12.2025``."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value))
+    text = str(value)
+    return dt.datetime.strptime(text, "%d.%m.%Y").date() if "." in text else dt.date.fromisoformat(text)
 
 
 def slice_dates_of(report_date) -> dict[str, dt.date]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.relational import materialize
 
 
-def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_chains(nodes: DataFrame) -> DataFrame:
     """Resolve the walk of every node.
 
     ``nodes`` has columns ``node`` (unique), ``parent`` (the next node, or NULL for a terminal),
@@ -37,7 +37,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame
     such a node on its way, so a round without resolutions leaves only nodes whose walk loops.
     """
     total = nodes.count()
-    limit = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(total, 2)))) + 1
+    limit = max(1, math.ceil(math.log2(max(total, 2)))) + 1
     state = materialize(nodes.select(
         "node", "parent", "status", "top", F.col("depth").cast("int").alias("depth"),
         F.when(F.col("status").isNull(), F.lit(1)).alias("dist")))
@@ -72,7 +72,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame
         F.when(F.col("status").isNotNull(), F.col("top")).alias("top"))
 
 
-def ancestor_pairs(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestor_pairs(edges: DataFrame) -> DataFrame:
     """All distinct ``(node, ancestor)`` pairs reachable in one or more steps, never ``node`` itself.
 
     ``edges`` has columns ``node`` and ``parent`` (non-NULL); a node may have several parents.
@@ -82,14 +82,13 @@ def ancestor_pairs(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     pairs = materialize(edges.where(F.col("node") != F.col("parent"))
                         .select("node", F.col("parent").alias("ancestor")))
     delta = pairs
-    for _ in range(max_rounds):
+    while True:
         grown = (delta.join(step, delta["ancestor"] == step["via"])
                  .select("node", F.col("next").alias("ancestor"))
                  .where(F.col("node") != F.col("ancestor"))
                  .distinct())
         new = materialize(grown.join(pairs, on=["node", "ancestor"], how="left_anti"))
         if new.limit(1).count() == 0:
-            break
+            return pairs
         pairs = materialize(pairs.unionByName(new))
         delta = new
-    return pairs

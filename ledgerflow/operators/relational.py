@@ -3,9 +3,8 @@
 All are thin, declarative DataFrame compositions so that Catalyst keeps filter pushdown, column
 pruning and partial (map-side) aggregation.  Two helpers deal with scale explicitly:
 
-* ``checked_broadcast`` broadcasts a frame only after counting it against a row bound, and
-  otherwise leaves it to a shuffle join (where adaptive execution splits skewed partitions);
-* ``checked_totals`` caches a small aggregate and counts it together with a validity check;
+* ``written`` stores a small intermediate as a table, so that Spark knows its size and chooses the
+  join from it;
 * ``materialize`` writes a frame to the shared checkpoint folder so that an expensive
   intermediate is computed once and lineage of iterative jobs stays short.
 """
@@ -14,15 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.session import work_root
-
-# Frames up to this many rows may be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
+from ledgerflow.session import new_work_dir, work_root
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
@@ -30,29 +24,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      known_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else return it for a shuffle join.
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back.
 
-    Unless the caller already knows the row count, the frame is cached and counted, so that it is
-    computed once for the count and the broadcast.  A frame over the bound is released again and
-    joined by shuffle, where adaptive execution splits skewed partitions.
+    The written table has a known size, from which Spark decides between a broadcast and a shuffle
+    join.  Unlike a cached frame it is never matched to a later query's plan.
     """
-    if known_rows is None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        known_rows = df.count()
-    if known_rows <= max_rows:
-        return F.broadcast(df)
-    df.unpersist()
-    return df
-
-
-def checked_totals(df: DataFrame, checks: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
-    """Cache an aggregate and count it, with the number of rows meeting each named check, in one job."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = df.agg(F.count(F.lit(1)).alias("__rows"),
-                   *[F.count_if(cond).alias(name) for name, cond in checks.items()]).first().asDict()
-    return df, stats
+    path = new_work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def time_then_id_key(ts: str, id_col: str) -> Column:
@@ -204,6 +184,6 @@ def distributed_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", *keys,
                             F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    out = local.join(checked_broadcast(offsets), on=["__part", *keys], how="inner")
+    out = local.join(written(offsets), on=["__part", *keys], how="inner")
     return out.withColumn(alias, (F.col("__offset") + F.col("__local")).cast("int")).drop(
         "__part", "__local", "__offset")

@@ -50,7 +50,7 @@ def audited(spark: SparkSession, audit_path: str, table_names: list[str], messag
     except Exception as error:
         for name in table_names:
             write_audit(spark, audit_path, name, run_id=run_id, message=message,
-                        error_code=type(error).__name__, error_text=str(error)[:4000])
+                        error_code=type(error).__name__, error_text=str(error))
         raise
     for name in table_names:
         fields = dict(counts.get(name, {}))

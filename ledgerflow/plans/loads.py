@@ -7,8 +7,8 @@
   atomic publication, so a failed run (a zero branch total) leaves the previous table current.
 * Salary indexation: the staff table and the salary report are published together or not at all;
   with no one to raise nothing is written.
-* Order totals refresh and job history: rejected changes go to a quarantine table; the new tables
-  are published together; one audit row per table written.
+* Order totals refresh and job history: rejected changes go to a quarantine table, published
+  together with the new tables, so that a rerun replaces it; one audit row per table written.
 * Receivables ingest: clean table, quarantine and an audit row with rows read, kept, collapsed and
   rejected.
 * Line pricing and KPI postings: lines without an order header, and postings no share report can
@@ -28,11 +28,11 @@ from ledgerflow.operators.relational import materialize
 from ledgerflow.plans import orders, portfolio, receivables, staff
 from ledgerflow.plans.audit import audited
 from ledgerflow.sources.sinks import (
-    append_rows,
     has_published,
     publish_tables,
     read_published,
     replace_partitions,
+    replace_table_partitions,
 )
 from ledgerflow.sources.tables import table_scan
 
@@ -75,17 +75,15 @@ def load_debt_report_weekly(spark: SparkSession, balances: DataFrame, report_tar
 
 def backfill_debt_report(balances: DataFrame, report_target: str, end=receivables.SCHEDULE_END) -> None:
     """Write the whole report history partitioned by report date; a rerun replaces those dates."""
-    report = receivables.debt_report_backfill(balances, end)
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date").parquet(report_target))
+    replace_table_partitions(receivables.debt_report_backfill(balances, end), report_target, ["report_date"])
 
 
 def publish_top_clients(spark: SparkSession, client_kpi: DataFrame, branches: DataFrame,
                         client_names: DataFrame, root: str, audit_path: str,
                         report_date=portfolio.DEFAULT_REPORT_DATE, kpi: str = portfolio.DEFAULT_KPI) -> int:
     """Replace the top-clients table; a failure keeps the previously published table."""
-    portfolio.validate_kpi(kpi)
     with audited(spark, audit_path, ["top_clients"], f"top clients {kpi} {report_date}") as counts:
+        portfolio.validate_kpi(kpi)
         report = materialize(portfolio.top_client_share(client_kpi, branches, client_names,
                                                         report_date, kpi))
         inserted = report.count()
@@ -96,32 +94,26 @@ def publish_top_clients(spark: SparkSession, client_kpi: DataFrame, branches: Da
 
 def write_top_clients_all(report: DataFrame, target: str) -> None:
     """Write the all-dates report partitioned by report date and KPI (a rerun replaces them)."""
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date", "kpi").parquet(target))
-
-
-def quarantine(rejected: DataFrame, target: str) -> None:
-    """Append rejected rows, with their reason, to a quarantine table."""
-    append_rows(rejected, target)
+    replace_table_partitions(report, target, ["report_date", "kpi"])
 
 
 def price_order_lines(spark: SparkSession, order_lines: DataFrame, order_headers: DataFrame,
                       root: str, audit_path: str) -> int:
     """Publish the priced order lines and quarantine the lines that have no order header."""
     with audited(spark, audit_path, ["order_line_pricing"], "order line pricing") as counts:
-        quarantine(orders.order_line_orphans(order_lines, order_headers), f"{root}/order_line_orphans")
         priced = materialize(orders.order_line_pricing(order_lines, order_headers))
         n = priced.count()
-        publish_tables(spark, root, {"order_line_pricing": priced})
+        publish_tables(spark, root, {"order_line_pricing": priced, "order_line_orphans":
+                                     orders.order_line_orphans(order_lines, order_headers)})
         counts["order_line_pricing"] = {"rows_inserted": n}
     return n
 
 
 def quarantine_client_kpi(spark: SparkSession, client_kpi: DataFrame, branches: DataFrame,
-                          quarantine_target: str) -> int:
-    """Write the KPI postings the share report can never use, with the reason, to a quarantine."""
+                          root: str) -> int:
+    """Publish the KPI postings the share report can never use, with the reason, as a quarantine."""
     rejects = materialize(portfolio.client_kpi_rejects(client_kpi, branches))
-    quarantine(rejects, quarantine_target)
+    publish_tables(spark, root, {"client_kpi_rejects": rejects})
     return rejects.count()
 
 
@@ -150,15 +142,14 @@ def refresh_order_totals(spark: SparkSession, order_headers: DataFrame, order_li
                          line_changes: DataFrame, root: str, audit_path: str) -> None:
     """Quarantine rejected changes, then publish the new lines and headers together."""
     with audited(spark, audit_path, ["order_lines", "order_headers"], "order totals refresh") as counts:
-        quarantine(orders.line_changes_rejects(line_changes, order_lines, order_headers),
-                   f"{root}/line_changes_rejects")
         compacted = materialize(orders.line_changes_compacted(line_changes, order_lines, order_headers))
         lines = materialize(orders.apply_line_changes(order_lines, compacted))
         headers = materialize(orders.order_totals_refresh(order_headers, order_lines, line_changes))
         line_counts = orders.change_counts(order_lines, lines).first().asDict()
         changed = headers.join(order_headers.select("order_id", F.col("amount").alias("__old")), "order_id") \
             .where(~F.col("amount").eqNullSafe(F.col("__old"))).count()
-        publish_tables(spark, root, {"order_lines": lines, "order_headers": headers})
+        rejects = orders.line_changes_rejects(line_changes, order_lines, order_headers)
+        publish_tables(spark, root, {"order_lines": lines, "order_headers": headers, "line_changes_rejects": rejects})
         counts["order_lines"] = line_counts
         counts["order_headers"] = {"rows_updated": changed}
 
@@ -167,9 +158,9 @@ def apply_job_changes(spark: SparkSession, employees: DataFrame, job_changes: Da
                       audit_path: str) -> None:
     """Quarantine changes for unknown or ambiguous employees, then publish the new staff table."""
     with audited(spark, audit_path, ["employees"], "job history") as counts:
-        quarantine(staff.job_change_rejects(employees, job_changes), f"{root}/job_change_rejects")
         applied = materialize(staff.effective_job_changes(employees, job_changes)).count()
-        publish_tables(spark, root, {"employees": staff.job_history(employees, job_changes)})
+        publish_tables(spark, root, {"employees": staff.job_history(employees, job_changes),
+                                     "job_change_rejects": staff.job_change_rejects(employees, job_changes)})
         counts["employees"] = {"rows_inserted": applied, "rows_updated": applied}
 
 
@@ -177,17 +168,12 @@ def ingest_debt_balances(spark: SparkSession, feed_path: str, root: str, audit_p
     """Read the feed with its declared schema, publish the clean table and quarantine bad labels."""
     with audited(spark, audit_path, ["debt_balances_clean"], "receivables feed ingest") as counts:
         feed = table_scan(spark, feed_path, "debt_balances")
-        totals = feed.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count_if(F.col("period_type").isNull() | F.col("period_type").isin(
-                *receivables.FEED_LABELS)).alias("valid")).first()
         clean = materialize(receivables.debt_balances_clean(feed))
         rejects = materialize(receivables.debt_label_rejects(feed))
         kept, rejected = clean.count(), rejects.count()
-        stats = {"read": totals["read"], "kept": kept, "collapsed": totals["valid"] - kept,
-                 "rejected": rejected}
-        quarantine(rejects, f"{root}/debt_label_rejects")
-        publish_tables(spark, root, {"debt_balances_clean": clean})
+        read = feed.count()
+        stats = {"read": read, "kept": kept, "rejected": rejected, "collapsed": read - kept - rejected}
+        publish_tables(spark, root, {"debt_balances_clean": clean, "debt_label_rejects": rejects})
         counts["debt_balances_clean"] = {
             "rows_inserted": kept,
             "message": "receivables feed ingest: " + ", ".join(f"{k}={v}" for k, v in stats.items())}

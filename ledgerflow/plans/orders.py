@@ -26,7 +26,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import gross_amount, line_amount
+from ledgerflow.functions.money import discount_factor, gross_amount, line_amount
 from ledgerflow.operators.changes import latest_change_per_key
 from ledgerflow.operators.relational import materialize
 from ledgerflow.schemas import LINE_AMOUNT
@@ -64,10 +64,23 @@ def order_line_orphans(order_lines: DataFrame, order_headers: DataFrame) -> Data
         "line_id", "order_id", "price", "qty", F.lit("no_header").alias("reason"))
 
 
+def order_values(lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Per order with a header and lines: ``lines``, ``gross`` and ``net``, its value after discount.
+
+    The discount is the same for a whole order, so lines are summed before the join: each task passes
+    on one row per order, however many lines the order has.
+    """
+    sums = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        # 30 digits leave room for the factor's, so that the product keeps all eight decimal places.
+        F.sum(gross_amount(F.col("price"), F.col("qty"))).cast("decimal(30,4)").alias("gross"))
+    return sums.join(_discounts(order_headers), on="order_id").withColumn(
+        "net", (F.col("gross") * discount_factor(F.col("discount_pct"))).cast(LINE_AMOUNT))
+
+
 def order_amounts(lines: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Sum of line amounts per order that has lines (join and aggregate share one partitioning)."""
-    return price_lines(lines, order_headers).groupBy("order_id").agg(
-        F.sum("line_amount").cast(LINE_AMOUNT).alias("amount"))
+    """Sum of line amounts per order that has lines."""
+    return order_values(lines, order_headers).select("order_id", F.col("net").alias("amount"))
 
 
 def order_amounts_recomputed(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -89,14 +102,10 @@ def order_totals_reconciliation(order_headers: DataFrame, order_lines: DataFrame
 
 def discount_impact_by_order(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Per order with lines: line count, gross value, value after discount and the discount given."""
-    priced = price_lines(order_lines, order_headers).withColumn(
-        "gross", gross_amount(F.col("price"), F.col("qty")))
-    agg = priced.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("gross").cast("decimal(38,4)").alias("gross"),
-        F.sum("line_amount").cast(LINE_AMOUNT).alias("net"))
+    agg = order_values(order_lines, order_headers)
     # Narrow both sides before subtracting: (38,4) - (38,8) would be cut to 6 decimal places.
     exact = F.col("gross").cast("decimal(30,8)") - F.col("net").cast("decimal(30,8)")
-    return agg.select("order_id", F.col("lines").cast("long"), "gross", "net",
+    return agg.select("order_id", F.col("lines").cast("long"), F.col("gross").cast("decimal(38,4)"), "net",
                       exact.cast(LINE_AMOUNT).alias("discount"))
 
 

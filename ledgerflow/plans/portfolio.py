@@ -8,8 +8,8 @@ descending), then client id.
 Plan shape, chosen for large and skewed inputs (one branch may hold a quarter of all postings):
 
 1. filter KPI, date and amount at the Parquet scan;
-2. branch totals by aggregation (combined map-side), cached and counted once with a zero-total check,
-   and broadcast after a row-count check, so postings are never shuffled to compute a total;
+2. branch totals by aggregation (combined map-side), written as a small table that Spark joins by
+   its real size, so postings are not shuffled while the totals are small;
 3. share per posting in the same stage, then ``row_number <= 10`` which Spark plans with a
    partial group limit before the shuffle: a hot branch sends at most ten rows per map task;
 4. only then the joins to live branches and client names, over at most ten rows per branch.
@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import as_date
 from ledgerflow.functions.money import share_percent
 from ledgerflow.operators.relational import (
-    checked_broadcast,
-    checked_totals,
     distributed_rank,
     materialize,
     top_n_per_group,
     valid_dimension_rows,
+    written,
 )
 from ledgerflow.schemas import MONEY, MONEY_SUM
 from ledgerflow.sources.tables import read_table
@@ -81,17 +80,16 @@ def ranked_shares(postings: DataFrame, group_keys: Sequence[str] = ("report_date
 
     With ``fail_on_zero_total`` a zero branch total raises ``ZeroBranchTotal`` before any output is
     produced; otherwise such a branch's shares are NULL.  The totals (one row per group and branch)
-    are counted and checked in one job and broadcast when within the bound.
+    are written once, checked, and joined by their real size.
     """
     keys = [*group_keys, "branch_id"]
     if totals is None:
         totals = branch_totals(postings, group_keys)
-    totals, stats = checked_totals(totals.select(*keys, "branch_total"),
-                                   {"zero": F.col("branch_total") == 0})
-    if fail_on_zero_total and stats["zero"]:
-        example = totals.where(F.col("branch_total") == 0).select(*keys).first()
-        raise ZeroBranchTotal(f"branch total is zero for {example.asDict()}")
-    totals = checked_broadcast(totals, known_rows=stats["__rows"])
+        totals = written(totals)
+    totals = totals.select(*keys, "branch_total")
+    zero = totals.where(F.col("branch_total") == 0).select(*keys).first() if fail_on_zero_total else None
+    if zero:
+        raise ZeroBranchTotal(f"branch total is zero for {zero.asDict()}")
     divisor = F.when(F.col("branch_total") != 0, F.col("branch_total"))
     shares = postings.join(totals, on=keys, how="inner").withColumn(
         "share_pct", share_percent(F.col("amount"), divisor))
@@ -112,11 +110,11 @@ def attach_names(top: DataFrame, branches: DataFrame, client_names: DataFrame,
     """Inner-join ranked rows to live branches and to client names (rank gaps stay).
 
     The ranked rows joined to the live-branch dimension are few (at most N per branch and group,
-    times the branch's live rows) and are broadcast after a count check, so the client directory is
-    streamed, never shuffled, however large it grows.
+    times the branch's live rows) and are written as a table, so Spark can broadcast them by their
+    real size instead of shuffling the client directory.
     """
     live = live_branches(branches, valid_on).select("branch_id", "branch_name")
-    named = checked_broadcast(top.join(live, on="branch_id", how="inner"))
+    named = written(top.join(live, on="branch_id", how="inner"))
     return named.join(client_names.select("client_id", "client_name"), on="client_id", how="inner")
 
 
@@ -165,7 +163,7 @@ def client_portfolio_share(client_kpi: DataFrame, report_date=DEFAULT_REPORT_DAT
 def branch_concentration(client_kpi: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per report date, KPI and branch: postings, total, and the summed share of the top ``n``."""
     postings = qualifying_postings(client_kpi)
-    totals, _ = checked_totals(branch_totals(postings, ("report_date", "kpi")), {})
+    totals = written(branch_totals(postings, ("report_date", "kpi")))
     top = ranked_shares(postings, ("report_date", "kpi"), top_n=n, fail_on_zero_total=False,
                         totals=totals)
     top_share = top.groupBy("report_date", "kpi", "branch_id").agg(

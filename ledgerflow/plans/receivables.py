@@ -334,18 +334,19 @@ def debt_heavy_hitters_approx(balances: DataFrame, share: float = 0.01) -> DataF
         "debtor", F.col("rows_est").cast("long"))
 
 
-TREND_POINTS = 8  # most recent changes between Friday points whose median is the drift
+TREND_DECAY = 0.9  # weight of a weekly change against one a week younger
 TREND_DAMPING = 0.5  # share of the drift carried into the forecast
 
 
-def debt_trend_forecast(balances: DataFrame, report_date=None, trend_points: int = TREND_POINTS,
+def debt_trend_forecast(balances: DataFrame, report_date=None, decay: float = TREND_DECAY,
                         damping: float = TREND_DAMPING) -> DataFrame:
     """Forecast each debtor's debt on the next weekly report from its Friday balances.
 
     Points are the debtor's total debt on each Friday balance date, copies included as the weekly
-    report counts them.  The drift is the median of the changes between the debtor's last
-    ``trend_points`` + 1 points; the forecast is the latest point plus ``damping`` times the drift.
-    A debtor with a single point is forecast flat.
+    report counts them.  Each change between two points is divided by the weeks it spans.  The drift
+    is the median of all these weekly changes, each weighted by ``decay`` to the power of its age in
+    weeks; the forecast is the latest point plus ``damping`` times the drift.  A debtor with a single
+    point is forecast flat.
 
     The method was chosen on held-out Fridays (each of the last eight forecast from the weeks
     before it): a least-squares line through the whole history erred several times more than the
@@ -355,28 +356,31 @@ def debt_trend_forecast(balances: DataFrame, report_date=None, trend_points: int
 
     The window per debtor holds one row per Friday, so its size is bounded by the weeks of history
     and not by the debtor's row count.  The next report is the Friday after the latest Friday in the
-    feed unless ``report_date`` is given.
+    feed unless ``report_date`` is given; then only balances before that date count.
     """
-    fridays = daily_debt(balances.where(F.dayofweek("balance_date") == 6)).where(
-        F.col("debt").isNotNull())
+    balances = balances.where((F.dayofweek("balance_date") == 6) & F.col("debt").isNotNull())
     if report_date is None:
-        last = fridays.agg(F.max("balance_date")).first()[0]
+        last = balances.agg(F.max("balance_date")).first()[0]
         if last is None:
-            return fridays.sparkSession.createDataFrame(
+            return balances.sparkSession.createDataFrame(
                 [], "debtor string, forecast_date date, weeks bigint, last_report_date date, "
                     "last_debt decimal(28,2), recent_change double, forecast_debt decimal(28,2)")
         target = last + dt.timedelta(days=7)
     else:
         target = as_date(report_date)
+    fridays = daily_debt(balances.where(F.col("balance_date") < F.lit(target)))
     latest_first = Window.partitionBy("debtor").orderBy(F.col("balance_date").desc())
+    weeks = F.datediff("balance_date", F.lead("balance_date").over(latest_first)) / 7
+    age = F.datediff(F.first("balance_date").over(latest_first), "balance_date") / 7
     steps = fridays.select(
         "debtor", "balance_date", "debt",
-        F.row_number().over(latest_first).alias("age"),
-        (F.col("debt") - F.lead("debt").over(latest_first)).cast("double").alias("change"))
+        # Whole numbers as the median's frequencies; even the oldest change keeps some weight.
+        F.ceil(F.lit(1e6) * F.pow(F.lit(decay), age)).alias("weight"),
+        ((F.col("debt") - F.lead("debt").over(latest_first)).cast("double") / weeks).alias("change"))
     fitted = steps.groupBy("debtor").agg(
         F.count(F.lit(1)).alias("weeks"),
         F.max_by(F.struct("balance_date", "debt"), "balance_date").alias("last"),
-        F.median(F.when(F.col("age") <= trend_points, F.col("change"))).alias("drift"))
+        F.percentile("change", 0.5, F.col("weight")).alias("drift"))
     forecast = F.col("last.debt").cast("double") + damping * F.coalesce(F.col("drift"), F.lit(0.0))
     return fitted.select(
         "debtor", F.lit(target).alias("forecast_date"), F.col("weeks").cast("long"),

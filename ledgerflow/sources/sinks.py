@@ -59,6 +59,19 @@ def replace_partitions(df: DataFrame, target: str, partition_col: str, values) -
         part.write.mode("overwrite").parquet(f"{target}/{partition_col}={_partition_literal(value)}")
 
 
+def replace_table_partitions(df: DataFrame, target: str, by: list[str]) -> None:
+    """Replace all rows of a partitioned table; a partition without new rows ends up empty.
+
+    The partitions are those of ``by``, report dates and codes, and so few.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(target)
+    stored = df.sparkSession.read.schema(df.schema).parquet(target)
+    stale = stored.select(*by).distinct().join(df.select(*by).distinct(), by, "left_anti").collect()
+    for row in stale:
+        folder = "/".join(f"{column}={_partition_literal(row[column])}" for column in by)
+        df.limit(0).drop(*by).write.mode("overwrite").parquet(f"{target}/{folder}")
+
+
 def replace_report_date(df: DataFrame, target: str, report_date) -> None:
     """Delete one report date's rows from a report table partitioned by ``report_date`` and reload."""
     replace_partitions(df, target, "report_date", [report_date])

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 from ledgerflow.plans import catalog as cg
 from ledgerflow.plans import catalog_sql as sql
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from ledgerflow.plans import loads, portfolio, receivables, staff
 from ledgerflow.sources.sinks import read_published
 from ledgerflow.sources.tables import read_table
@@ -37,6 +37,8 @@ def test_weekly_report_and_backfill_rerun_replace(spark, scratch):
     loads.backfill_debt_report(balances, f"{scratch}/backfill")
     assert spark.read.parquet(f"{scratch}/backfill").count() == \
         receivables.debt_report_backfill(balances).count()
+    loads.backfill_debt_report(balances.where("false"), f"{scratch}/backfill")
+    assert spark.read.schema("debtor string, report_date date").parquet(f"{scratch}/backfill").count() == 0
 
 
 def test_top_clients_failure_keeps_previous_table_and_audits(spark, scratch):
@@ -57,6 +59,8 @@ def test_top_clients_failure_keeps_previous_table_and_audits(spark, scratch):
     assert sorted(r.error_code is None for r in rows) == [False, True]
     with pytest.raises(ValueError):
         loads.publish_top_clients(spark, kpi, branches, names, root, audit, kpi="act_ost")
+    refused = spark.read.parquet(audit).where("error_code = 'ValueError'").collect()
+    assert len(refused) == 1 and "act_ost" in refused[0].error_text
 
 
 def test_salary_indexation_publishes_both_and_rerun_raises_nobody(spark, scratch):
@@ -79,14 +83,15 @@ def test_order_refresh_job_history_and_ingest_write_their_tables(spark, scratch)
     root, audit = f"{scratch}/tables", f"{scratch}/audit"
     loads.refresh_order_totals(spark, h, l_, c, root, audit)
     assert read_published(spark, root, "order_headers").count() == h.count()
-    assert spark.read.parquet(f"{root}/line_changes_rejects").count() > 0
+    assert read_published(spark, root, "line_changes_rejects").count() > 0
     e, j = (read_table(spark, folder, t) for t in ("employees", "job_changes"))
     loads.apply_job_changes(spark, e, j, root, audit)
-    assert spark.read.parquet(f"{root}/job_change_rejects").count() > 0
+    assert read_published(spark, root, "job_change_rejects").count() > 0
     stats = loads.ingest_debt_balances(spark, f"{folder}/debt_balances.parquet", root, audit)
     assert stats["read"] == read_table(spark, folder, "debt_balances").count()
-    assert stats["kept"] + stats["collapsed"] + spark.read.parquet(
-        f"{root}/debt_label_rejects").count() <= stats["read"]
+    assert stats["kept"] + stats["collapsed"] + stats["rejected"] == stats["read"]
+    loads.ingest_debt_balances(spark, f"{folder}/debt_balances.parquet", root, audit)
+    assert read_published(spark, root, "debt_label_rejects").count() == stats["rejected"] > 0
     tables = {r.table_name for r in spark.read.parquet(audit).collect()}
     assert tables == {"order_lines", "order_headers", "employees", "debt_balances_clean"}
 
@@ -95,8 +100,8 @@ def test_line_pricing_and_kpi_quarantines(spark, scratch):
     folder = tables_dir("odd")
     h, l_ = (read_table(spark, folder, t) for t in ("order_headers", "order_lines"))
     n = loads.price_order_lines(spark, l_, h, f"{scratch}/tables", f"{scratch}/audit")
-    orphans = spark.read.parquet(f"{scratch}/tables/order_line_orphans").count()
+    orphans = read_published(spark, f"{scratch}/tables", "order_line_orphans").count()
     assert n + orphans == l_.count()
     kpi, branches = read_table(spark, folder, "client_kpi"), read_table(spark, folder, "branches")
     k = loads.quarantine_client_kpi(spark, kpi, branches, f"{scratch}/kpi_rejects")
-    assert k == spark.read.parquet(f"{scratch}/kpi_rejects").count() > 0
+    assert k == read_published(spark, f"{scratch}/kpi_rejects", "client_kpi_rejects").count() > 0

@@ -140,7 +140,7 @@ def test_share_percent_matches_exact_decimal_rounding(spark):
 def test_command_line_runs_a_job(spark, scratch):
     import os
 
-    from conftest import tables_dir
+    from table_checks import tables_dir
     from ledgerflow.__main__ import jobs, main
 
     assert {"top_client_share", "stream_order_totals", "order_change_activity"} <= set(jobs())

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck_query, tables_dir
+from table_checks import assert_same_rows, duck_query, tables_dir
 from ledgerflow.plans import orders as od
 from ledgerflow.plans import orders_sql as sql
 

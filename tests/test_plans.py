@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from ledgerflow.plans import catalog, orders, portfolio, receivables, staff
 
 JOBS = [getattr(module, name) for module in (portfolio, receivables, orders, staff, catalog)

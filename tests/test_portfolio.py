@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 from ledgerflow.plans import portfolio as pf
 from ledgerflow.plans import portfolio_sql as sql
 
@@ -76,3 +76,21 @@ def test_top_n_is_limited_before_the_shuffle(spark):
         pf.qualifying_postings(_postings(spark, [(1, 1, "5"), (2, 1, "7")])), top_n=10
     )._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_shares_follow_a_table_rewritten_in_the_session(spark, scratch):
+    folder = tables_dir("sf0.001")
+    kpi, branches, names = (pf.read_table(spark, folder, t) for t in ("client_kpi", "branches", "client_names"))
+    path = f"{scratch}/client_kpi.parquet"
+
+    def results():
+        rows = spark.read.parquet(path)
+        return [df.count() for df in (
+            pf.top_client_share(rows, branches, names), pf.top_client_share_all(rows, branches, names),
+            pf.client_portfolio_share(rows), pf.branch_concentration(rows),
+            pf.top_client_turnover(rows))]
+
+    kpi.write.parquet(path)
+    assert all(results())
+    kpi.where("false").write.mode("overwrite").parquet(path)
+    assert not any(results())

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
 import math
 from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck_query, tables_dir
+from table_checks import assert_same_rows, duck_query, tables_dir
 from ledgerflow.functions.dates import fridays_between, slice_dates_of
 from ledgerflow.plans import receivables as rv
 from ledgerflow.plans import receivables_sql as sql
@@ -160,18 +162,18 @@ def test_trend_forecast_follows_steady_series(spark):
     assert out["FLAT"].forecast_debt == Decimal("500.00")
     assert out["SINGLE"].forecast_debt == Decimal("7.00")
     assert out["SINGLE"].recent_change is None
-    # Seen every other week: each change between its points is 20.
+    # Seen every other week: each change of 20 spans two weeks.
     last_gap = max(i for i in range(n) if i % 2 == 0)
-    assert out["GAPS"].recent_change == 20.0
+    assert out["GAPS"].recent_change == 10.0
     assert out["GAPS"].last_report_date == fridays[last_gap]
-    assert out["GAPS"].forecast_debt == Decimal(300 + 10 * last_gap + 10)
-    # The spike moves two of the last eight changes; the median keeps the steady change.
+    assert out["GAPS"].forecast_debt == Decimal(300 + 10 * last_gap + 5)
+    # The spike moves two changes; the median keeps the steady one.
     assert out["SPIKE"].recent_change == 5.0
     assert out["SPIKE"].forecast_debt == Decimal(2000 + 5 * (n - 1)) + Decimal("2.50")
 
 
-def _forecast_by_hand(rows, points=rv.TREND_POINTS, damping=rv.TREND_DAMPING):
-    """Plain-Python forecast: last Friday total plus the damped median of the recent changes."""
+def _forecast_by_hand(rows, decay=rv.TREND_DECAY, damping=rv.TREND_DAMPING):
+    """Plain-Python forecast: last Friday total plus the damped median of weighted weekly changes."""
     totals: dict = {}
     for _, debtor, _, day, _, debt, _ in rows:
         if day.weekday() != 4:
@@ -188,12 +190,14 @@ def _forecast_by_hand(rows, points=rv.TREND_POINTS, damping=rv.TREND_DAMPING):
     out = {}
     for debtor, pts in series.items():
         pts.sort(reverse=True)
-        recent = sorted(float(a[1] - b[1]) for a, b in zip(pts[:points], pts[1:points + 1]))
-        if recent:
-            m = len(recent)
-            drift = recent[m // 2] if m % 2 else (recent[m // 2 - 1] + recent[m // 2]) / 2
-        else:
-            drift = 0.0
+        changes = sorted((float(a[1] - b[1]) * 7 / (a[0] - b[0]).days,
+                          math.ceil(1e6 * decay ** ((pts[0][0] - a[0]).days / 7))) for a, b in zip(pts, pts[1:]))
+        total, drift = sum(weight for _, weight in changes), 0.0
+        # The median of a list that repeats each change as often as it weighs.
+        for place in {(total - 1) // 2, total // 2} if changes else ():
+            seen = itertools.accumulate(weight for _, weight in changes)
+            value = next(change for (change, _), end in zip(changes, seen) if place < end)
+            drift += value / (1 if total % 2 else 2)
         out[debtor] = round(float(pts[0][1]) + damping * drift, 2)
     return out
 

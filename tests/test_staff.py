@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag, assert_same_rows, duck_query, tables_dir
+from table_checks import as_bag, assert_same_rows, duck_query, tables_dir
 from ledgerflow.plans import staff as st
 from ledgerflow.plans import staff_sql as sql
 

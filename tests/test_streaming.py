@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import as_bag, tables_dir
+from table_checks import as_bag, tables_dir
 from ledgerflow.plans import orders, receivables, staff
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import debt_feed, job_history, order_totals
