@@ -13,9 +13,10 @@ sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,23 @@ WIDTH = 4  # bytes of an id
 ACCEPTED_GAP = 1 / 64
 
 
+def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Encode many words at once; the ids of each end with one that stands at a word's end."""
+    vocabulary = tokenizer.get_vocab()
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[i for token, i in vocabulary.items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
+
+    def encode(words: list[str]) -> list[bytes]:
+        lines = [" ".join(words[i:i + 500]) for i in range(0, len(words), 500)]
+        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.array([i for line in found for i in line.ids], "<u4")
+        ends = ((np.flatnonzero(last[ids]) + 1) * WIDTH).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    return encode
+
+
 class Piece(NamedTuple):
     doc: object  # id of the document
     start: int  # the document's tokens before this piece
@@ -105,13 +123,15 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
+        encode_words = word_encoder(tokenizer)
         encoder = ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
 
         def documents() -> Iterator[Piece]:
             for batch in batches:
                 for part in text_slices(batch, "text"):
-                    for doc, text in zip(part.column("doc").to_pylist(), part.column("text").to_pylist()):
-                        ids = encoder.encode(text) + end
+                    found = encoder.encode_all(part.column("text").to_pylist(), encode_words)
+                    for doc, ids in zip(part.column("doc").to_pylist(), found):
+                        ids += end
                         yield Piece(doc, 0, ids, len(ids) // WIDTH)
 
         def packed(done: list[tuple]) -> pa.RecordBatch:

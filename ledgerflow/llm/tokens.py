@@ -35,6 +35,17 @@ class ChunkEncoder(dict):
             self[chunk] = ids
         return ids
 
+    def encode_all(self, texts: list[str | None], encode_words: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """Packed ids of texts; new chunks that are plain words go to ``encode_words`` together."""
+        chunks = [(text or "").encode().split() for text in texts]
+        if len(self) >= CACHED:
+            self.clear()
+        new = [chunk for chunk in set().union(*chunks) - self.keys() if len(chunk) <= CACHED_BYTES]
+        # A word whose lower case is all letters too is never split before its encoding.
+        words = [chunk for chunk in new if (word := chunk.decode()).isalpha() and word.lower().isalpha()]
+        self.update(zip(words, encode_words([word.decode() for word in words])))
+        return [b"".join(map(self.__getitem__, own)) for own in chunks]
+
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text; none for a null or blank one."""
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
