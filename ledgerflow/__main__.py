@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerflow.plans import catalog, orders, portfolio, receivables, staff
+from ledgerflow.plans import catalog, debt_movement, orders, portfolio, receivables, staff
 from ledgerflow.session import build_session
 from ledgerflow.streaming import debt_feed, job_history, order_totals
 
@@ -22,7 +22,7 @@ from ledgerflow.streaming import debt_feed, job_history, order_totals
 def jobs() -> dict:
     """Every job entry point of the library, by query name."""
     out = {}
-    for module in (portfolio, receivables, orders, staff, catalog, order_totals, job_history, debt_feed):
+    for module in (portfolio, receivables, debt_movement, orders, staff, catalog, order_totals, job_history, debt_feed):
         for name in dir(module):
             if name.endswith("_job") and callable(getattr(module, name)):
                 out[name[: -len("_job")]] = getattr(module, name)
