@@ -12,13 +12,14 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tokens import ChunkEncoder, tokenizer_json
+from ledgerflow.llm.tokens import ChunkEncoder, pack_ids, tokenizer_json
 from ledgerflow.llm.words import text_slices
 from ledgerflow.sources.tables import table_path
 
@@ -52,7 +53,6 @@ class BytePairCodec:
         split = next(p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[str, list[int]] = {}
 
     def encode_chunk(self, text: str) -> list[int]:
         """Ids of a piece of text, special tokens in it included."""
@@ -61,20 +61,20 @@ class BytePairCodec:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            if part.isascii():
-                lowered = part.lower()
-                words = [lowered] if lowered.isalpha() else self.words.findall(lowered)
-            else:
-                words = self.words.findall("".join(map(str.lower, unicodedata.normalize("NFC", part))))
-            for word in words:
-                found = self.known.get(word)
-                if found is None:
-                    if len(self.known) >= 200_000:
-                        self.known.clear()
-                    found = self.known[word] = self.encode_word(word)
-                ids += found
+            for word in self.words.findall(self.normalize(part)):
+                ids += self.encode_word(word)
         return ids
 
+    @staticmethod
+    def normalize(text: str) -> str:
+        """Compose and lower each character on its own, whatever stands around it."""
+        # Only a sigma's lower case depends on its neighbours.
+        return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of words that consist of letters alone."""
+        return [pack_ids(self.encode_word(self.normalize(word))) for word in words]
+
     def encode_word(self, word: str) -> list[int]:
         # Printable ASCII characters are their own symbols.
         plain = word.isascii() and word.isprintable()
@@ -126,6 +126,13 @@ class BytePairCodec:
         return " ".join([self.names[i] for i in ids])
 
 
+@lru_cache(maxsize=1)
+def shared_codec(definition: str) -> tuple[BytePairCodec, ChunkEncoder]:
+    """The codec of this Python worker and its encoder, kept from task to task."""
+    codec = BytePairCodec(definition)
+    return codec, ChunkEncoder(codec.encode_chunk, codec.encode_words)
+
+
 def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
     """Replace the text column by ``ids`` (packed 32-bit ids) and ``decoded`` (the text of those ids).
 
@@ -137,11 +144,10 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | N
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["ids binary", "decoded string"])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(definition.value)
-        encoder = ChunkEncoder(codec.encode_chunk)
+        codec, encoder = shared_codec(definition.value)
         for batch in batches:
             for part in text_slices(batch, text_col):
-                ids = [encoder.encode(text) for text in part.column(text_col).to_pylist()]
+                ids = encoder.encode(part.column(text_col))
                 decoded = [codec.decode(memoryview(x).cast("I")) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(f.name) for f in others), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],

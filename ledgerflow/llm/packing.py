@@ -12,8 +12,10 @@ sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerflow.llm.tokens import ChunkEncoder, tokenizer_json
 from ledgerflow.llm.words import text_slices
@@ -37,14 +39,24 @@ ACCEPTED_GAP = 1 / 64
 
 
 def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encode many words at once; the ids of each end with one that stands at a word's end."""
+    """Encode many words of letters at once; the ids of each end with one that stands at a word's end.
+
+    Such words need no search for boundaries inside them, so they are lowered here together and go
+    through a copy of the tokenizer that only splits at spaces.
+    """
+    plain = Tokenizer.from_str(tokenizer.to_str())
+    plain.normalizer = None
+    plain.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     vocabulary = tokenizer.get_vocab()
     last = np.zeros(max(vocabulary.values()) + 1, bool)
     last[[i for token, i in vocabulary.items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
 
     def encode(words: list[str]) -> list[bytes]:
-        lines = [" ".join(words[i:i + 500]) for i in range(0, len(words), 500)]
-        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        # Each character is lowered on its own; only a sigma's lower case depends on its neighbours.
+        lines = [unicodedata.normalize("NFC", " ".join(words[i:i + 500])).replace("Σ", "σ").lower()
+                 for i in range(0, len(words), 500)]
+        found = plain.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.array([i for line in found for i in line.ids], "<u4")
         ends = ((np.flatnonzero(last[ids]) + 1) * WIDTH).tolist()
         packed = ids.tobytes()
@@ -53,6 +65,13 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> ChunkEncoder:
+    """The encoder of this Python worker, kept from task to task."""
+    tokenizer = Tokenizer.from_str(definition)
+    return ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids, word_encoder(tokenizer))
+
+
 class Piece(NamedTuple):
     doc: object  # id of the document
     start: int  # the document's tokens before this piece
@@ -122,14 +141,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        encode_words = word_encoder(tokenizer)
-        encoder = ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
+        encoder = shared_encoder(definition.value)
 
         def documents() -> Iterator[Piece]:
             for batch in batches:
                 for part in text_slices(batch, "text"):
-                    found = encoder.encode_all(part.column("text").to_pylist(), encode_words)
+                    found = encoder.encode(part.column("text"))
                     for doc, ids in zip(part.column("doc").to_pylist(), found):
                         ids += end
                         yield Piece(doc, 0, ids, len(ids) // WIDTH)
