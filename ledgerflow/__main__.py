@@ -1,10 +1,13 @@
-"""Command line: list the jobs, or run one over a folder of tables and write its result.
+"""Command line: list the jobs, run one over a folder of tables, or load a report table.
 
     python -m ledgerflow list
     python -m ledgerflow run top_client_share --tables /data/bank --out /data/out/top_clients
     python -m ledgerflow run debt_dynamics --tables /data/bank --show 20
+    python -m ledgerflow load debt_report --date 26.12.2025 --tables /data/bank --root /data/reports
+    python -m ledgerflow load top_clients --date 2025-12-31 --kpi ACT_OST --tables /data/bank --root /data/reports
 
 ``--out`` must not exist yet: results are written to a new folder, never over existing data.
+A load replaces its report's rows below ``--root`` and appends an audit row there.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerflow.plans import catalog, debt_movement, orders, portfolio, receivables, staff
+from ledgerflow.plans import catalog, debt_movement, loads, orders, portfolio, receivables, staff
 from ledgerflow.session import build_session
 from ledgerflow.streaming import debt_feed, job_history, order_totals
 
@@ -22,7 +25,7 @@ from ledgerflow.streaming import debt_feed, job_history, order_totals
 def jobs() -> dict:
     """Every job entry point of the library, by query name."""
     out = {}
-    for module in (portfolio, receivables, debt_movement, orders, staff, catalog, order_totals, job_history, debt_feed):
+    for module in (portfolio, receivables, debt_movement, orders, staff, catalog, loads, order_totals, job_history, debt_feed):
         for name in dir(module):
             if name.endswith("_job") and callable(getattr(module, name)):
                 out[name[: -len("_job")]] = getattr(module, name)
@@ -38,7 +41,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="new folder to write the result to, as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
-    run.add_argument("--master", default="local[*]")
+    load = sub.add_parser("load", help="load a report table for one date")
+    load.add_argument("job", choices=["debt_report", "top_clients"])
+    load.add_argument("--date", required=True, help="report date, as 2025-12-31 or 31.12.2025")
+    load.add_argument("--kpi", default=portfolio.DEFAULT_KPI, help="KPI code of top_clients")
+    load.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    load.add_argument("--root", required=True, help="folder of the report tables and their audit rows")
+    for command in (run, load):
+        command.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -47,13 +57,16 @@ def main(argv: list[str] | None = None) -> int:
     # Called from a program that already runs Spark, reuse its session and leave it running.
     started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master, f"ledgerflow-{args.job}")
-    result = jobs()[args.job](spark, args.tables)
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
-    if args.show:
-        result.show(args.show, truncate=False)
-    if not args.out and not args.show:
-        print(result.count())
+    if args.command == "load":
+        print(loads.load_requested(spark, args.tables, args.root, args.job, args.date, args.kpi))
+    else:
+        result = jobs()[args.job](spark, args.tables)
+        if args.out:
+            result.write.mode("errorifexists").parquet(args.out)
+        if args.show:
+            result.show(args.show, truncate=False)
+        if not args.out and not args.show:
+            print(result.count())
     if started_here:
         spark.stop()
     return 0

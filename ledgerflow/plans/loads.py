@@ -27,6 +27,7 @@ from ledgerflow.functions.dates import as_date, fridays_between
 from ledgerflow.operators.relational import materialize
 from ledgerflow.plans import orders, portfolio, receivables, staff
 from ledgerflow.plans.audit import audited
+from ledgerflow.session import new_work_dir
 from ledgerflow.sources.sinks import (
     has_published,
     publish_tables,
@@ -34,7 +35,7 @@ from ledgerflow.sources.sinks import (
     replace_partitions,
     replace_table_partitions,
 )
-from ledgerflow.sources.tables import table_scan
+from ledgerflow.sources.tables import read_table, table_scan
 
 
 def _existing_rows(spark: SparkSession, target: str, report_dates) -> int:
@@ -49,8 +50,8 @@ def _existing_rows(spark: SparkSession, target: str, report_dates) -> int:
 def load_debt_report(spark: SparkSession, balances: DataFrame, report_target: str, audit_path: str,
                      report_date=receivables.LABELLED_REPORT_DATE) -> dict[str, int]:
     """Replace one report date's rows of the debt report with the labelled dynamics."""
-    d = as_date(report_date)
-    with audited(spark, audit_path, ["debt_report"], f"debt report {d}") as counts:
+    with audited(spark, audit_path, ["debt_report"], f"debt report {report_date}") as counts:
+        d = as_date(report_date)
         report = materialize(receivables.debt_dynamics(balances, d))
         deleted = _existing_rows(spark, report_target, [d])
         inserted = report.count()
@@ -92,6 +93,48 @@ def publish_top_clients(spark: SparkSession, client_kpi: DataFrame, branches: Da
     return inserted
 
 
+REQUEST_LOG_SCHEMA = ("request_no int, load string, report_date date, kpi string, status string, "
+                      "rows_inserted bigint, rows_deleted bigint, error_text string")
+DEFAULT_REQUESTS = (("debt_report", "26.12.2025", None), ("top_clients", "31.12.2025", "ACT_OST"),
+                    ("top_clients", "31.12.2025", "act_ost"), ("debt_report", "2025-12-26", None))
+
+
+def load_requested(spark: SparkSession, tables_dir: str, root: str, load: str, date: str,
+                   kpi: str | None = None) -> dict[str, int]:
+    """Run one report load with its own date and KPI; tables and audit rows lie below ``root``."""
+    audit_path = f"{root}/audit"
+    if load == "debt_report":
+        return load_debt_report(spark, read_table(spark, tables_dir, "debt_balances"), f"{root}/debt_report",
+                                audit_path, date)
+    if load == "top_clients":
+        tables = [read_table(spark, tables_dir, name) for name in ("client_kpi", "branches", "client_names")]
+        return {"rows_inserted": publish_top_clients(spark, *tables, root, audit_path, date, kpi), "rows_deleted": 0}
+    with audited(spark, audit_path, [load], f"{load} {date}"):
+        raise ValueError(f"unknown load: {load}")
+
+
+def requested_report_loads(spark: SparkSession, tables_dir: str, root: str, requests=DEFAULT_REQUESTS) -> DataFrame:
+    """Run report loads in order and return their log; a failed one changes no table and stops no other."""
+    log = []
+    for number, (load, date, kpi) in enumerate(requests, 1):
+        try:
+            report_date = as_date(date)
+        except ValueError:
+            report_date = None
+        try:
+            counts = load_requested(spark, tables_dir, root, load, date, kpi)
+            outcome = ("loaded", counts["rows_inserted"], counts["rows_deleted"], None)
+        except Exception as error:  # whatever went wrong, the log tells it
+            outcome = ("failed", 0, 0, str(error))
+        log.append((number, load, report_date, None if load == "debt_report" else kpi, *outcome))
+    return spark.createDataFrame(log, REQUEST_LOG_SCHEMA)
+
+
+def requested_report_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default requests, with report tables that start empty."""
+    return requested_report_loads(spark, tables_dir, new_work_dir(spark, "requested-loads"))
+
+
 def write_top_clients_all(report: DataFrame, target: str) -> None:
     """Write the all-dates report partitioned by report date and KPI (a rerun replaces them)."""
     replace_table_partitions(report, target, ["report_date", "kpi"])

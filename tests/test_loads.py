@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from table_checks import tables_dir
+from ledgerflow.__main__ import main
 from ledgerflow.plans import loads, portfolio, receivables, staff
 from ledgerflow.sources.sinks import read_published
 from ledgerflow.sources.tables import read_table
@@ -105,3 +106,23 @@ def test_line_pricing_and_kpi_quarantines(spark, scratch):
     kpi, branches = read_table(spark, folder, "client_kpi"), read_table(spark, folder, "branches")
     k = loads.quarantine_client_kpi(spark, kpi, branches, f"{scratch}/kpi_rejects")
     assert k == read_published(spark, f"{scratch}/kpi_rejects", "client_kpi_rejects").count() > 0
+
+
+def test_requested_loads_log_every_request(spark, scratch):
+    folder = tables_dir("sf0.001")
+    requests = [*loads.DEFAULT_REQUESTS, ("debt_report", "soon", None)]
+    log = loads.requested_report_loads(spark, folder, scratch, requests).orderBy("request_no").collect()
+    assert [r.status for r in log] == ["loaded", "loaded", "failed", "loaded", "failed"]
+    assert log[0].rows_inserted == log[3].rows_inserted == log[3].rows_deleted > 0 == log[0].rows_deleted
+    assert log[2].report_date == dt.date(2025, 12, 31) and "act_ost" in log[2].error_text
+    assert log[4].report_date is None and log[4].error_text
+    assert read_published(spark, scratch, "top_clients").count() == log[1].rows_inserted > 0
+    assert spark.read.parquet(f"{scratch}/audit").count() == len(requests)
+
+
+def test_command_line_loads_a_report_for_a_date(spark, scratch):
+    args = ["--tables", tables_dir("sf0.001"), "--root", scratch]
+    for date in ("26.12.2025", "2025-12-26"):
+        assert main(["load", "debt_report", "--date", date, *args]) == 0
+    dates = spark.read.parquet(f"{scratch}/debt_report").select("report_date").distinct().collect()
+    assert [r.report_date for r in dates] == [dt.date(2025, 12, 26)]
