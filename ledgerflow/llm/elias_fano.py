@@ -42,13 +42,19 @@ def access(code: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
     word = np.searchsorted(code["before"], at, side="right") - 1
     bit = _select(code["high"][word], at - code["before"][word])
     high = (word.astype(np.uint64) * np.uint64(64) + bit - at.astype(np.uint64)) << np.uint64(bits)
+    return high | _low(code, at)
+
+
+def _low(code: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
+    """The low bits of the numbers at positions ``at``."""
+    bits = int(code["bits"][0])
     if not bits:
-        return high
+        return np.zeros(len(at), np.uint64)
     start = at.astype(np.uint64) * np.uint64(bits)
     word, shift = (start >> np.uint64(6)).astype(np.int64), start & np.uint64(63)
     # Shifting in two steps keeps each step below 64.
     rest = (code["low"][word + 1] << _ONE) << (np.uint64(63) - shift)
-    return high | (((code["low"][word] >> shift) | rest) & np.uint64((1 << bits) - 1))
+    return ((code["low"][word] >> shift) | rest) & np.uint64((1 << bits) - 1)
 
 
 def _select(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -65,13 +71,27 @@ def _select(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return place
 
 
+def _up_to(code: dict[str, np.ndarray], high: np.ndarray) -> np.ndarray:
+    """How many numbers have high bits of ``high`` or less: the set bits before the unset bit of that rank."""
+    unset = 64 * np.arange(len(code["before"])) - code["before"]
+    word = np.searchsorted(unset, high, side="right") - 1
+    inside = np.minimum(word, len(code["high"]) - 1)
+    bit = _select(~code["high"][inside], high - unset[inside]).astype(np.int64)
+    return np.where(word == inside, 64 * word + bit - high, code["before"][-1])
+
+
 def successor(code: dict[str, np.ndarray], low: np.ndarray, high: np.ndarray, value: np.ndarray) -> np.ndarray:
     """For each query the first position in ``[low, high)`` whose number is ``value`` or more, else ``high``."""
-    low, high = low.astype(np.int64).copy(), high.astype(np.int64).copy()
+    bits = np.uint64(code["bits"][0])
+    top = (value >> bits).astype(np.int64)
+    part = value & ((_ONE << bits) - _ONE)
+    # Only numbers with the same high bits are searched, by their low bits.
+    first = np.where(top > 0, _up_to(code, np.maximum(top - 1, 0)), 0)
+    low, high = (np.clip(x, low, high).astype(np.int64) for x in (first, _up_to(code, top)))
     open_ = np.flatnonzero(low < high)
     while len(open_):
         middle = (low[open_] + high[open_]) >> 1
-        less = access(code, middle) < value[open_]
+        less = _low(code, middle) < part[open_]
         low[open_[less]] = middle[less] + 1
         high[open_[~less]] = middle[~less]
         open_ = open_[low[open_] < high[open_]]
