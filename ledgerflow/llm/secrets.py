@@ -3,7 +3,7 @@
 Long runs of identifier characters are compared by two first-order character Markov models, one of
 random strings and one of ordinary identifiers.  A run is a secret when the log of the likelihood
 ratio exceeds a threshold.  The models are trained from labelled samples: digests written in the
-usual alphabets of keys, and identifiers made of neighbouring words of the corpus.
+usual alphabets of keys, and identifiers made of neighbouring words of all documents.
 
 Everything runs as DataFrame functions, and a document never leaves its task.
 """
@@ -29,9 +29,10 @@ HINTS = {"assign": "(?i)(?:pass|secret|token|api_?key)", "access": "AKIA[A-Z0-9]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-+/="
 RUN = r"(?<![\p{L}\p{N}_+/=-])[A-Za-z0-9_+/=-]{20,}(?![\p{L}\p{N}])"
 
-# Documents whose words train the model of ordinary identifiers, and digests that train the other.
-SAMPLE_DOCS = 300
+# Digests that train the model of random strings.
 SAMPLE_DIGESTS = 1000
+# Counts of ordinary pairs are scaled down to this sum, so that a pair never seen weighs the same in any large corpus.
+PAIRS = 4_000_000
 # A run counts as random from this log-likelihood ratio on: odds of ten thousand to one.
 THRESHOLD = math.log(1e4)
 
@@ -57,31 +58,33 @@ def _found(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
 
 
 def _pair_counts(strings: DataFrame) -> dict[str, int]:
-    """How often each character follows each other in column ``run``; at most one row per pair."""
+    """How often each character follows each other in column ``run``, seen ``times``; at most one row per pair."""
     pairs = F.transform(F.sequence(F.lit(1), F.length("run") - 1), lambda i: F.substring("run", i, F.lit(2)))
-    runs = strings.where(F.length("run") > 1).select(F.explode(pairs).alias("pair"))
-    return dict(runs.where(F.col("pair").rlike(r"^[A-Za-z0-9_+/=-]{2}$")).groupBy("pair").count().collect())
+    runs = strings.where(F.length("run") > 1).select(F.explode(pairs).alias("pair"), "times")
+    return dict(runs.where(F.col("pair").rlike(r"^[A-Za-z0-9_+/=-]{2}$")).groupBy("pair").agg(F.sum("times")).collect())
 
 
-def train_ratios(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> list[float]:
+def train_ratios(docs: DataFrame, text_col: str = "text") -> list[float]:
     """For each pair of characters the log-likelihood ratio of random to ordinary, row by row."""
     words = F.regexp_extract_all(text_col, F.lit(r"(?<![\p{L}\p{N}])[A-Za-z]{2,}(?![\p{L}\p{N}])"), F.lit(0))
-    ordinary = (docs.limit(sample_docs).select(words.alias("words"))
-                .select(F.explode(F.expr("transform(sequence(1, greatest(size(words) - 2, 1), 3), "
-                                         "i -> slice(words, i, 3))")).alias("words"))
-                .select(F.explode(F.array(F.array_join("words", ""), F.array_join("words", "_"),
-                                          F.array_join(F.transform("words", F.initcap), ""),
-                                          F.lower(F.array_join("words", "-")))).alias("run")))
+    # A word and the initial of the next give all pairs of a joined identifier, and few distinct rows.
+    joints = F.transform("words", lambda word, i: F.struct(
+        word.alias("word"), F.substring(F.get("words", i + 1), 1, 1).alias("next")))
+    counted = (docs.select(words.alias("words")).select(F.explode(joints).alias("joint"))
+               .groupBy("joint.word", "joint.next").agg(F.count("*").alias("times")))
+    runs = [F.concat("word", "next"), F.concat("word", F.lit("_"), "next"), F.concat(F.initcap("word"), F.upper("next")),
+            F.lower(F.concat("word", F.lit("-"), "next"))]
+    ordinary = counted.select(F.explode(F.array(*[F.coalesce(run, "word") for run in runs])).alias("run"), "times")
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
     coded = F.base64(F.unhex(digest))
     random = docs.sparkSession.range(SAMPLE_DIGESTS).select(F.explode(F.array(
         digest, F.upper(F.substring(digest, 1, 32)), coded, F.translate(coded, "+/", "-_"),
-        F.regexp_replace(coded, "[+/=]", ""))).alias("run"))
+        F.regexp_replace(coded, "[+/=]", ""))).alias("run"), F.lit(1).alias("times"))
 
     def model(counts: dict[str, int]) -> list[float]:
-        logs = []
+        logs, scale = [], min(1, PAIRS / max(sum(counts.values()), 1))
         for a in ALPHABET:
-            row = [counts.get(a + b, 0) + 0.5 for b in ALPHABET]
+            row = [counts.get(a + b, 0) * scale + 0.5 for b in ALPHABET]
             logs += [math.log(n / sum(row)) for n in row]
         return logs
 
