@@ -3,7 +3,8 @@
 Vectors are spread over lists around centroids.  A vector near a boundary is copied to every list whose
 centroid is almost as near as the nearest.  Centroids are found by a search of a graph that links each
 with its nearest others; centroids and graph have a fixed greatest size and go to every task.  A query
-reads the lists whose centroid distance is within a ratio of the nearest one's.
+reads as many of the nearest lists as hold the true neighbours of trial queries, which are compared with
+every vector of the table first.
 
 Lists are kept even: one with many vectors or queries is cut into parts that separate tasks compare.
 Equal vectors are indexed once with their smallest ids, since no others can be among the nearest.
@@ -23,14 +24,13 @@ from ledgerflow.operators.relational import materialize
 from ledgerflow.sources.tables import table_path
 
 SAMPLE = 20_000  # vectors on which the centroids are fitted, at most
-LIST_SIZE = 256  # vectors for each centroid, until there are MOST_LISTS
-MOST_LISTS = 16_384
+FITTED = 16  # vectors of the sample for each centroid, at least
+LIST_SIZE = 256  # vectors for each centroid, until the sample allows no more of them
 LINKS = 16  # links of a centroid in the graph
 COPIES = 4  # lists that hold a vector, at most
 COPY_RATIO = 1.2  # a copy goes where the distance is within this ratio of the least
-PROBES = 48  # lists that a query reads, at most
-PROBE_RATIO = 1.5
-LEAST_PROBES = 16  # lists that a query reads whatever their distance, as one beside a centroid needs
+TRIALS = 200  # queries that are compared with every vector
+RECALL = 0.95  # share of the trial queries' neighbours that the lists read must hold
 PART = 4096  # vectors or queries of a list in one task
 
 
@@ -118,6 +118,38 @@ def _listed(rows: DataFrame, centroids, least: int, most: int, ratio: float) ->
     return rows.mapInArrow(compute, "id bigint, vector array<double>, list int")
 
 
+def _probes(posted: DataFrame, asked: DataFrame, fitted: Centroids, k: int) -> int:
+    """How many of its nearest lists a query must read, by the true neighbours of trial queries."""
+    trials = asked.select("id", "vector").orderBy(F.xxhash64("id")).limit(TRIALS).toArrow()
+    if not len(trials):
+        return 1
+    ids, queries = trials["id"].to_numpy(), _unit(_matrix(trials["vector"]))
+    # The place of each list in the order of each query.
+    places = np.argsort(np.argsort(-(queries @ fitted.points.T), axis=1), axis=1).T.astype(np.int32)
+    shared = posted.sparkSession.sparkContext.broadcast((ids, queries, places))
+    most = k * COPIES
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, queries, places = shared.value
+        best = [np.zeros((0, len(ids)), kind) for kind in (np.float64, np.int64, np.int32)]
+        for batch in batches:
+            own = batch.column("id").to_numpy()[:, None]
+            score = np.where(own == ids, -np.inf, _unit(_matrix(batch.column("vector"))) @ queries.T)
+            new = score, np.broadcast_to(own, score.shape), places[batch.column("list").to_numpy()]
+            best = [np.concatenate(x) for x in zip(best, new)]
+            keep = np.argsort(-best[0], axis=0, kind="stable")[:most]
+            best = [np.take_along_axis(x, keep, 0) for x in best]
+        query = np.broadcast_to(ids, best[0].shape)
+        yield pa.RecordBatch.from_arrays([pa.array(x.ravel()) for x in (query, *best)], ["query", "score", "id", "place"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    true = (posted.mapInArrow(compare, "query bigint, score double, id bigint, place int").where("score >= -2")
+            .groupBy("query", "id").agg(F.max("score").alias("score"), F.min("place").alias("place"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    found = np.sort([r.place for r in true.select("place").collect()])
+    return int(found[int(np.ceil(RECALL * len(found))) - 1]) + 1 if len(found) else 1
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors of each row for which ``is_query`` holds.
@@ -142,12 +174,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     asked = rows.where("query").groupBy("vector").agg(F.min("id").alias("id"))
     total = index.count()
     sample = _unit(_matrix(index.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"]))
-    lists = min(max(total // LIST_SIZE, 1), MOST_LISTS)
+    lists = max(min(total // LIST_SIZE, len(sample) // FITTED), 1)
     fitted = Centroids.fit(sample, lists)
     centroids = spark.sparkContext.broadcast((fitted.points, fitted.links))
 
     posted = materialize(_listed(index, centroids, 1, COPIES, COPY_RATIO))
-    wanted = materialize(_listed(asked.select("id", "vector"), centroids, LEAST_PROBES, PROBES, PROBE_RATIO))
+    probes = _probes(posted, asked, fitted, k)
+    wanted = materialize(_listed(asked.select("id", "vector"), centroids, probes, probes, 1))
 
     def parts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("list").agg(F.ceil(F.count("*") / PART).alias(name))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerflow.llm import neighbours
 from ledgerflow.llm.neighbours import nearest
 from ledgerflow.llm.pages import extract_pages, page_lines, shared_lines
 
@@ -50,6 +51,16 @@ def test_nearest_vectors_reach_recall(spark):
     assert hits / 90 >= 0.9 and {r.query_id for r in got} == set(range(0, 900, 50))
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 8)
+    points = np.random.default_rng(4).normal(size=(8000, 32))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest(rows, F.col("vec_id") % 50 == 0).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = {(q, int(i)) for q in range(0, 8000, 50) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(got & want) / len(want) >= 0.9
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
     text = " ".join(f"word{i % 37} and{i % 11}" for i in range(200))
     other = " ".join(f"tale{i % 41} or{i % 13}" for i in range(200))
