@@ -63,18 +63,24 @@ def fit(rows: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> np.ndarray
 
 def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id",
                      text_col: str = "text", label_col: str = "quality") -> np.ndarray:
-    """Fit the classifier on at most ``sample`` labelled documents, chosen by a hash of their ids."""
+    """Fit the classifier on at most ``sample`` labelled documents, chosen by a hash of their ids.
+
+    An id counts once for each of its labels, however many rows it has.
+    """
     chosen = (labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("good"))
-              .orderBy(F.xxhash64("id"), "id", "good").limit(sample))
+              .distinct().orderBy(F.xxhash64("id"), "id", "good").limit(sample))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("good").cast(pa.float64()), pa.array(list(measures(part.column("text"))))], ["good", "x"])
+                    [part.column("id"), part.column("good").cast(pa.float64()), pa.array(list(measures(part.column("text"))))],
+                    ["id", "good", "x"])
 
-    table = rows.select("good", "text").mapInArrow(compute, "good double, x array<double>").toArrow()
+    kind = rows.schema["id"].dataType.simpleString()
+    table = (rows.select("id", "good", "text").mapInArrow(compute, f"id {kind}, good double, x array<double>")
+             .groupBy("id", "good").agg(F.min("x").alias("x")).toArrow())
     good = table["good"].to_numpy()
     return fit(np.array(table["x"].to_pylist(), float).reshape(len(good), -1) if len(good) else
                measures(pa.array([""]))[:0], good)
