@@ -181,16 +181,17 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def periodic_runs(docs: DataFrame, text_col: str = "text", least: int = 12) -> DataFrame:
-    """Add ``runs`` and ``collapsed`` to each document.
+    """Replace the text of each document by its ``runs`` and its ``collapsed`` text.
 
     ``runs`` lists every run of ``least`` or more words by its start (a word number from 0) and period, with its
     length.  ``collapsed`` is the text without the words of any run after its first period, joined by one space.
     Words are separated by ASCII white space and compared as they stand.  A null text counts as empty; columns of
-    these two names are replaced.  Each row is a document of its own, whatever ids repeat.
+    these two names are replaced.  Each row is a document of its own, whatever ids repeat.  There must be another
+    column than the text.
     """
-    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("runs", "collapsed")])
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "runs", "collapsed")])
     rows = docs.select(F.monotonically_increasing_id().alias("row"), own.alias("own"),
-                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+                       F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["own"].dataType.simpleString()
     found = written(rows.mapInArrow(
         lambda batches: _with_fragments(batches, least),

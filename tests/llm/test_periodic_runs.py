@@ -52,11 +52,11 @@ def test_runs_equal_brute_force(spark, least):
     texts = made_up_texts()
     rows = [(i // 2, text, "kept", "replaced") for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, row string, runs string").repartition(3)
-    got = sorted((r.doc_id, r.text or "", [tuple(x) for x in r.runs], r.collapsed, r.row)
+    got = sorted((r.doc_id, [tuple(x) for x in r.runs], r.collapsed, r.row)
                  for r in periodic_runs(docs, least=least).collect())
     want = []
     for doc_id, text, *_ in rows:
         runs = all_runs(split(text), least)
-        want.append((doc_id, text or "", runs, without_repeats(split(text), runs), "kept"))
+        want.append((doc_id, runs, without_repeats(split(text), runs), "kept"))
     assert got == sorted(want)
     assert periodic_runs(docs.where("false")).count() == 0
