@@ -30,8 +30,8 @@ from ledgerflow.operators.relational import materialize
 from ledgerflow.sources.tables import table_path
 
 # Words in one file, tokens counted in one file of pairs or triples, and those gathered in a task at once.
-SHARD = 4_000_000
-GATHER = 4_000_000
+SHARD = 1_000_000
+GATHER = 2_000_000
 
 # The end of a text, hashed as a single space, which no word is; it also precedes the first word.
 END = (xxh64(np.array([32], np.uint8), np.array([0]), np.array([1])) >> np.uint64(1)).astype(np.int64)[0]
