@@ -7,6 +7,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,7 @@ def read_arrays(uri: str) -> dict[str, np.ndarray]:
     found = {}
     for name, column in zip(row.schema.names, row.columns):
         name, _, kind = name.partition(":")
-        size = len(column[0].as_buffer())
-        found[name] = np.frombuffer(column[0].as_buffer(), kind) if size else np.zeros(0, kind)
+        # The column's own buffer stays mapped; taking its only value would copy it.
+        size = pc.binary_length(column)[0].as_py()
+        found[name] = np.frombuffer(column.buffers()[2].slice(0, size), kind) if size else np.zeros(0, kind)
     return found
