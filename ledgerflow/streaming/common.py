@@ -21,6 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.schemas import INPUT_SCHEMAS
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state on local disk instead of the executor heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
+
 def stream_source_path(path: str) -> str:
     """A glob for ``path`` that the file stream source accepts for a single file as for a folder.
 

@@ -24,14 +24,7 @@ from ledgerflow.plans import receivables
 from ledgerflow.schemas import INPUT_SCHEMAS
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import table_path
-from ledgerflow.streaming.common import drain, read_stream, write_batch
-
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large deduplication state on local disk instead of the executor heap."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+from ledgerflow.streaming.common import drain, read_stream, use_rocksdb_state, write_batch
 
 
 # ---------------------------------------------------------------- ingest
@@ -40,13 +33,15 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
 def run_stream_debt_balances_ingest(spark: SparkSession, feed_path: str, clean_target: str,
                                     quarantine_target: str, checkpoint: str,
                                     max_files_per_trigger: int | None = None) -> None:
-    _use_rocksdb_state(spark)
+    use_rocksdb_state(spark)
     stream = read_stream(spark, feed_path, "debt_balances", max_files_per_trigger).dropDuplicates(
         ["balance_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # both tables take the same rows; without this the state would be gone through twice
         write_batch(receivables.debt_balances_clean(batch), clean_target, batch_id)
         write_batch(receivables.debt_label_rejects(batch), quarantine_target, batch_id)
+        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -69,7 +64,7 @@ def stream_debt_balances_ingest_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_stream_late_balance_alerts(spark: SparkSession, feed_path: str, alerts_target: str,
                                    checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    _use_rocksdb_state(spark)
+    use_rocksdb_state(spark)
     stream = read_stream(spark, feed_path, "debt_balances", max_files_per_trigger)
     alerts = receivables.late_rows(stream).dropDuplicates(["balance_id"])
     query = (alerts.writeStream.format("parquet").option("path", alerts_target)

@@ -1,88 +1,131 @@
 """Keep the staff job history current as job change events stream in.
 
 Events arrive in arrival order, which is not sequence order: a late change must take its place by
-sequence number and the versions after it must be rebuilt.  Each micro-batch therefore rebuilds
-the complete history of the employees it names, from their rows in the original staff table and
-every change logged for them so far, and replaces only those employees' rows in the staff table.
-The table is bucketed by a hash of emp_id, so a micro-batch rewrites only the buckets it touches.
-Acceptance depends only on the original table (exactly one current row), so a rejected change
-stays rejected and goes to the quarantine once.
+sequence number, and the versions after it must be rebuilt.  Keyed streaming state holds what that
+takes: each employee's row in the original staff table and the changes seen so far.  A micro-batch
+therefore reads and rebuilds only the employees it names, however long the log has become.
+
+Each micro-batch adds the whole history of its employees to the output, in a folder of its own that a
+replay overwrites.  Of an employee's histories the one with the highest batch number is current.
+Acceptance depends only on the original table (exactly one current row), so a rejected change stays
+rejected and goes to the quarantine once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from typing import Any
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from ledgerflow.operators.relational import materialize
 from ledgerflow.plans import staff
 from ledgerflow.plans.audit import audit_frame
 from ledgerflow.schemas import INPUT_SCHEMAS
 from ledgerflow.session import new_work_dir
-from ledgerflow.sources.sinks import (
-    BUCKET_COL,
-    bucket_of,
-    has_published,
-    is_committed,
-    publish_buckets,
-    read_buckets,
-)
+from ledgerflow.sources.sinks import full_refresh, has_published, read_published
 from ledgerflow.sources.tables import table_path, table_scan
-from ledgerflow.streaming.common import drain, read_batches, read_stream, write_batch
-
-LOG = "changes_log"
-DEFAULT_BUCKETS = 64
-
-
-def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, employees: DataFrame,
-                 target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    version = f"b{batch_id:012d}"
-    if is_committed(spark, target, version):
-        return
-    schema = INPUT_SCHEMAS["job_changes"]
-    log_root = f"{target}/{LOG}"
-    seen = read_batches(spark, log_root, schema, before=batch_id).select("seq")
-    write_batch(batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti"), log_root, batch_id)
-    new = spark.read.parquet(f"{log_root}/batch_id={batch_id}")
-    touched = materialize(new.select("emp_id").distinct())
-
-    their_changes = read_batches(spark, log_root, schema, through=batch_id).join(touched, "emp_id", "left_semi")
-    their_rows = employees.join(touched, "emp_id", "left_semi")
-    rebuilt = staff.job_history(their_rows, their_changes)
-
-    first = not has_published(spark, target, "employees#0")
-    if first:
-        rewrite = list(range(buckets))
-        current = employees
-    else:
-        # All rows of an employee share its bucket: only the touched employees' buckets change.
-        rewrite = sorted(r[0] for r in touched.select(bucket_of("emp_id", buckets)).distinct().collect())
-        current = read_buckets(spark, target, "employees", INPUT_SCHEMAS["employees"], rewrite)
-    new_staff = current.join(touched, "emp_id", "left_anti").select(*staff.EMPLOYEE_COLUMNS).unionByName(rebuilt)
-
-    write_batch(staff.job_change_rejects(their_rows, new), f"{target}/job_change_rejects", batch_id)
-    effective = staff.effective_job_changes(their_rows, their_changes).join(new, "seq", "left_semi")
-    applied = effective.count()
-    write_batch(audit_frame(spark, "employees", run_id=version, message=f"job changes micro-batch {batch_id}",
-                            rows_inserted=applied, rows_updated=applied),
-                f"{target}/audit", batch_id)
-    publish_buckets(spark, target, {
-        "employees": (new_staff.withColumn(BUCKET_COL, bucket_of("emp_id", buckets)), rewrite)}, version)
+from ledgerflow.streaming.common import batch_folder, drain, read_stream, use_rocksdb_state, write_batch
+
+STAFF = INPUT_SCHEMAS["employees"]
+CHANGE = INPUT_SCHEMAS["job_changes"]
+REJECT = T.StructType([*CHANGE.fields, T.StructField("reason", T.StringType())])
+# One row for each version of an employee that a micro-batch names and for each rejected change.
+OUTPUT = T.StructType([
+    T.StructField("emp_id", T.LongType()),
+    T.StructField("version", STAFF),
+    T.StructField("applied", T.LongType()),  # how many new changes took effect, on the first version
+    T.StructField("reject", REJECT),
+])
+
+
+class JobVersions(StatefulProcessor):
+    """Rebuilds an employee's versions from the original row and all changes in sequence order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.original = handle.getValueState("original", T.StructType([T.StructField("rows", T.LongType()), *STAFF.fields]))
+        self.changes = handle.getMapState("changes", T.StructType([CHANGE["seq"]]),
+                                          T.StructType([CHANGE["new_job"], CHANGE["change_date"]]))
+
+    def handleInitialState(self, key: Any, initialState: Row, timerValues: Any) -> None:
+        self.original.update(tuple(initialState[name] for name in ("rows", *STAFF.names)))
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        new = {}
+        for row in rows:
+            if row["seq"] not in new and not self.changes.containsKey((row["seq"],)):
+                new[row["seq"]] = row
+                self.changes.updateValue((row["seq"],), (row["new_job"], row["change_date"]))
+        found, *original = self.original.get() if self.original.exists() else (0,)
+        if found != 1:
+            reason = "ambiguous" if found else "missing"
+            for row in new.values():
+                yield Row(emp_id=key[0], version=None, applied=None, reject=(*(row[f.name] for f in CHANGE), reason))
+        elif new:
+            versions, effective = self._versions(dict(zip(STAFF.names, original)))
+            applied = len(effective & new.keys())
+            for version in versions:
+                yield Row(emp_id=key[0], version=tuple(version.values()), applied=applied, reject=None)
+                applied = 0
+
+    def _versions(self, held: dict[str, Any]) -> tuple[list[dict[str, Any]], set[int]]:
+        """All versions in order, and the sequence numbers of the changes that opened them."""
+        versions, effective = [held], set()
+        for (seq,), (job, day) in sorted(self.changes.iterator(), key=lambda change: change[0][0]):
+            if job != versions[-1]["job"]:
+                versions[-1] = versions[-1] | {"date_end": day}
+                versions.append(held | {"job": job, "date_start": day})
+                effective.add(seq)
+        return versions, effective
+
+    def close(self) -> None:
+        pass
+
+
+def _write_output(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+    """Store a micro-batch's versions, its rejected changes and its audit row."""
+    write_batch(batch, f"{target}/versions", batch_id)
+    stored = spark.read.schema(OUTPUT).parquet(batch_folder(f"{target}/versions", batch_id))
+    write_batch(stored.where("reject IS NOT NULL").select("reject.*"), f"{target}/job_change_rejects", batch_id)
+    applied = stored.agg(F.coalesce(F.sum("applied"), F.lit(0))).first()[0]
+    write_batch(audit_frame(spark, "employees", run_id=f"b{batch_id:012d}", message=f"job changes micro-batch {batch_id}",
+                            rows_inserted=applied, rows_updated=applied), f"{target}/audit", batch_id)
 
 
 def current_staff(spark: SparkSession, target: str) -> DataFrame:
-    return read_buckets(spark, target, "employees", INPUT_SCHEMAS["employees"])
+    """The staff table: the newest history of each employee with changes, all others as they were."""
+    original = read_published(spark, target, "employees", STAFF)
+    try:
+        schema = T.StructType([*OUTPUT.fields, T.StructField("batch_id", T.LongType())])
+        stored = spark.read.schema(schema).parquet(f"{target}/versions").where("version IS NOT NULL")
+    except AnalysisException:  # no micro-batch has ended yet
+        return original
+    newest = stored.groupBy("emp_id").agg(F.max("batch_id").alias("batch_id"))
+    rebuilt = stored.join(newest, ["emp_id", "batch_id"], "left_semi").select("version.*")
+    closed, current = original.where("date_end IS NOT NULL"), original.where("date_end IS NULL")
+    return closed.unionByName(current.join(newest, "emp_id", "left_anti")).unionByName(rebuilt).select(*staff.EMPLOYEE_COLUMNS)
 
 
 def run_stream_job_history(spark: SparkSession, changes_path: str, employees: DataFrame, target: str,
-                           checkpoint: str, max_files_per_trigger: int | None = None,
-                           buckets: int = DEFAULT_BUCKETS) -> None:
-    stream = read_stream(spark, changes_path, "job_changes", max_files_per_trigger)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, employees, target, buckets))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    drain(query)
+                           checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Drain the change stream into the tables under ``target``; a later run goes on from the checkpoint.
+
+    The first run takes the staff table over; later ones ignore ``employees``.
+    """
+    use_rocksdb_state(spark)
+    if not has_published(spark, target, "employees"):
+        full_refresh(spark, employees.select(*STAFF.names), target, "employees")
+    current = staff.current_rows(read_published(spark, target, "employees", STAFF))
+    known = current.groupBy("emp_id").agg(F.count("*").alias("rows"), F.first(F.struct(*STAFF.names)).alias("original"))
+    known = known.select("rows", "original.*")
+    versions = read_stream(spark, changes_path, "job_changes", max_files_per_trigger).groupBy("emp_id").transformWithState(
+        JobVersions(), OUTPUT, "Update", "None", initialState=known.groupBy("emp_id"))
+    drain(versions.writeStream.outputMode("update")
+          .foreachBatch(lambda batch, batch_id: _write_output(spark, batch, batch_id, target))
+          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def stream_job_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
