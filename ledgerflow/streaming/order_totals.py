@@ -1,34 +1,31 @@
 """Keep order lines and order amounts current as line changes stream in.
 
-State lives in bucketed tables under ``target``: ``order_lines`` (the current lines) and
-``order_headers`` (amounts kept current), both bucketed by a hash of order_id, and
-``line_changes_rejects`` (the quarantine), plus an append-only log of every distinct change seen
-(``changes_log``, one folder per micro-batch).  The first micro-batch writes every bucket; later
-ones rewrite only the buckets of the orders they touch.
-
-Per micro-batch:
-
-1. drop copies of sequence numbers already logged and log the new changes;
-2. for the lines those changes name, re-judge *all* their logged changes (a change that arrives
-   late may make a later one acceptable, and the highest accepted sequence number wins whatever
-   the arrival order) and rebuild those lines from the original lines table;
-3. recompute the amounts of the orders those lines touch (every order their accepted changes
-   carry, and their original orders); all other orders keep their amount;
-4. publish the rewritten buckets of lines and headers and the quarantine together under the batch
-   id, after writing the batch's audit row.
-
-Because each line is rebuilt from the original table and its whole accepted history, the drained
-result does not depend on how the feed was cut into micro-batches.
+Keyed streaming state holds each order line as the original table has it and all changes seen for it.
+A micro-batch therefore judges only the lines it names, however long the log has become: a change that
+arrives late may make a later one acceptable, and the highest accepted sequence number wins whatever the
+arrival order.  Copies of a sequence number have no effect.
+
+The tables under ``target`` are bucketed: ``order_lines`` (the current lines) and ``order_headers`` (amounts
+kept current) by a hash of order_id, ``line_changes_rejects`` (the quarantine) by a hash of line_id.  The
+first micro-batch writes every bucket; later ones read and rewrite only the buckets they touch.  A
+micro-batch recomputes the amounts of the orders that its lines touch (every order their accepted changes
+carry, and their original orders) and publishes lines, headers and quarantine together under its id,
+after writing its audit row.
+
+Because each line is rebuilt from its original and its whole accepted history, the drained result does
+not depend on how the feed was cut into micro-batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from ledgerflow.operators.changes import latest_change_per_key
-from ledgerflow.operators.relational import materialize
 from ledgerflow.plans import orders
 from ledgerflow.plans.audit import audit_frame
 from ledgerflow.schemas import INPUT_SCHEMAS, LINE_AMOUNT
@@ -42,66 +39,101 @@ from ledgerflow.sources.sinks import (
     read_buckets,
 )
 from ledgerflow.sources.tables import table_path, table_scan
-from ledgerflow.streaming.common import drain, read_batches, read_stream, write_batch
-
-LOG = "changes_log"
-
+from ledgerflow.streaming.common import batch_folder, drain, read_stream, use_rocksdb_state, write_batch
 
 DEFAULT_BUCKETS = 64
+LINES = INPUT_SCHEMAS["order_lines"]
+CHANGES = INPUT_SCHEMAS["line_changes"]
 REJECTS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
     T.StructField("line_id", T.LongType()), T.StructField("order_id", T.LongType()),
     T.StructField("reason", T.StringType())])
-
-
-def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, original_lines: DataFrame,
+# What a micro-batch finds out about each line it names.
+JUDGED = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("line", LINES),  # as it is now; NULL when deleted or never inserted
+    T.StructField("changed", T.BooleanType()),  # whether any change was accepted
+    T.StructField("orders", T.ArrayType(T.LongType())),  # orders whose amounts the accepted changes make stale
+    T.StructField("rejects", T.ArrayType(REJECTS_SCHEMA)),
+])
+
+
+class LineChanges(StatefulProcessor):
+    """Judges all changes of a line in sequence order whenever new ones arrive."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.original = handle.getValueState("original", LINES)
+        self.changes = handle.getMapState("changes", T.StructType([CHANGES["seq"]]), T.StructType(
+            [CHANGES["op"], CHANGES["order_id"], CHANGES["price"], CHANGES["qty"], T.StructField("known_order", T.BooleanType())]))
+
+    def handleInitialState(self, key: Any, initialState: Row, timerValues: Any) -> None:
+        self.original.update(tuple(initialState[name] for name in LINES.names))
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        new = {row["seq"]: row for row in rows if not self.changes.containsKey((row["seq"],))}
+        for seq, row in new.items():
+            self.changes.updateValue((seq,), tuple(row[name] for name in ("op", "order_id", "price", "qty", "known_order")))
+        if new:
+            yield self._judge(key[0], self.original.get() if self.original.exists() else None)
+
+    def _judge(self, line_id: int, original: tuple | None) -> Row:
+        line, known, changed = original, original is not None, False
+        touched, rejects = set(), []
+        for (seq,), (op, order_id, price, qty, known_order) in sorted(self.changes.iterator(), key=lambda x: x[0][0]):
+            reason = ("bad_op" if op not in orders.CHANGE_OPS else "unknown_order" if op != "D" and not known_order
+                      else "unknown_line" if op != "I" and not known else None)
+            if reason:
+                rejects.append((seq, op, line_id, order_id, reason))
+                continue
+            line = None if op == "D" else tuple({"line_id": line_id, "order_id": order_id, "price": price, "qty": qty}[name]
+                                                for name in LINES.names)
+            known = changed = True
+            touched.add(order_id)
+        if changed and original is not None:
+            touched.add(original[LINES.names.index("order_id")])
+        return Row(line_id=line_id, line=line, changed=changed, orders=sorted(touched), rejects=rejects)
+
+    def close(self) -> None:
+        pass
+
+
+def _apply_batch(spark: SparkSession, judged: DataFrame, batch_id: int, original_lines: DataFrame,
                  original_headers: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Bring the published tables up to date with the lines that a micro-batch judged."""
     version = f"b{batch_id:012d}"
+    # Also a replayed micro-batch must be gone through, or else its changes would be missing from the state.
+    write_batch(judged, f"{target}/judged_lines", batch_id)
     if is_committed(spark, target, version):
         return
-    schema = INPUT_SCHEMAS["line_changes"]
-    log_root = f"{target}/{LOG}"
-    seen = read_batches(spark, log_root, schema, before=batch_id).select("seq")
-    write_batch(orders.unique_changes(batch).join(seen, "seq", "left_anti"), log_root, batch_id)
-    logged = read_batches(spark, log_root, schema, through=batch_id)
-    touched_lines = spark.read.parquet(f"{log_root}/batch_id={batch_id}").select("line_id").distinct()
-
-    # Re-judge the whole logged history of the lines this batch names.
-    history = logged.join(touched_lines, "line_id", "left_semi")
-    judged = materialize(orders.classify_changes(history, original_lines, original_headers))
-    accepted = judged.where(F.col("reason").isNull())
-    winners = latest_change_per_key(
-        accepted.select("line_id", "seq", "op", "order_id", "price", "qty"), ["line_id"])
-    changed_lines = accepted.select("line_id").distinct()
-    touched_orders = materialize(orders.touched_order_ids(accepted, original_lines))
-
-    first = not has_published(spark, target, "line_changes_rejects#0")
-    if first:
-        rewrite = list(range(buckets))
-        lines_now, headers_now = original_lines, original_headers
-        rejects_now = spark.createDataFrame([], REJECTS_SCHEMA)
-    else:
+    judged = spark.read.schema(JUDGED).parquet(batch_folder(f"{target}/judged_lines", batch_id))
+    changed = judged.where("changed")
+    touched_orders = changed.select(F.explode("orders").alias("order_id")).distinct()
+
+    def touched_buckets(keys: DataFrame, key: str) -> list[int]:
+        return sorted(r[0] for r in keys.select(bucket_of(key, buckets)).distinct().collect())
+
+    if has_published(spark, target, "line_changes_rejects#0"):
         # Every current row of a changed line, and every line of a touched order, lies in the
         # bucket of a touched order: only those buckets are read and rewritten.
-        rewrite = sorted(r[0] for r in touched_orders.select(
-            bucket_of("order_id", buckets)).distinct().collect())
-        lines_now = read_buckets(spark, target, "order_lines", INPUT_SCHEMAS["order_lines"], rewrite)
+        rewrite, quarantine = touched_buckets(touched_orders, "order_id"), touched_buckets(judged, "line_id")
+        lines_now = read_buckets(spark, target, "order_lines", LINES, rewrite)
         headers_now = read_buckets(spark, target, "order_headers", INPUT_SCHEMAS["order_headers"], rewrite)
-        rejects_now = read_buckets(spark, target, "line_changes_rejects", REJECTS_SCHEMA)
+        rejects_now = read_buckets(spark, target, "line_changes_rejects", REJECTS_SCHEMA, quarantine)
+    else:
+        rewrite = quarantine = list(range(buckets))
+        lines_now, headers_now = original_lines, original_headers
+        rejects_now = spark.createDataFrame([], REJECTS_SCHEMA)
 
-    rebuilt = orders.apply_line_changes(
-        original_lines.join(changed_lines, "line_id", "left_semi"), winners)
-    new_lines = (lines_now.join(changed_lines, "line_id", "left_anti").select(*orders.LINE_COLUMNS)
-                 .unionByName(rebuilt))
+    new_lines = (lines_now.join(changed, "line_id", "left_anti").select(*orders.LINE_COLUMNS)
+                 .unionByName(changed.where("line IS NOT NULL").select("line.*").select(*orders.LINE_COLUMNS)))
     flags = touched_orders.withColumn("__t", F.lit(True))
     sums = orders.order_amounts(new_lines.join(touched_orders, "order_id", "left_semi"),
-                                original_headers).withColumnRenamed("amount", "__new")
+                                headers_now).withColumnRenamed("amount", "__new")
     new_headers = headers_now.join(flags, "order_id", "left").join(sums, "order_id", "left").select(
         "order_id", "order_date", "discount_pct",
         F.when(F.col("__t"), F.col("__new")).otherwise(F.col("amount")).cast(LINE_AMOUNT).alias("amount"))
-    reject_cols = ["seq", "op", "line_id", "order_id", "reason"]
-    new_rejects = (rejects_now.join(touched_lines, "line_id", "left_anti").select(*reject_cols)
-                   .unionByName(judged.where(F.col("reason").isNotNull()).select(*reject_cols)))
+    new_rejects = rejects_now.join(judged, "line_id", "left_anti").select(*REJECTS_SCHEMA.names).unionByName(
+        judged.select(F.inline("rejects")))
     counts = orders.change_counts(lines_now, new_lines).first()
     write_batch(audit_frame(spark, "order_lines", run_id=version,
                             message=f"order lines micro-batch {batch_id}", **counts.asDict()),
@@ -109,7 +141,7 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, original_
     publish_buckets(spark, target, {
         "order_lines": (new_lines.withColumn(BUCKET_COL, bucket_of("order_id", buckets)), rewrite),
         "order_headers": (new_headers.withColumn(BUCKET_COL, bucket_of("order_id", buckets)), rewrite),
-        "line_changes_rejects": (new_rejects.withColumn(BUCKET_COL, F.lit(0)), [0]),
+        "line_changes_rejects": (new_rejects.withColumn(BUCKET_COL, bucket_of("line_id", buckets)), quarantine),
     }, version)
 
 
@@ -118,8 +150,12 @@ def run_stream_order_totals(spark: SparkSession, changes_path: str, order_lines:
                             max_files_per_trigger: int | None = None,
                             buckets: int = DEFAULT_BUCKETS) -> None:
     """Drain the change stream into the bucketed tables under ``target``."""
-    stream = read_stream(spark, changes_path, "line_changes", max_files_per_trigger)
-    query = (stream.writeStream
+    use_rocksdb_state(spark)
+    known_orders = order_headers.select("order_id", F.lit(True).alias("known_order"))
+    stream = read_stream(spark, changes_path, "line_changes", max_files_per_trigger).join(known_orders, "order_id", "left")
+    judged = stream.groupBy("line_id").transformWithState(
+        LineChanges(), JUDGED, "Update", "None", initialState=order_lines.select(*LINES.names).groupBy("line_id"))
+    query = (judged.writeStream.outputMode("update")
              .foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, order_lines, order_headers,
                                                         target, buckets))
              .option("checkpointLocation", checkpoint)

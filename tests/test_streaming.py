@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,14 +55,31 @@ def test_order_totals_replayed_batch_changes_nothing(spark, scratch):
     folder = tables_dir("sf0.001")
     lines = read_table(spark, folder, "order_lines")
     headers = read_table(spark, folder, "order_headers")
-    changes = read_table(spark, folder, "line_changes")
-    target = f"{scratch}/tables"
-    order_totals._apply_batch(spark, changes, 0, lines, headers, target)
-    before = order_totals.current_headers(spark, target).collect()
-    order_totals._apply_batch(spark, changes, 0, lines, headers, target)
-    order_totals._apply_batch(spark, changes, 1, lines, headers, target)
-    after = order_totals.current_headers(spark, target).collect()
-    assert as_bag(map(tuple, before)) == as_bag(map(tuple, after))
+    feed, target = f"{scratch}/feed", f"{scratch}/tables"
+
+    def run(checkpoint):
+        order_totals.run_stream_order_totals(spark, feed, lines, headers, target, f"{scratch}/{checkpoint}")
+        return [as_bag(map(tuple, table.collect())) for table in (
+            order_totals.current_headers(spark, target), order_totals.current_rejects(spark, target))]
+
+    split_table(f"{folder}/line_changes.parquet", feed, 2, 0, 1)
+    run("checkpoint")
+    # From the older checkpoint the second micro-batch runs once more.
+    shutil.copytree(f"{scratch}/checkpoint", f"{scratch}/older")
+    split_table(f"{folder}/line_changes.parquet", feed, 2, 1, 2)
+    assert run("checkpoint") == run("older")
+
+
+def test_state_judges_only_the_lines_of_a_micro_batch(spark, scratch):
+    folder = tables_dir("sf0.001")
+    lines = read_table(spark, folder, "order_lines")
+    headers = read_table(spark, folder, "order_headers")
+    feed = split_table(f"{folder}/line_changes.parquet", f"{scratch}/feed", 3)
+    order_totals.run_stream_order_totals(spark, feed, lines, headers, f"{scratch}/tables", f"{scratch}/checkpoint", 1)
+    for i in range(3):
+        named = pq.read_table(f"{feed}/part-{i:03d}.parquet", columns=["line_id"])["line_id"].to_pylist()
+        judged = spark.read.parquet(f"{scratch}/tables/judged_lines/batch_id={i}")
+        assert {r.line_id for r in judged.select("line_id").collect()} <= set(named)
 
 
 def test_job_history_stream_equals_batch_across_restart(spark, scratch):
