@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import discount_factor, gross_amount, line_amount
 from ledgerflow.operators.changes import latest_change_per_key
-from ledgerflow.operators.relational import materialize
+from ledgerflow.operators.relational import materialize, written
 from ledgerflow.schemas import LINE_AMOUNT
 from ledgerflow.sources.tables import read_table
 
@@ -121,24 +121,22 @@ def classify_changes(line_changes: DataFrame, order_lines: DataFrame,
                      order_headers: DataFrame) -> DataFrame:
     """Every distinct change with ``reason``: NULL when accepted, else the first failing rule.
 
-    The first accepted insert of each line comes from a window over the line's changes, so the
-    changes are read once; the join to the known lines then reuses that partitioning by line_id.
+    The distinct changes are written once, so that the feed is read once and its size is known: with a
+    small batch of changes Spark needn't shuffle the order lines.  When each line is first known comes
+    from an aggregate, so a line with very many changes spreads over tasks.
     """
-    ch = unique_changes(line_changes)
     op = F.col("op")
     known_orders = order_headers.select("order_id").distinct().withColumn("__order_known", F.lit(True))
-    ch = ch.join(known_orders, on="order_id", how="left")
+    ch = written(unique_changes(line_changes).join(known_orders, on="order_id", how="left"))
+    stored = order_lines.join(ch.select("line_id").distinct(), on="line_id", how="left_semi").select(
+        "line_id", F.lit(-1 << 63).cast("long").alias("__known_from"))
+    inserted = ch.where((op == "I") & F.col("__order_known")).select("line_id", F.col("seq").alias("__known_from"))
+    known_lines = stored.unionByName(inserted).groupBy("line_id").agg(F.min("__known_from").alias("__known_from"))
+    ch = ch.join(known_lines, on="line_id", how="left")
     bad_op = op.isNull() | ~op.isin(list(CHANGE_OPS))
     unknown_order = op.isin("I", "U") & F.col("__order_known").isNull()
-    ch = ch.withColumn("__pre", F.when(bad_op, "bad_op").when(unknown_order, "unknown_order"))
-    accepted_insert = F.col("__pre").isNull() & (op == "I")
-    ch = ch.withColumn("__first_insert", F.min(F.when(accepted_insert, F.col("seq")))
-                       .over(Window.partitionBy("line_id")))
-    known_lines = order_lines.select("line_id").distinct().withColumn("__line_known", F.lit(True))
-    ch = ch.join(known_lines, on="line_id", how="left")
-    unknown_line = (op.isin("U", "D") & F.col("__line_known").isNull()
-                    & (F.col("__first_insert").isNull() | (F.col("__first_insert") >= F.col("seq"))))
-    reason = F.coalesce(F.col("__pre"), F.when(unknown_line, "unknown_line"))
+    unknown_line = op.isin("U", "D") & (F.col("__known_from").isNull() | (F.col("__known_from") >= F.col("seq")))
+    reason = F.when(bad_op, "bad_op").when(unknown_order, "unknown_order").when(unknown_line, "unknown_line")
     return ch.withColumn("reason", reason).select(
         "seq", "op", "line_id", "order_id", "price", "qty", "changed_at", "reason")
 
@@ -282,8 +280,8 @@ def order_change_activity(order_headers, order_lines, line_changes) -> DataFrame
     A monitoring view of the change feed: which orders are being edited, and how, day by day.
     Counted with conditional counts in one aggregate over the accepted changes.
     """
-    acc = accepted_changes(line_changes, order_lines, order_headers).withColumn(
-        "change_day", _utc_day(F.col("changed_at")))
+    acc = materialize(accepted_changes(line_changes, order_lines, order_headers).withColumn(
+        "change_day", _utc_day(F.col("changed_at"))))
     acc = acc.join(order_headers.select("order_id"), on="order_id", how="left_semi")
     return acc.groupBy("change_day", "order_id").agg(
         F.count_if(F.col("op") == "I").alias("inserts"),

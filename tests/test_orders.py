@@ -11,6 +11,7 @@ import pytest
 from table_checks import assert_same_rows, duck_query, tables_dir
 from ledgerflow.plans import orders as od
 from ledgerflow.plans import orders_sql as sql
+from ledgerflow.schemas import INPUT_SCHEMAS
 
 ORACLE_CASES = [
     (od.order_line_pricing_job, sql.ORDER_LINE_PRICING_SQL),
@@ -158,3 +159,18 @@ def test_line_moves_hand_worked(spark):
         (dt.date(2024, 2, 2), 8, 13, "U", 3, 2),
         (dt.date(2024, 2, 2), 9, 12, "I", 2, 3),
     ]
+
+
+def test_a_line_with_very_many_changes_is_judged_without_a_window(spark):
+    """Made-up feed: one line has nearly all changes and is first inserted by the tenth."""
+    feed = spark.range(3000).selectExpr(
+        "id AS seq", "IF(id = 10, 'I', 'U') AS op", "7L AS line_id", "1L AS order_id", "CAST(id AS DECIMAL(18,2)) AS price",
+        "CAST(1 AS DECIMAL(9,2)) AS qty", "TIMESTAMP '2025-01-01 00:00:00' AS changed_at")
+    other = feed.limit(1).selectExpr("5000L AS seq", "'D' AS op", "8L AS line_id", "order_id", "price", "qty", "changed_at")
+    lines = spark.createDataFrame([(8, 1, None, None)], INPUT_SCHEMAS["order_lines"])
+    headers = spark.createDataFrame([(1, None, None, None)], INPUT_SCHEMAS["order_headers"])
+    judged = od.classify_changes(feed.unionByName(feed).unionByName(other), lines, headers)
+    assert "Window" not in judged._jdf.queryExecution().toString()
+    assert sorted((r.seq, r.reason) for r in judged.where("reason IS NOT NULL").collect()) == [(i, "unknown_line") for i in range(10)]
+    assert [tuple(r)[:3] for r in od.line_changes_compacted(feed.unionByName(other), lines, headers).orderBy("line_id").collect()] == [
+        (7, 2999, "U"), (8, 5000, "D")]
