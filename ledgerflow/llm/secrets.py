@@ -20,8 +20,9 @@ from ledgerflow.sources.tables import table_path
 # Kind, pattern, group that holds the secret, and its least length, in the order of equal starts.
 PATTERNS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", "AKIA[A-Z0-9]+", 0, 20),
-    ("hex", "[0-9a-f]+", 0, 24),
+    # The least length stands in these patterns too, as nearly every word holds a shorter match.
+    ("access", "AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", "[0-9a-f]{24,}", 0, 24),
 )
 # What a text must contain for a pattern to leave anything.
 HINTS = {"assign": "(?i)(?:pass|secret|token|api_?key)", "access": "AKIA[A-Z0-9]{16}", "hex": "[0-9a-f]{24}"}
