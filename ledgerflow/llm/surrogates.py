@@ -1,13 +1,14 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
 Detected are email addresses, IPv4 addresses, phone numbers, card numbers, US social security numbers
-and names of persons (a known given name before a capitalised word, or a title before one).
+and names of persons: a known given name or a title before a capitalised word, with further given names
+or initials between.  Where a text names a person in full, later mentions of the surname alone count too.
 
 A surrogate comes from a keyed permutation of all strings of the same layout: digits stay digits,
 letters stay letters of the same script and case, and punctuation stays.  A permutation maps equal
 entities to equal surrogates and different ones to different surrogates, in every task and run with
-the same key, so no table of past choices is needed.  Known given names are permuted among names of
-the same gender and script; card numbers keep their check digit right or wrong.
+the same key, so no table of past choices is needed.  Known given names are exchanged among names of
+the same gender and script, and none stays as it is; card numbers keep their check digit right or wrong.
 ``surrogate_collisions`` checks the distinctness over a whole table.
 """
 
@@ -31,15 +32,21 @@ TRIAL_KEY = "replace this key"
 # Given names by gender and script.
 GIVEN_NAMES = {
     "female Latin": "Anna Maria Laura Julia Sarah Emma Sofia Claire Marie Elena Linda Susan Karen Nancy Lisa Emily "
-                    "Alice Jennifer Mary Elizabeth",
+                    "Alice Jennifer Mary Elizabeth Ann Barbara Patricia Jessica Margaret Olga Natalia Irina Tatiana "
+                    "Carmen Isabel Lucia Ingrid Petra Sabine Monika Nicole Camille Amy Helen",
     "male Latin": "James John Robert Michael William David Thomas Daniel Paul Mark Peter Hans Pierre Carlos Juan Luis "
-                  "Andreas Stefan Richard Joseph",
+                  "Andreas Stefan Richard Joseph Christopher Charles Matthew Anthony Steven Andrew George Kevin Brian "
+                  "Edward Ivan Sergei Dmitri Jorge Miguel Pedro Klaus Wolfgang Jean Philippe",
     "female Cyrillic": "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Юлия Екатерина",
     "male Cyrillic": "Иван Александр Сергей Дмитрий Андрей Алексей Михаил Николай Владимир Павел",
 }
-TITLES = "Mr Mrs Ms Miss Herr Frau Monsieur Madame Señor Señora"
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora"
 _NAMES = {name: group.split() for group in GIVEN_NAMES.values() for name in group.split()}
 
+_CAPITALISED = r"[^\W\d_a-zа-я][\w'-]+"
+_INITIAL = r"[^\W\d_a-zа-я]\."
+_TITLE = "|".join(TITLES.split())
+_GIVEN = "|".join([*_NAMES, *map(str.upper, _NAMES)])
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.[\w-]*\w)+",
@@ -48,16 +55,20 @@ PATTERNS = {
     "card": r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}"
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
-    "person": rf"(?<!\w)(?:(?:{'|'.join(TITLES.split())})\.? [^\W\d_a-zа-я][\w'-]+(?: [^\W\d_a-zа-я][\w'-]+)?"
-              rf"|(?:{'|'.join(_NAMES)}) [^\W\d_a-zа-я][\w'-]+)",
+    "person": rf"(?<!\w)(?:(?:{_TITLE})\.? (?:{_INITIAL} ?)*{_CAPITALISED}(?: {_CAPITALISED})?"
+              rf"|(?:{_GIVEN})(?: (?:{_GIVEN})(?!\w)| {_INITIAL})* {_CAPITALISED})",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # A quick test that every text with an entity passes.
-_HINT = r"@|\d[\d.() -]{6}|(?:" + "|".join([*_NAMES, *TITLES.split()]) + r")\.? \S"
+_HINT = r"@|\d[\d.() -]{6}|(?:" + _GIVEN + "|" + _TITLE + r")\.? \S"
 
 # Runs of letters that are permuted among themselves.
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
-              "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
+              "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω",
+              # Hebrew, Arabic, kana, Chinese characters and Korean syllables
+              *("".join(map(chr, range(first, last + 1))) for first, last in (
+                  (0x5D0, 0x5EA), (0x621, 0x63A), (0x641, 0x64A), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5),
+                  (0xAC00, 0xD7A3)))]
 _PLACES = {letter: (alphabet, i) for alphabet in _ALPHABETS for i, letter in enumerate(alphabet)}
 
 
@@ -125,26 +136,43 @@ class Surrogates:
         new = iter(body)
         return "".join(next(new) if c.isdecimal() else c for c in text)
 
+    def given_name(self, name: str) -> str:
+        """Another name of the group, further on in its list by a keyed number of places."""
+        names = _NAMES[name]
+        step = 1 + int.from_bytes(hmac.digest(self.key, names[0].encode(), "sha256")) % (len(names) - 1)
+        return names[(names.index(name) + step) % len(names)]
+
     def person(self, text: str) -> str:
         def word(part: str) -> str:
             if part.rstrip(".") in TITLES.split():
                 return part
-            names = _NAMES.get(part)
-            return names[self.permute([1, len(names)], [0, names.index(part)], names[0])[1]] if names else (
-                self.letters(part, "person"))
+            if part in _NAMES:
+                return self.given_name(part)
+            if part.isupper() and part.capitalize() in _NAMES:
+                return self.given_name(part.capitalize()).upper()
+            # Letters are permuted in lower case, so "SMITH" and "Smith" stay one name.
+            return self.letters(part, "person")
 
         return " ".join(map(word, text.split(" ")))
 
     def replace(self, text: str) -> tuple[str, list[dict]]:
         """The text with surrogates, and its entities: ``kind, start, end, entity, surrogate``."""
+        spans = [(match.start(), match.end(), match.lastgroup) for match in _ANY.finditer(text)]
+        surnames = {text[start:end].split(" ")[-1] for start, end, kind in spans if kind == "person"} - _NAMES.keys()
+        # A word that the text also has in lower case is an ordinary one at the start of a sentence.
+        surnames = {form for name in surnames if name.lower() == name or not re.search(rf"(?<!\w){re.escape(name.lower())}(?!\w)", text)
+                    for form in (name, name.capitalize(), name.upper())}
+        if surnames:
+            again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(surnames)))})(?!\w)")
+            gaps = zip([0, *(end for _, end, _ in spans)], [*(start for start, _, _ in spans), len(text)])
+            spans += [(m.start(), m.end(), "person") for start, end in list(gaps) for m in again.finditer(text, start, end)]
         found, parts, at = [], [], 0
-        for match in _ANY.finditer(text):
-            replace: Callable[[str], str] = getattr(self, match.lastgroup)
-            new = replace(match[0])
-            found.append({"kind": match.lastgroup, "start": match.start(), "end": match.end(), "entity": match[0],
-                          "surrogate": new})
-            parts += [text[at:match.start()], new]
-            at = match.end()
+        for start, end, kind in sorted(spans):
+            replace: Callable[[str], str] = getattr(self, kind)
+            new = replace(text[start:end])
+            found.append({"kind": kind, "start": start, "end": end, "entity": text[start:end], "surrogate": new})
+            parts += [text[at:start], new]
+            at = end
         return "".join([*parts, text[at:]]), found
 
 
