@@ -138,18 +138,19 @@ def section_shares(evidence: DataFrame, levels: Sequence[str] = LEVELS, name: st
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, levels: Sequence[str] = LEVELS, text_col: str = "text") -> DataFrame:
-    """Add ``_evidence`` and ``_posterior``, log odds that a document is good, to all columns.
+    """Add ``_evidence`` and ``_posterior``, log odds that a document is good; columns of these names are replaced.
 
     Null sites and sections are groups of their own; null texts count as empty.  Without labels the
     evidence is 0 everywhere and so is the posterior.
     """
+    docs = docs.drop("_evidence", "_posterior")
     weights = train_classifier(docs, labels, text_col=text_col)
     judged = with_evidence(docs, weights, text_col)
     shifts = section_shares(with_evidence(docs.select(*levels, text_col), weights, text_col), levels)
     site, section = (F.col(f"d.{level}") for level in levels)
     near = site.eqNullSafe(F.col("s.site")) & section.eqNullSafe(F.col("s.section"))
     return (judged.alias("d").join(shifts.alias("s"), near, "left")
-            .select("d.*", (F.col("_evidence") + F.coalesce("shift", F.lit(0.0))).alias("_posterior")))
+            .select("d.*", (F.col("d._evidence") + F.coalesce("s.shift", F.lit(0.0))).alias("_posterior")))
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:

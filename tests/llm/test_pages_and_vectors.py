@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -70,3 +71,27 @@ def test_pipeline_keeps_clean_documents_once(spark, scratch):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     labels.write.parquet(f"{scratch}/labels.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {1, 3}
+
+
+def test_pipeline_keeps_clashing_columns_and_resumes(spark, scratch, monkeypatch):
+    text = " ".join(f"word{i % 37} and{i % 11}" for i in range(200))
+    # The person and the address are made up for the test.
+    docs = spark.createDataFrame([(1, f"Anna Sample wrote to anna@sample.org. {text}", "en", "s", "shift", "evidence", "kept")],
+                                 "doc_id bigint, text string, lang string, source string, shift string, _evidence string, entities string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    stages = [corpus_pipeline.keep_good, corpus_pipeline.keep_one_of_each, corpus_pipeline.replace_people]
+    for stage in stages:
+        done = stage(spark, docs, scratch)
+        assert done.columns == docs.columns and [tuple(r)[2:] for r in done.collect()] == [tuple(docs.first())[2:]]
+    assert "Sample" not in done.first().text and "sample.org" not in done.first().text
+
+    def stop(*arguments):
+        raise RuntimeError("stopped")
+
+    whole = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*whole[:2], ("personal_data", stop), whole[3]])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, scratch, f"{scratch}/run")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality", stop), ("near_duplicates", stop), *whole[2:]])
+    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch, f"{scratch}/run").collect()} == {1}
