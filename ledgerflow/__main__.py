@@ -17,7 +17,18 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerflow.plans import catalog, debt_movement, loads, orders, portfolio, receivables, staff
+from ledgerflow.plans import (
+    catalog,
+    debt_movement,
+    debt_summaries,
+    indexation_history,
+    loads,
+    orders,
+    portfolio,
+    portfolio_history,
+    receivables,
+    staff,
+)
 from ledgerflow.session import build_session
 from ledgerflow.streaming import debt_feed, job_history, order_totals
 
@@ -25,7 +36,8 @@ from ledgerflow.streaming import debt_feed, job_history, order_totals
 def jobs() -> dict:
     """Every job entry point of the library, by query name."""
     out = {}
-    for module in (portfolio, receivables, debt_movement, orders, staff, catalog, loads, order_totals, job_history, debt_feed):
+    for module in (portfolio, portfolio_history, receivables, debt_movement, debt_summaries, orders, staff, indexation_history,
+                   catalog, loads, order_totals, job_history, debt_feed):
         for name in dir(module):
             if name.endswith("_job") and callable(getattr(module, name)):
                 out[name[: -len("_job")]] = getattr(module, name)

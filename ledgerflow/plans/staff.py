@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import floor_of
 from ledgerflow.operators.changes import changed_column_rows
 from ledgerflow.operators.graph import ancestor_pairs, resolve_chains
-from ledgerflow.operators.relational import lookup_exactly_one, materialize
+from ledgerflow.operators.relational import lookup_exactly_one, materialize, written
 from ledgerflow.schemas import MONEY, MONEY_SUM
 from ledgerflow.sources.tables import read_table
 
@@ -31,6 +31,7 @@ FLOOR_DIVISOR = 5
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 HEADCOUNT_FIRST_MONTH = (2023, 1)
 HEADCOUNT_LAST_MONTH = (2025, 12)
+LAST_STINT_DAY = dt.date(2025, 12, 31)
 
 EMPLOYEE_COLUMNS = ["emp_id", "name", "job", "manager_id", "hire_date", "salary", "commission",
                     "dept_id", "date_start", "date_end"]
@@ -201,6 +202,30 @@ def headcount_by_job_month(employees: DataFrame, job_changes: DataFrame,
         F.countDistinct("emp_id").alias("headcount"))
 
 
+def job_retention_curve(history: DataFrame, last_day: dt.date = LAST_STINT_DAY) -> DataFrame:
+    """For each job the share of its stints that last longer than each number of months.
+
+    A stint is one version of a staff table with history, in its job as stored.  Those still running on
+    ``last_day`` count up to that day, but never as leavers.  Of the stints at risk in a month some leave; the
+    share that stays is multiplied month by month.  Stints are counted by job and length first, so all that
+    follows has at most one row for each month of a job.
+    """
+    day = F.lit(last_day)
+    stints = history.where((F.col("date_start") <= day) & (F.col("date_end").isNull() | (F.col("date_end") > F.col("date_start"))))
+    months = _month_index(F.least(F.coalesce("date_end", day), day)) - _month_index(F.col("date_start"))
+    counts = written(stints.groupBy("job", months.alias("months_held")).agg(
+        F.count("*").alias("stints"), F.count_if(F.col("date_end") <= day).alias("leavers")))
+    each = counts.groupBy("job").agg(F.max("months_held").alias("longest")).select(
+        "job", F.explode(F.sequence(F.lit(0), F.col("longest"))).alias("months_held"), F.lit(0).alias("stints"), F.lit(0).alias("leavers"))
+    job = Window.partitionBy("job")
+    longer = job.orderBy(F.desc("months_held")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = job.orderBy("months_held").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.unionByName(each).groupBy("job", "months_held").agg(F.sum("stints").alias("stints"), F.sum("leavers").alias("leavers"))
+            .withColumn("at_risk", F.sum("stints").over(longer))
+            .select("job", F.col("months_held").cast("int"), "at_risk", "leavers",
+                    F.product(1 - F.col("leavers") / F.col("at_risk")).over(so_far).alias("retained_share")))
+
+
 def employee_history_check(employees: DataFrame) -> DataFrame:
     """Employees without exactly one current row, with reversed periods or overlapping versions.
 
@@ -313,6 +338,10 @@ def headcount_by_job_month_job(spark, tables_dir):
     return headcount_by_job_month(*_emp_changes(spark, tables_dir))
 
 
+def job_retention_curve_job(spark, tables_dir):
+    return job_retention_curve(job_history(*_emp_changes(spark, tables_dir)))
+
+
 def employee_history_check_job(spark, tables_dir):
     return employee_history_check(_emp(spark, tables_dir))
 

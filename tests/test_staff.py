@@ -141,3 +141,23 @@ def test_job_history_keeps_one_current_row_per_employee(spark, scale):
     after = {r.emp_id: r.n for r in st.current_rows(st.job_history_job(spark, folder)).groupBy("emp_id")
              .count().withColumnRenamed("count", "n").collect()}
     assert after == before
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_retention_curve_equals_a_count_of_stints(spark, scale):
+    last, stints = dt.date(2025, 12, 31), defaultdict(list)
+    for row in simulate_history(tables_dir(scale)):
+        job, start, end = row[2], row[8], row[9]
+        if start <= last and (end is None or end > start):
+            until = min(end or last, last)
+            stints[job].append((12 * (until.year - start.year) + until.month - start.month, end is not None and end <= last))
+    want = {}
+    for job, held in stints.items():
+        share = 1.0
+        for months in range(max(held)[0] + 1):
+            at_risk, leavers = sum(n >= months for n, _ in held), held.count((months, True))
+            share *= 1 - leavers / at_risk
+            want[job, months] = (at_risk, leavers, pytest.approx(share))
+    got = {(r.job, r.months_held): (r.at_risk, r.leavers, r.retained_share) for r in st.job_retention_curve_job(
+        spark, tables_dir(scale)).collect()}
+    assert got == want
