@@ -36,6 +36,8 @@ FRAME_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
                   "pagination popup promo promoted related share sharing sidebar signup social sponsor sponsored "
                   "subscribe toolbar widget".split())
+# Words that say nothing of the content when they stand beside one of these.
+LAYOUT_WORDS = set("area bar block box button buttons container inner item items link links list panel section wrap wrapper".split())
 TEXT_TAGS = {"article", "main"}
 RAW_TAGS = "script|style|textarea|template|noscript|iframe|svg"
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,6 +55,17 @@ FRAME, OPEN, TEXT = 0, 1, 2  # what markup says of a line
 COPY = 0.8
 
 
+def _names_frame(name: str, in_text: bool) -> bool:
+    """Whether a class or id marks a frame; inside an article only one that can't mean a part of its text.
+
+    There "header" can be its title, and "share-price" is no share button.
+    """
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    if in_text:
+        return "header" not in words and not words.isdisjoint(FRAME_WORDS) and words <= FRAME_WORDS | LAYOUT_WORDS
+    return not words.isdisjoint(FRAME_WORDS)
+
+
 def _is_frame(tag: str, attributes: str, in_text: bool) -> bool:
     if tag in FRAME_TAGS or tag == "header" and not in_text:
         return True
@@ -62,7 +75,7 @@ def _is_frame(tag: str, attributes: str, in_text: bool) -> bool:
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in FRAME_ROLES:
             return True
-        if name in ("class", "id") and not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
+        if name in ("class", "id") and any(_names_frame(word, in_text) for word in value.split()):
             return True
     return False
 

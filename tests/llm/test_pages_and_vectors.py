@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerflow.llm import neighbours
 from ledgerflow.llm.neighbours import nearest
-from ledgerflow.llm.pages import extract_pages, page_lines, shared_lines
+from ledgerflow.llm.pages import TEXT, extract_pages, page_lines, shared_lines
 
 
 def test_markup_and_neighbours_decide_what_is_text(spark):
@@ -23,6 +23,12 @@ def test_markup_and_neighbours_decide_what_is_text(spark):
     assert page_lines('<div class="cookie-notice">a</div><form>b</form><p hidden>c</p><script>"<p>d"</script>e')[-1] == ("e", 1)
 
 
+def test_class_names_inside_an_article_delete_no_text():
+    page = ('<div class="page-header">a</div><article><div class="header"><h1>Title</h1></div><p class="share-price">Up</p>'
+            '<div class="share-buttons">b</div><div class="cookie-notice">c</div><div id="comments">d</div><p>End</p></article>')
+    assert [text for text, state in page_lines(page) if state == TEXT] == ["Title", "Up", "End"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(5)
     for _ in range(50):
