@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_date
@@ -67,6 +67,11 @@ def qualifying_postings(client_kpi: DataFrame, report_dates: Sequence | None = N
     return rows.select("client_id", "branch_id", "report_date", "kpi", "amount")
 
 
+def share_order() -> list[Column]:
+    """How postings are ranked within a branch."""
+    return [F.desc_nulls_last("share_pct"), F.desc("amount"), F.asc("client_id")]
+
+
 def branch_totals(postings: DataFrame, group_keys: Sequence[str]) -> DataFrame:
     """One row per (group, branch): its number of postings and total amount."""
     return postings.groupBy(*group_keys, "branch_id").agg(
@@ -93,10 +98,9 @@ def ranked_shares(postings: DataFrame, group_keys: Sequence[str] = ("report_date
     divisor = F.when(F.col("branch_total") != 0, F.col("branch_total"))
     shares = postings.join(totals, on=keys, how="inner").withColumn(
         "share_pct", share_percent(F.col("amount"), divisor))
-    order = [F.col("share_pct").desc_nulls_last(), F.col("amount").desc(), F.col("client_id").asc()]
     if top_n is None:
-        return distributed_rank(shares, keys, order)
-    return top_n_per_group(shares, keys, order, top_n)
+        return distributed_rank(shares, keys, share_order())
+    return top_n_per_group(shares, keys, share_order(), top_n)
 
 
 def live_branches(branches: DataFrame, valid_on=DEFAULT_VALID_ON) -> DataFrame:
@@ -126,7 +130,7 @@ def top_client_share(client_kpi: DataFrame, branches: DataFrame, client_names: D
     d = as_date(report_date)
     postings = qualifying_postings(client_kpi, [d], [kpi])
     top = ranked_shares(postings, ("report_date", "kpi"), top_n=n)
-    return _report_columns(attach_names(top, branches, client_names, valid_on))
+    return report_columns(attach_names(top, branches, client_names, valid_on))
 
 
 def top_client_share_all(client_kpi: DataFrame, branches: DataFrame, client_names: DataFrame,
@@ -134,10 +138,10 @@ def top_client_share_all(client_kpi: DataFrame, branches: DataFrame, client_name
     """The top-client report for every report date and every KPI code in one pass."""
     postings = qualifying_postings(client_kpi)
     top = ranked_shares(postings, ("report_date", "kpi"), top_n=n)
-    return _report_columns(attach_names(top, branches, client_names, valid_on))
+    return report_columns(attach_names(top, branches, client_names, valid_on))
 
 
-def _report_columns(df: DataFrame) -> DataFrame:
+def report_columns(df: DataFrame) -> DataFrame:
     return df.select(
         "report_date", "client_id", "client_name", "branch_id", "branch_name", "kpi",
         F.col("amount").cast(MONEY), F.col("share_pct").cast(MONEY),

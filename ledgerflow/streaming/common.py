@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.schemas import INPUT_SCHEMAS
@@ -40,9 +41,15 @@ def stream_source_path(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``name`` from a Parquet file or folder with its declared schema, oldest file first."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+                max_files_per_trigger: int | None = None, optional: str | None = None) -> DataFrame:
+    """Stream table ``name`` from a Parquet file or folder with its declared schema, oldest file first.
+
+    ``optional`` declares further columns, null in files that lack them.
+    """
+    schema = INPUT_SCHEMAS[name]
+    if optional:
+        schema = T.StructType(schema.fields + T.StructType.fromDDL(optional).fields)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(path))
