@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import as_date
+from ledgerflow.functions.dates import as_date, moscow_run_instant
 from ledgerflow.operators.relational import time_then_id_key
 from ledgerflow.plans.receivables import LABELLED_REPORT_DATE, SCHEDULE_END, schedule_fridays
 from ledgerflow.schemas import MONEY_SUM
@@ -128,6 +128,33 @@ def debt_repayment_curve(balances: DataFrame, end=SCHEDULE_END) -> DataFrame:
                         remaining.alias("remaining_debt"), share.alias("remaining_share"))
 
 
+def debt_report_development(balances: DataFrame, last=LABELLED_REPORT_DATE) -> DataFrame:
+    """Every Friday's total debt as known at each weekly run from its own to that of ``last``.
+
+    The feed is summed once by balance date and by the first run that knew the row; all that follows works
+    on at most one row for each pair of weeks.
+    """
+    fridays = schedule_fridays(last)
+    first, weeks = F.lit(fridays[0]), len(fridays)
+    since_first = F.unix_micros("loaded_at") - F.unix_micros(moscow_run_instant(first))
+    own = F.floor(F.datediff("balance_date", first) / WEEK)
+    arrived = balances.where(F.col("balance_date").isin(fridays)).groupBy(
+        own.alias("report"), F.greatest(own, F.floor(since_first / F.lit(WEEK * 86_400_000_000)) + 1).alias("run")).agg(
+        F.count("*").alias("rows"), F.sum("debt").cast(MONEY_SUM).alias("debt"))
+    finals = arrived.groupBy("report").agg(F.sum("debt").cast(MONEY_SUM).alias("final_debt"))
+    runs = balances.sparkSession.range(weeks).select(
+        F.col("id").alias("report"), F.explode(F.sequence("id", F.lit(weeks - 1))).alias("run"))
+    so_far = Window.partitionBy("report").orderBy("run")
+    known = runs.join(arrived, ["report", "run"], "left").join(finals, "report", "left").select(
+        F.date_add(first, (F.col("report") * WEEK).cast("int")).alias("report_date"),
+        F.date_add(first, (F.col("run") * WEEK).cast("int")).alias("run_date"),
+        (F.col("run") - F.col("report")).cast("int").alias("weeks_after"),
+        F.coalesce(F.sum("rows").over(so_far), F.lit(0)).alias("rows_known"),
+        F.sum("debt").over(so_far).cast(MONEY_SUM).alias("known_debt"), "final_debt")
+    share = F.col("known_debt").cast("double") / F.nullif(F.col("final_debt").cast("double"), F.lit(0.0))
+    return known.withColumn("known_share", share)
+
+
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "debt_balances")
 
@@ -146,3 +173,7 @@ def debt_roll_forward_job(spark, tables_dir):
 
 def debt_repayment_curve_job(spark, tables_dir):
     return debt_repayment_curve(_feed(spark, tables_dir))
+
+
+def debt_report_development_job(spark, tables_dir):
+    return debt_report_development(_feed(spark, tables_dir))

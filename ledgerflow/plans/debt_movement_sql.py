@@ -90,3 +90,24 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS mon
        remaining_debt, CAST(remaining_debt AS DOUBLE) / nullif(CAST(original_debt AS DOUBLE), 0) AS remaining_share
 FROM curve
 """
+
+DEBT_REPORT_DEVELOPMENT_SQL = """
+WITH fridays AS (
+    SELECT CAST(d AS DATE) AS d FROM range(DATE '2022-12-30', DATE '2025-12-27', INTERVAL 7 DAY) t(d)
+), pairs AS (
+    SELECT r.d AS report_date, u.d AS run_date FROM fridays r JOIN fridays u ON u.d >= r.d
+), loads AS (
+    SELECT balance_date, loaded_at, count(*) AS n, sum(debt) AS debt FROM debt_balances GROUP BY ALL
+), known AS (
+    SELECT p.report_date, p.run_date, coalesce(sum(n) FILTER (WHERE before_run), 0) AS rows_known,
+           sum(debt) FILTER (WHERE before_run) AS known_debt, sum(debt) AS final_debt
+    FROM (SELECT p.*, l.n, l.debt, epoch(l.loaded_at) < epoch(CAST(p.run_date AS TIMESTAMP)) - 7200 AS before_run
+          FROM pairs p LEFT JOIN loads l ON l.balance_date = p.report_date) p
+    GROUP BY ALL
+)
+SELECT report_date, run_date, CAST((run_date - report_date) / 7 AS INTEGER) AS weeks_after,
+       CAST(rows_known AS BIGINT) AS rows_known, CAST(known_debt AS DECIMAL(28,2)) AS known_debt,
+       CAST(final_debt AS DECIMAL(28,2)) AS final_debt,
+       CAST(known_debt AS DOUBLE) / nullif(CAST(final_debt AS DOUBLE), 0) AS known_share
+FROM known
+"""

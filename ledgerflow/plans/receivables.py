@@ -151,6 +151,12 @@ def debt_dynamics_weekly(balances: DataFrame, start=DEFAULT_WEEKLY_START, end=DE
     return _report_frame(out)
 
 
+def added_reports(reports: DataFrame) -> DataFrame:
+    """The weekly report over the whole feed, from reports over separate parts of it."""
+    return _report_frame(reports.groupBy("debtor", "report_date", "period_type", "slice_date").agg(
+        F.sum("debt_now").alias("debt_now"), F.sum("debt_then").alias("debt_then")))
+
+
 def schedule_fridays(end=SCHEDULE_END) -> list[dt.date]:
     return fridays_between(SCHEDULE_FIRST_FRIDAY, end)
 
@@ -199,23 +205,23 @@ def top_debtor_movers(balances: DataFrame, friday=LABELLED_REPORT_DATE, n: int =
 
 
 def debt_report_revisions(balances: DataFrame, friday=LABELLED_REPORT_DATE) -> DataFrame:
-    """Rows of one Friday's report that differ between its scheduled run and the full feed."""
+    """Report rows of one Friday that differ between its scheduled run and all rows known by now.
+
+    One aggregation sums both versions side by side.  A debtor without a row known to the run has no
+    row in the run's report.
+    """
     f = as_date(friday)
-    run = debt_dynamics_as_of_run(balances, f).select(
-        "debtor", "period_type", F.col("debt_now").alias("run_now"),
-        F.col("debt_then").alias("run_then"), F.col("debt_change").alias("run_change"),
-        F.lit(True).alias("in_run"))
-    final = debt_dynamics_weekly(balances, fridays=[f]).select(
-        "debtor", "period_type", F.col("debt_now").alias("final_now"),
-        F.col("debt_then").alias("final_then"), F.col("debt_change").alias("final_change"),
-        F.lit(True).alias("in_final"))
-    both = run.join(final, on=["debtor", "period_type"], how="full_outer")
-    differs = (F.col("in_run").isNull() | F.col("in_final").isNull()
-               | ~F.col("run_now").eqNullSafe(F.col("final_now"))
-               | ~F.col("run_then").eqNullSafe(F.col("final_then"))
-               | ~F.col("run_change").eqNullSafe(F.col("final_change")))
-    return both.where(differs).select("debtor", "period_type", "run_now", "run_then", "final_now",
-                                      "final_then")
+    known = F.col("loaded_at") < _epoch_seconds(moscow_run_instant_of(f))
+    daily = balances.where(F.col("balance_date").isin(sorted(set(slice_dates_of(f).values())))).groupBy(
+        "debtor", "balance_date").agg(F.sum("debt").alias("final"), F.sum(F.when(known, F.col("debt"))).alias("run"),
+                                      F.count_if(known).alias("run_rows"))
+    sides = F.broadcast(side_calendar(balances.sparkSession, [f]))
+    sums = {f"{version}_{side}": F.sum(F.when(F.col("side") == side, F.col(version))).cast(MONEY_SUM)
+            for version in ("run", "final") for side in ("now", "then")}
+    both = daily.join(sides, daily["balance_date"] == sides["match_date"]).groupBy("debtor", "period_type").agg(
+        F.sum("run_rows").alias("run_rows"), *[total.alias(name) for name, total in sums.items()])
+    same = F.col("run_now").eqNullSafe(F.col("final_now")) & F.col("run_then").eqNullSafe(F.col("final_then"))
+    return both.where((F.col("run_rows") == 0) | ~same).select("debtor", "period_type", *sums)
 
 
 # ---------------------------------------------------------------- feed checks

@@ -5,23 +5,23 @@
   per micro-batch into batch-keyed folders so a replayed batch rewrites its own rows.
 * ``run_stream_late_balance_alerts``: one alert per late balance id, deduplicated the same way,
   appended by the exactly-once Parquet file sink.
-* ``run_stream_debt_dynamics``: the weekly report kept current.  The raw feed is logged per
-  micro-batch, partitioned by balance date; each micro-batch finds the Fridays whose slice dates
-  its rows fall on, recomputes exactly those report dates from the logged feed (reading only the
-  needed balance-date partitions) and replaces those report-date partitions.
+* ``run_stream_debt_dynamics``: the weekly report kept current.  A report is a sum over feed rows, so
+  each micro-batch is reported alone and added to the stored reports of the Fridays whose slice
+  dates its rows fall on.  No older feed row is read again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.dates import SLICE_CODES, slice_date
 from ledgerflow.plans import receivables
-from ledgerflow.schemas import INPUT_SCHEMAS
+from ledgerflow.schemas import DEBT_REPORT_SCHEMA, INPUT_SCHEMAS
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import table_path
 from ledgerflow.streaming.common import drain, read_stream, use_rocksdb_state, write_batch
@@ -102,31 +102,37 @@ def affected_fridays(rows: DataFrame, first: dt.date, last: dt.date) -> DataFram
     return cands.where(hit).select("report_date").distinct()
 
 
-def run_stream_debt_dynamics(spark: SparkSession, feed_path: str, report_target: str, log_target: str,
-                             checkpoint: str, first: dt.date = receivables.SCHEDULE_FIRST_FRIDAY,
+def stored_reports(spark: SparkSession, report_target: str, before: int | None = None) -> DataFrame:
+    """Each Friday's latest report, or that before micro-batch ``before``."""
+    schema = T.StructType([*DEBT_REPORT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    try:
+        reports = spark.read.schema(schema).parquet(report_target)
+    except AnalysisException:  # nothing written yet
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        reports = reports.where(F.col("batch_id") < before)
+    # Both are partition columns: this reads no report rows, and gives one row for each Friday.
+    latest = reports.groupBy("report_date").agg(F.max("batch_id").alias("batch_id"))
+    return reports.join(F.broadcast(latest), ["report_date", "batch_id"], "left_semi")
+
+
+def run_stream_debt_dynamics(spark: SparkSession, feed_path: str, report_target: str, checkpoint: str,
+                             first: dt.date = receivables.SCHEDULE_FIRST_FRIDAY,
                              last: dt.date = receivables.LABELLED_REPORT_DATE,
                              max_files_per_trigger: int | None = None) -> None:
     stream = read_stream(spark, feed_path, "debt_balances", max_files_per_trigger)
-    log_schema = T.StructType(INPUT_SCHEMAS["debt_balances"].fields
-                              + [T.StructField("batch_id", T.LongType(), True)])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Log the raw rows (copies included: every row counts) by balance date, then batch; a
-        # replayed batch overwrites only its own partitions.
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("balance_date", "batch_id").parquet(log_target))
         # The affected Fridays are bounded by the schedule (one per week), not by the data.
         fridays = [r["report_date"] for r in affected_fridays(batch, first, last).collect()]
         if not fridays:
             return
-        feed = (spark.read.schema(log_schema).parquet(log_target)
-                .where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        report = receivables.debt_dynamics_weekly(feed, fridays=fridays)
-        # Every affected Friday has at least the new rows' debtors, so a dynamic overwrite
-        # replaces exactly the revised report dates.
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_date").parquet(report_target))
+        before = stored_reports(spark, report_target, batch_id).where(F.col("report_date").isin(fridays))
+        added = receivables.debt_dynamics_weekly(batch, fridays=fridays)
+        # Folders are named after the micro-batch, so a replayed one replaces only its own.
+        (receivables.added_reports(before.drop("batch_id").unionByName(added))
+         .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("report_date", "batch_id").parquet(report_target))
 
     query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -134,11 +140,11 @@ def run_stream_debt_dynamics(spark: SparkSession, feed_path: str, report_target:
 
 
 def read_report(spark: SparkSession, report_target: str) -> DataFrame:
-    return spark.read.parquet(report_target).select(*receivables.REPORT_COLUMNS)
+    return stored_reports(spark, report_target).select(*receivables.REPORT_COLUMNS)
 
 
 def stream_debt_dynamics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_debt_dynamics")
     run_stream_debt_dynamics(spark, table_path(tables_dir, "debt_balances"), f"{work}/report",
-                             f"{work}/feed_log", f"{work}/checkpoint")
+                             f"{work}/checkpoint")
     return read_report(spark, f"{work}/report")

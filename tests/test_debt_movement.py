@@ -13,6 +13,7 @@ CASES = [
     (dm.debt_aging_buckets_job, sql.DEBT_AGING_BUCKETS_SQL),
     (dm.debt_roll_forward_job, sql.DEBT_ROLL_FORWARD_SQL),
     (dm.debt_repayment_curve_job, sql.DEBT_REPAYMENT_CURVE_SQL),
+    (dm.debt_report_development_job, sql.DEBT_REPORT_DEVELOPMENT_SQL),
 ]
 
 

@@ -103,8 +103,7 @@ def _run_debt_streams(spark, feed, scratch):
     debt_feed.run_stream_debt_balances_ingest(spark, feed, f"{scratch}/clean", f"{scratch}/quarantine",
                                               f"{scratch}/ckpt_ingest", 1)
     debt_feed.run_stream_late_balance_alerts(spark, feed, f"{scratch}/alerts", f"{scratch}/ckpt_alerts", 1)
-    debt_feed.run_stream_debt_dynamics(spark, feed, f"{scratch}/report", f"{scratch}/log",
-                                       f"{scratch}/ckpt_report", max_files_per_trigger=1)
+    debt_feed.run_stream_debt_dynamics(spark, feed, f"{scratch}/report", f"{scratch}/ckpt_report", max_files_per_trigger=1)
 
 
 @pytest.mark.parametrize("parts,first_run", [(1, 1), (3, 2)])
