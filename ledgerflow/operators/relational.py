@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.session import new_work_dir, work_root
@@ -24,6 +24,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_counted(df: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, with the number of ``rows`` and any further ``counts``, taken while the rows are written."""
+    seen = Observation()
+    df = materialize(df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in counts.items()]))
+    # Where Spark finds that there are no rows at all, it observes nothing.
+    return df, dict.fromkeys(["rows", *counts], 0) | seen.get
+
+
 def written(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new work folder and read it back.
 

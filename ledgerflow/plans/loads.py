@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_date, fridays_between
-from ledgerflow.operators.relational import materialize
+from ledgerflow.operators.relational import materialize, materialize_counted
 from ledgerflow.plans import orders, portfolio, receivables, staff
 from ledgerflow.plans.audit import audited
 from ledgerflow.session import new_work_dir
@@ -52,11 +52,10 @@ def load_debt_report(spark: SparkSession, balances: DataFrame, report_target: st
     """Replace one report date's rows of the debt report with the labelled dynamics."""
     with audited(spark, audit_path, ["debt_report"], f"debt report {report_date}") as counts:
         d = as_date(report_date)
-        report = materialize(receivables.debt_dynamics(balances, d))
+        report, written = materialize_counted(receivables.debt_dynamics(balances, d))
         deleted = _existing_rows(spark, report_target, [d])
-        inserted = report.count()
         replace_partitions(report, report_target, "report_date", [d])
-        counts["debt_report"] = {"rows_inserted": inserted, "rows_deleted": deleted}
+        counts["debt_report"] = {"rows_inserted": written["rows"], "rows_deleted": deleted}
     return counts["debt_report"]
 
 
@@ -66,11 +65,10 @@ def load_debt_report_weekly(spark: SparkSession, balances: DataFrame, report_tar
     """Replace the rows of every Friday of [start, end] with the dated report."""
     fridays = fridays_between(start, end)
     with audited(spark, audit_path, ["debt_report"], f"weekly debt report {start}..{end}") as counts:
-        report = materialize(receivables.debt_dynamics_weekly(balances, fridays=fridays))
+        report, written = materialize_counted(receivables.debt_dynamics_weekly(balances, fridays=fridays))
         deleted = _existing_rows(spark, report_target, fridays)
-        inserted = report.count()
         replace_partitions(report, report_target, "report_date", fridays)
-        counts["debt_report"] = {"rows_inserted": inserted, "rows_deleted": deleted}
+        counts["debt_report"] = {"rows_inserted": written["rows"], "rows_deleted": deleted}
     return counts["debt_report"]
 
 
@@ -85,12 +83,11 @@ def publish_top_clients(spark: SparkSession, client_kpi: DataFrame, branches: Da
     """Replace the top-clients table; a failure keeps the previously published table."""
     with audited(spark, audit_path, ["top_clients"], f"top clients {kpi} {report_date}") as counts:
         portfolio.validate_kpi(kpi)
-        report = materialize(portfolio.top_client_share(client_kpi, branches, client_names,
-                                                        report_date, kpi))
-        inserted = report.count()
+        report, written = materialize_counted(
+            portfolio.top_client_share(client_kpi, branches, client_names, report_date, kpi))
         publish_tables(spark, root, {"top_clients": report})
-        counts["top_clients"] = {"rows_inserted": inserted}
-    return inserted
+        counts["top_clients"] = {"rows_inserted": written["rows"]}
+    return written["rows"]
 
 
 REQUEST_LOG_SCHEMA = ("request_no int, load string, report_date date, kpi string, status string, "
@@ -144,20 +141,19 @@ def price_order_lines(spark: SparkSession, order_lines: DataFrame, order_headers
                       root: str, audit_path: str) -> int:
     """Publish the priced order lines and quarantine the lines that have no order header."""
     with audited(spark, audit_path, ["order_line_pricing"], "order line pricing") as counts:
-        priced = materialize(orders.order_line_pricing(order_lines, order_headers))
-        n = priced.count()
+        priced, written = materialize_counted(orders.order_line_pricing(order_lines, order_headers))
         publish_tables(spark, root, {"order_line_pricing": priced, "order_line_orphans":
                                      orders.order_line_orphans(order_lines, order_headers)})
-        counts["order_line_pricing"] = {"rows_inserted": n}
-    return n
+        counts["order_line_pricing"] = {"rows_inserted": written["rows"]}
+    return written["rows"]
 
 
 def quarantine_client_kpi(spark: SparkSession, client_kpi: DataFrame, branches: DataFrame,
                           root: str) -> int:
     """Publish the KPI postings the share report can never use, with the reason, as a quarantine."""
-    rejects = materialize(portfolio.client_kpi_rejects(client_kpi, branches))
+    rejects, written = materialize_counted(portfolio.client_kpi_rejects(client_kpi, branches))
     publish_tables(spark, root, {"client_kpi_rejects": rejects})
-    return rejects.count()
+    return written["rows"]
 
 
 def publish_salary_indexation(spark: SparkSession, employees: DataFrame, root: str, audit_path: str,
@@ -167,10 +163,10 @@ def publish_salary_indexation(spark: SparkSession, employees: DataFrame, root: s
     Fails before any write when the reference job has no current row.  With no one to raise,
     nothing is written.
     """
-    staff.reference_salary_floor(employees, job)
     with audited(spark, audit_path, ["employees", "salary_report"], f"salary indexation {job}") as counts:
-        raised = materialize(staff.salary_indexation_report(employees, job))
-        n = raised.count()
+        staff.reference_salary_floor(employees, job)
+        raised, written = materialize_counted(staff.salary_indexation_report(employees, job))
+        n = written["rows"]
         if n:
             previous = (read_published(spark, root, "salary_report") if has_published(spark, root, "salary_report")
                         else spark.createDataFrame([], raised.schema))
@@ -182,38 +178,49 @@ def publish_salary_indexation(spark: SparkSession, employees: DataFrame, root: s
 
 
 def refresh_order_totals(spark: SparkSession, order_headers: DataFrame, order_lines: DataFrame,
-                         line_changes: DataFrame, root: str, audit_path: str) -> None:
-    """Quarantine rejected changes, then publish the new lines and headers together."""
+                         line_changes: DataFrame, root: str, audit_path: str) -> dict[str, dict[str, int]]:
+    """Publish the new lines and headers and the quarantine of rejected changes together.
+
+    The changes are judged once.  Returns the counts of both tables; a header counts as updated when its
+    amount was computed anew.
+    """
     with audited(spark, audit_path, ["order_lines", "order_headers"], "order totals refresh") as counts:
-        compacted = materialize(orders.line_changes_compacted(line_changes, order_lines, order_headers))
-        lines = materialize(orders.apply_line_changes(order_lines, compacted))
-        headers = materialize(orders.order_totals_refresh(order_headers, order_lines, line_changes))
-        line_counts = orders.change_counts(order_lines, lines).first().asDict()
-        changed = headers.join(order_headers.select("order_id", F.col("amount").alias("__old")), "order_id") \
-            .where(~F.col("amount").eqNullSafe(F.col("__old"))).count()
-        rejects = orders.line_changes_rejects(line_changes, order_lines, order_headers)
-        publish_tables(spark, root, {"order_lines": lines, "order_headers": headers, "line_changes_rejects": rejects})
-        counts["order_lines"] = line_counts
-        counts["order_headers"] = {"rows_updated": changed}
+        judged = materialize(orders.classify_changes(line_changes, order_lines, order_headers))
+        accepted = judged.where("reason is null").drop("reason")
+        compacted, effects = materialize_counted(
+            orders.with_effects(orders.latest_line_changes(accepted), order_lines), **orders.effect_counts())
+        headers, refreshed = materialize_counted(
+            orders.refreshed_headers(order_headers, order_lines, accepted), touched=F.count_if("touched"))
+        publish_tables(spark, root, {
+            "order_lines": orders.apply_line_changes(order_lines, compacted), "order_headers": headers.drop("touched"),
+            "line_changes_rejects": judged.where("reason is not null").select("seq", "op", "line_id", "order_id", "reason")})
+        effects.pop("rows")
+        counts["order_lines"] = effects
+        counts["order_headers"] = {"rows_updated": refreshed["touched"]}
+    return counts
 
 
 def apply_job_changes(spark: SparkSession, employees: DataFrame, job_changes: DataFrame, root: str,
-                      audit_path: str) -> None:
-    """Quarantine changes for unknown or ambiguous employees, then publish the new staff table."""
+                      audit_path: str) -> dict[str, int]:
+    """Quarantine changes for unknown or ambiguous employees, then publish the new staff table.
+
+    Each effective change inserts a version; the employee's current row until then is updated.
+    """
     with audited(spark, audit_path, ["employees"], "job history") as counts:
-        applied = materialize(staff.effective_job_changes(employees, job_changes)).count()
-        publish_tables(spark, root, {"employees": staff.job_history(employees, job_changes),
+        dated, written = materialize_counted(staff.dated_job_changes(employees, job_changes), employees=F.count_if("first"))
+        publish_tables(spark, root, {"employees": staff.history_after(employees, dated),
                                      "job_change_rejects": staff.job_change_rejects(employees, job_changes)})
-        counts["employees"] = {"rows_inserted": applied, "rows_updated": applied}
+        counts["employees"] = {"rows_inserted": written["rows"], "rows_updated": written["employees"]}
+    return counts["employees"]
 
 
 def ingest_debt_balances(spark: SparkSession, feed_path: str, root: str, audit_path: str) -> dict[str, int]:
     """Read the feed with its declared schema, publish the clean table and quarantine bad labels."""
     with audited(spark, audit_path, ["debt_balances_clean"], "receivables feed ingest") as counts:
         feed = table_scan(spark, feed_path, "debt_balances")
-        clean = materialize(receivables.debt_balances_clean(feed))
-        rejects = materialize(receivables.debt_label_rejects(feed))
-        kept, rejected = clean.count(), rejects.count()
+        clean, kept = materialize_counted(receivables.debt_balances_clean(feed))
+        rejects, rejected = materialize_counted(receivables.debt_label_rejects(feed))
+        kept, rejected = kept["rows"], rejected["rows"]
         read = feed.count()
         stats = {"read": read, "kept": kept, "rejected": rejected, "collapsed": read - kept - rejected}
         publish_tables(spark, root, {"debt_balances_clean": clean, "debt_label_rejects": rejects})
@@ -227,6 +234,55 @@ def load_order_lines_with_audit(spark: SparkSession, order_headers: DataFrame, o
                                 line_changes: DataFrame, root: str, audit_path: str) -> None:
     """Publish the new order lines; the audit row is appended apart from the data, also on failure."""
     with audited(spark, audit_path, ["order_lines"], "order lines load") as counts:
-        after = materialize(orders.order_lines_current(order_lines, order_headers, line_changes))
-        counts["order_lines"] = orders.change_counts(order_lines, after).first().asDict()
-        publish_tables(spark, root, {"order_lines": after})
+        compacted, effects = materialize_counted(orders.with_effects(
+            orders.line_changes_compacted(line_changes, order_lines, order_headers), order_lines), **orders.effect_counts())
+        publish_tables(spark, root, {"order_lines": orders.priced_lines_after(order_lines, order_headers, compacted)})
+        effects.pop("rows")
+        counts["order_lines"] = effects
+
+
+# ---------------------------------------------------------------- all loads as one job
+
+RUN_LOG_SCHEMA = ("step int, load string, status string, rows_inserted bigint, rows_updated bigint, "
+                  "rows_deleted bigint, error_text string")
+
+
+def back_office_run(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Run all loads in order and return their log; tables and audit rows lie below ``root``.
+
+    A load that fails leaves its tables as they were and stops no other.  The salary indexation takes the
+    staff table that the job changes lead to, or the given one if they failed.
+    """
+    audit, log = f"{root}/audit", []
+
+    def run(names: list[str], load) -> None:
+        try:
+            outcomes, status, error_text = load(), "loaded", None
+        except Exception as error:  # whatever went wrong, the log tells it
+            outcomes, status, error_text = [{}] * len(names), "failed", str(error)
+        for name, counts in zip(names, outcomes):
+            log.append((len(log) + 1, name, status, *[counts.get(f"rows_{kind}", 0) for kind in ("inserted", "updated", "deleted")],
+                        error_text))
+
+    def index_salaries() -> list[dict[str, int]]:
+        changed = has_published(spark, root, "employees")
+        raised = publish_salary_indexation(spark, read_published(spark, root, "employees") if changed else tables["employees"],
+                                           root, audit)
+        return [{"rows_updated": raised}, {"rows_inserted": raised}]
+
+    run(["job_history"], lambda: [apply_job_changes(spark, tables["employees"], tables["job_changes"], root, audit)])
+    run(["salary_indexation", "salary_report"], index_salaries)
+    run(["order_lines", "order_totals"], lambda: refresh_order_totals(
+        spark, tables["order_headers"], tables["order_lines"], tables["line_changes"], root, audit).values())
+    run(["debt_report"], lambda: [load_debt_report(spark, tables["debt_balances"], f"{root}/debt_report", audit)])
+    run(["top_clients"], lambda: [{"rows_inserted": publish_top_clients(
+        spark, tables["client_kpi"], tables["branches"], tables["client_names"], root, audit)}])
+    return spark.createDataFrame(log, RUN_LOG_SCHEMA)
+
+
+def back_office_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All loads over the tables as given, with report tables that start empty."""
+    names = ["employees", "job_changes", "order_headers", "order_lines", "line_changes", "debt_balances", "client_kpi",
+             "branches", "client_names"]
+    return back_office_run(spark, {name: read_table(spark, tables_dir, name) for name in names},
+                           new_work_dir(spark, "back-office-run"))

@@ -154,9 +154,12 @@ def line_changes_rejects(line_changes, order_lines, order_headers) -> DataFrame:
 
 def line_changes_compacted(line_changes, order_lines, order_headers) -> DataFrame:
     """Per line, the accepted change with the highest sequence number."""
-    acc = accepted_changes(line_changes, order_lines, order_headers)
-    return latest_change_per_key(acc.select("line_id", "seq", "op", "order_id", "price", "qty"),
-                                 ["line_id"]).select("line_id", "seq", "op", "order_id", "price", "qty")
+    return latest_line_changes(accepted_changes(line_changes, order_lines, order_headers))
+
+
+def latest_line_changes(accepted: DataFrame) -> DataFrame:
+    columns = ["line_id", "seq", "op", "order_id", "price", "qty"]
+    return latest_change_per_key(accepted.select(*columns), ["line_id"]).select(*columns)
 
 
 def apply_line_changes(order_lines: DataFrame, compacted: DataFrame) -> DataFrame:
@@ -166,12 +169,29 @@ def apply_line_changes(order_lines: DataFrame, compacted: DataFrame) -> DataFram
     return kept.select(*LINE_COLUMNS).unionByName(upserts)
 
 
+def with_effects(compacted: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Each line's deciding change with its ``effect`` on the table: inserted, updated, deleted or, for none, null."""
+    changed = order_lines.join(compacted.select("line_id"), on="line_id", how="left_semi")
+    old = changed.select("line_id", F.struct(*LINE_COLUMNS[1:]).alias("old"))
+    removed, new = F.col("op") == "D", F.struct(*LINE_COLUMNS[1:])
+    effect = (F.when(F.col("old").isNull(), F.when(~removed, "inserted")).when(removed, "deleted")
+              .when(~F.col("old").eqNullSafe(new), "updated"))
+    return compacted.join(old, on="line_id", how="left").withColumn("effect", effect).drop("old")
+
+
+def effect_counts() -> dict[str, Column]:
+    """Counts over ``with_effects``, named as in the audit table."""
+    return {f"rows_{effect}": F.count_if(F.col("effect") == effect) for effect in ("inserted", "updated", "deleted")}
+
+
 def order_lines_current(order_lines, order_headers, line_changes) -> DataFrame:
     """The order lines table after the change batch, each line priced (NULL without header)."""
-    compacted = line_changes_compacted(line_changes, order_lines, order_headers)
-    lines = apply_line_changes(order_lines, compacted)
-    return price_lines(lines, order_headers, how="left").select(
-        "line_id", "order_id", "price", "qty", "line_amount")
+    return priced_lines_after(order_lines, order_headers, line_changes_compacted(line_changes, order_lines, order_headers))
+
+
+def priced_lines_after(order_lines: DataFrame, order_headers: DataFrame, compacted: DataFrame) -> DataFrame:
+    return price_lines(apply_line_changes(order_lines, compacted), order_headers, how="left").select(
+        *LINE_COLUMNS, "line_amount")
 
 
 def touched_order_ids(accepted: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -189,24 +209,27 @@ def touched_orders(line_changes, order_lines, order_headers) -> DataFrame:
         order_headers.select("order_id"), on="order_id", how="left_semi")
 
 
+def refreshed_headers(order_headers: DataFrame, order_lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Order headers after accepted changes, with ``touched`` where the amount was computed anew."""
+    new_lines = apply_line_changes(order_lines, latest_line_changes(accepted))
+    touched = touched_order_ids(accepted, order_lines).withColumn("touched", F.lit(True))
+    sums = order_amounts(new_lines.join(touched.select("order_id"), on="order_id", how="left_semi"),
+                         order_headers).withColumnRenamed("amount", "__new_amount")
+    out = order_headers.join(touched, on="order_id", how="left").join(sums, on="order_id", how="left")
+    return out.select(
+        "order_id", "order_date", "discount_pct",
+        F.when(F.col("touched"), F.col("__new_amount")).otherwise(F.col("amount")).cast(LINE_AMOUNT).alias("amount"),
+        F.col("touched").isNotNull().alias("touched"))
+
+
 def order_totals_refresh(order_headers, order_lines, line_changes) -> DataFrame:
     """Order headers after a change batch: touched orders get recomputed amounts, others keep theirs.
 
     The accepted changes feed three branches (the line state and both kinds of touched order), so
     they are checkpointed once.
     """
-    acc = materialize(accepted_changes(line_changes, order_lines, order_headers))
-    compacted = latest_change_per_key(acc.select("line_id", "seq", "op", "order_id", "price", "qty"),
-                                      ["line_id"])
-    new_lines = apply_line_changes(order_lines, compacted)
-    touched = touched_order_ids(acc, order_lines).withColumn("__touched", F.lit(True))
-    sums = order_amounts(new_lines.join(touched.select("order_id"), on="order_id", how="left_semi"),
-                         order_headers).withColumnRenamed("amount", "__new_amount")
-    out = order_headers.join(touched, on="order_id", how="left").join(sums, on="order_id", how="left")
-    return out.select(
-        "order_id", "order_date", "discount_pct",
-        F.when(F.col("__touched"), F.col("__new_amount")).otherwise(F.col("amount"))
-        .cast(LINE_AMOUNT).alias("amount"))
+    accepted = materialize(accepted_changes(line_changes, order_lines, order_headers))
+    return refreshed_headers(order_headers, order_lines, accepted).drop("touched")
 
 
 def _utc_day(ts: Column) -> Column:
@@ -330,10 +353,13 @@ def change_counts(before: DataFrame, after: DataFrame, key: str = "line_id",
 
 def change_audit(order_lines, order_headers, line_changes, run_id: str | None = None,
                  run_user: str | None = None, run_date=None, message: str = "order lines load") -> DataFrame:
-    """The audit row of an order lines load: who, when, and rows inserted, updated and deleted."""
+    """The audit row of an order lines load: who, when, and rows inserted, updated and deleted.
+
+    Only the lines that the feed names can differ, so the rest of the table isn't compared.
+    """
     spark = order_lines.sparkSession
-    after = order_lines_current(order_lines, order_headers, line_changes)
-    counts = change_counts(order_lines, after)
+    compacted = line_changes_compacted(line_changes, order_lines, order_headers)
+    counts = with_effects(compacted, order_lines).agg(*[count.alias(name) for name, count in effect_counts().items()])
     return counts.select(
         F.lit(run_id or uuid.uuid4().hex).alias("run_id"), F.lit("order_lines").alias("table_name"),
         F.lit(run_user or spark.sparkContext.sparkUser()).alias("run_user"),

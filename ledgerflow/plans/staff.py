@@ -142,24 +142,32 @@ def job_change_rejects(employees: DataFrame, job_changes: DataFrame) -> DataFram
     return _accepted_changes(employees, job_changes)[1]
 
 
+def dated_job_changes(employees: DataFrame, job_changes: DataFrame) -> DataFrame:
+    """The effective changes, with the date of the employee's next one and whether it is their ``first``."""
+    w = Window.partitionBy("emp_id").orderBy("seq")
+    return effective_job_changes(employees, job_changes).withColumns(
+        {"next_date": F.lead("change_date").over(w), "first": F.row_number().over(w) == 1})
+
+
 def job_history(employees: DataFrame, job_changes: DataFrame) -> DataFrame:
     """The staff table after applying job changes, each former job kept as a closed version.
 
-    The effective changes, with each one's end date (the next effective change's date), feed three
-    branches and are checkpointed once; the staff table itself is only scanned.
+    The effective changes feed three branches and are checkpointed once; the staff table itself is
+    only scanned.
     """
-    eff = effective_job_changes(employees, job_changes)
-    w = Window.partitionBy("emp_id").orderBy("seq")
-    eff = materialize(eff.withColumns({"next_date": F.lead("change_date").over(w),
-                                       "first": F.row_number().over(w) == 1}))
+    return history_after(employees, materialize(dated_job_changes(employees, job_changes)))
+
+
+def history_after(employees: DataFrame, dated: DataFrame) -> DataFrame:
+    """The staff table after ``dated_job_changes``."""
     cur = current_rows(employees)
-    changed_cur = cur.join(eff.select("emp_id").distinct(), "emp_id", "left_semi")
+    changed_cur = cur.join(dated.select("emp_id").distinct(), "emp_id", "left_semi")
     closed_original = changed_cur.join(
-        eff.where("first").select("emp_id", F.col("change_date").alias("__close")), "emp_id"
+        dated.where("first").select("emp_id", F.col("change_date").alias("__close")), "emp_id"
     ).withColumn("date_end", F.col("__close")).select(*EMPLOYEE_COLUMNS)
     versions = changed_cur.drop("job", "date_start", "date_end").join(
-        eff.select("emp_id", F.col("new_job").alias("job"), F.col("change_date").alias("date_start"),
-                   F.col("next_date").alias("date_end")), "emp_id").select(*EMPLOYEE_COLUMNS)
+        dated.select("emp_id", F.col("new_job").alias("job"), F.col("change_date").alias("date_start"),
+                     F.col("next_date").alias("date_end")), "emp_id").select(*EMPLOYEE_COLUMNS)
     untouched = employees.join(
         changed_cur.select("emp_id").withColumn("__changed", F.lit(True)), "emp_id", "left"
     ).where(F.col("__changed").isNull() | F.col("date_end").isNotNull()).select(*EMPLOYEE_COLUMNS)

@@ -9,7 +9,7 @@ import pytest
 
 from table_checks import tables_dir
 from ledgerflow.__main__ import main
-from ledgerflow.plans import loads, portfolio, receivables, staff
+from ledgerflow.plans import loads, orders, portfolio, receivables, staff
 from ledgerflow.sources.sinks import read_published
 from ledgerflow.sources.tables import read_table
 
@@ -126,3 +126,38 @@ def test_command_line_loads_a_report_for_a_date(spark, scratch):
         assert main(["load", "debt_report", "--date", date, *args]) == 0
     dates = spark.read.parquet(f"{scratch}/debt_report").select("report_date").distinct().collect()
     assert [r.report_date for r in dates] == [dt.date(2025, 12, 26)]
+
+
+RUN_TABLES = ["employees", "job_changes", "order_headers", "order_lines", "line_changes", "debt_balances", "client_kpi",
+              "branches", "client_names"]
+
+
+def test_all_loads_log_the_rows_that_their_queries_give(spark, scratch):
+    t = {name: read_table(spark, tables_dir("odd"), name) for name in RUN_TABLES}
+    log = {r.load: tuple(r)[2:] for r in loads.back_office_run(spark, t, scratch).collect()}
+    changes = staff.effective_job_changes(t["employees"], t["job_changes"])
+    raised = staff.salary_indexation_report(staff.job_history(t["employees"], t["job_changes"])).count()
+    feed = t["order_lines"], t["order_headers"], t["line_changes"]
+    lines = orders.change_counts(t["order_lines"], orders.order_lines_current(*feed)).first()
+    touched = orders.touched_orders(t["line_changes"], t["order_lines"], t["order_headers"]).count()
+    assert changes.count() > 0 and sum(lines) > 0 and touched > 0
+    assert log == {
+        "job_history": ("loaded", changes.count(), changes.select("emp_id").distinct().count(), 0, None),
+        "salary_indexation": ("loaded", 0, raised, 0, None), "salary_report": ("loaded", raised, 0, 0, None),
+        "order_lines": ("loaded", *lines, None), "order_totals": ("loaded", 0, touched, 0, None),
+        "debt_report": ("loaded", receivables.debt_dynamics(t["debt_balances"]).count(), 0, 0, None),
+        "top_clients": ("loaded", portfolio.top_client_share(t["client_kpi"], t["branches"], t["client_names"]).count(), 0, 0, None)}
+    audited = orders.change_audit(t["order_lines"], t["order_headers"], t["line_changes"]).first()
+    assert (audited.rows_inserted, audited.rows_updated, audited.rows_deleted) == tuple(lines)
+
+
+def test_a_failed_load_stops_no_other(spark, scratch):
+    t = {name: read_table(spark, tables_dir("sf0.001"), name) for name in RUN_TABLES}
+    t["employees"] = t["employees"].where("job is null or job <> 'PRESIDENT'")
+    t["job_changes"] = t["job_changes"].where("false")
+    t["line_changes"] = t["line_changes"].where("false")
+    log = loads.back_office_run(spark, t, scratch).orderBy("step").collect()
+    assert [r.status for r in log] == ["loaded", "failed", "failed", "loaded", "loaded", "loaded", "loaded"]
+    assert [tuple(r)[3:6] for r in log[:5]] == [(0, 0, 0)] * 5 and log[1].error_text
+    audit = spark.read.parquet(f"{scratch}/audit")
+    assert audit.count() == 7 and audit.where("error_code is not null").count() == 2
