@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.relational import materialize
 
+# Into how many parts the rows of one key are dealt.
+PARTS = 256
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node of ``edges`` (``a``, ``b``) to the smallest node it can reach.
@@ -33,16 +36,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Put the smallest ``value`` of all rows with the same ``key`` on each of them, as ``least``.
+
+    Rows meet by key and part, so that a key which holds a large share of all rows spreads over tasks.
+    """
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(value), F.lit(PARTS)))
+    parts = rows.groupBy(key, "part").agg(F.min(value).alias("least"))
+    least = parts.groupBy(key).agg(F.min("least").alias("least"), F.collect_list("part").alias("parts"))
+    return rows.join(least.select(key, "least", F.explode("parts").alias("part")), [key, "part"]).drop("part")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return (both.where("b > a").join(least, "a")
-            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+    return with_least(both, "a", "b").where("b > a").select(
+        F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+    return with_least(edges, "a", "b").select(
+        F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+        F.col("least").alias("b")).distinct()

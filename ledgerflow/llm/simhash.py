@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.components import connected_components, with_least
 from ledgerflow.llm.words import Words, shingle_hashes, split_words, text_slices
 from ledgerflow.operators.relational import materialize
 from ledgerflow.sources.tables import table_path
@@ -132,8 +132,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, i
     linked = connected_components(close_edges(nodes.select("bits"), max_bits))
     nodes = nodes.join(linked.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "least", F.coalesce("component", "bits").alias("component"))
-    smallest = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
-    nodes = nodes.join(smallest, "component").select("bits", "component_id")
+    nodes = with_least(nodes.withColumnRenamed("least", "own"), "component", "own").select(
+        "bits", F.col("least").alias("component_id"))
     return prints.join(nodes, "bits").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
