@@ -12,10 +12,10 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,11 +126,12 @@ class BytePairCodec:
         return " ".join([self.names[i] for i in ids])
 
 
-@lru_cache(maxsize=1)
-def shared_codec(definition: str) -> tuple[BytePairCodec, ChunkEncoder]:
-    """The codec of this Python worker and its encoder, kept from task to task."""
-    codec = BytePairCodec(definition)
-    return codec, ChunkEncoder(codec.encode_chunk, codec.encode_words)
+def shared_codec(definition: Broadcast) -> tuple[BytePairCodec, ChunkEncoder]:
+    """The codec of this Python worker and its encoder, kept from task to task beside the broadcast tokenizer."""
+    if not hasattr(definition, "codec"):
+        codec = BytePairCodec(definition.value)
+        definition.codec = codec, ChunkEncoder(codec.encode_chunk, codec.encode_words)
+    return definition.codec
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
@@ -144,7 +145,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | N
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["ids binary", "decoded string"])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, encoder = shared_codec(definition.value)
+        codec, encoder = shared_codec(definition)
         for batch in batches:
             for part in text_slices(batch, text_col):
                 ids = encoder.encode(part.column(text_col))

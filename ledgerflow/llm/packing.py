@@ -15,12 +15,11 @@ from __future__ import annotations
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -65,11 +64,13 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> ChunkEncoder:
-    """The encoder of this Python worker, kept from task to task."""
-    tokenizer = Tokenizer.from_str(definition)
-    return ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids, word_encoder(tokenizer))
+def shared_encoder(definition: Broadcast) -> ChunkEncoder:
+    """The encoder of this Python worker, kept from task to task beside the broadcast tokenizer."""
+    if not hasattr(definition, "encoder"):
+        tokenizer = Tokenizer.from_str(definition.value)
+        definition.encoder = ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids,
+                                          word_encoder(tokenizer))
+    return definition.encoder
 
 
 class Piece(NamedTuple):
@@ -141,7 +142,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(definition.value)
+        encoder = shared_encoder(definition)
 
         def documents() -> Iterator[Piece]:
             for batch in batches:

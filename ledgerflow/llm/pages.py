@@ -128,6 +128,15 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
     """Places in ``own`` of a longest common subsequence with ``other``."""
+    # Equal beginnings and ends always belong to one.
+    top = end = 0
+    shorter = min(len(own), len(other))
+    while top < shorter and own[top] == other[top]:
+        top += 1
+    while end < shorter - top and own[-1 - end] == other[-1 - end]:
+        end += 1
+    same = {*range(top), *range(len(own) - end, len(own))}
+    own, other = own[top:len(own) - end], other[top:len(other) - end]
     places = defaultdict(list)
     for i, line in enumerate(other):
         places[line].append(i)
@@ -142,11 +151,11 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
                 links.append(link)
             else:
                 ends[length], links[length] = j, link
-    found, link = set(), links[-1] if links else None
+    link = links[-1] if links else None
     while link:
-        found.add(link[0])
+        same.add(top + link[0])
         link = link[1]
-    return found
+    return same
 
 
 def main_text(lines: list[tuple[str, int]], other: list[tuple[str, int]] | None) -> tuple[str, int]:

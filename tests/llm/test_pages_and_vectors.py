@@ -37,7 +37,13 @@ def test_shared_lines_are_a_longest_common_subsequence():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 best[i + 1, j + 1] = best[i, j] + 1 if x == y else max(best[i, j + 1], best[i + 1, j])
-        assert len(shared_lines(a, b)) == best[-1, -1]
+        shared = shared_lines(a, b)
+        rest = iter(b)
+        assert len(shared) == best[-1, -1] and all(a[i] in rest for i in sorted(shared))
+
+
+def test_pages_of_very_many_equal_lines_are_aligned_quickly():
+    assert len(shared_lines(["title", *["again"] * 50_000], ["other", *["again"] * 40_000])) == 40_000
 
 
 def test_nearest_vectors_reach_recall(spark):
