@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by cosine, with balanced posting lists.
 
 Vectors are spread over lists around centroids.  A vector near a boundary is copied to every list whose
-centroid is almost as near as the nearest.  Centroids are found by a search of a graph that links each
-with its nearest others; centroids and graph have a fixed greatest size and go to every task.  A query
-reads as many of the nearest lists as hold the true neighbours of trial queries, which are compared with
-every vector of the table first.
+centroid is almost as near as the nearest.  There is a greatest number of centroids, so they go to every
+task, and each vector and query is compared with all of them: following links from one centroid to the
+next ends far from the nearest where vectors form clusters.  A query reads as many of the nearest lists as
+hold the true neighbours of trial queries, which are compared with every vector of the table first.
 
 Lists are kept even: one with many vectors or queries is cut into parts that separate tasks compare.
 Equal vectors are indexed once with their smallest ids, since no others can be among the nearest.
@@ -13,7 +13,6 @@ Equal vectors are indexed once with their smallest ids, since no others can be a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ from ledgerflow.sources.tables import table_path
 SAMPLE = 20_000  # vectors on which the centroids are fitted, at most
 FITTED = 16  # vectors of the sample for each centroid, at least
 LIST_SIZE = 256  # vectors for each centroid, until the sample allows no more of them
-LINKS = 16  # links of a centroid in the graph
 COPIES = 4  # lists that hold a vector, at most
 COPY_RATIO = 1.2  # a copy goes where the distance is within this ratio of the least
 TRIALS = 200  # queries that are compared with every vector
@@ -34,59 +32,29 @@ RECALL = 0.95  # share of the trial queries' neighbours that the lists read must
 PART = 4096  # vectors or queries of a list in one task
 
 
-@dataclass
-class Centroids:
-    """Unit vectors at the centres of the lists, and the graph that links them."""
-
-    points: np.ndarray
-    links: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, rounds: int = 12) -> Centroids:
-        """Spherical k-means from a spread of the sample's vectors."""
-        lists = min(lists, len(sample))
-        points = sample[np.linspace(0, len(sample) - 1, lists).astype(int)].copy()
-        for _ in range(rounds):
-            nearest = np.concatenate([np.argmax(rows @ points.T, axis=1) for rows in np.array_split(
-                sample, len(sample) // 4096 + 1)])
-            sums = np.zeros_like(points)
-            np.add.at(sums, nearest, sample)
-            length = np.linalg.norm(sums, axis=1, keepdims=True)
-            points = np.where(length > 0, sums / np.maximum(length, 1e-300), points)
-        # Besides its nearest, each centroid links to the next, so that the graph is connected.
-        near = np.concatenate([np.argsort(-(rows @ points.T), axis=1)[:, 1:LINKS] for rows in np.array_split(
-            points, lists // 1024 + 1)])
-        return cls(points, np.column_stack([near, (np.arange(lists) + 1) % lists]))
-
-    def search(self, rows: np.ndarray, least: int, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of row and list: the ``least`` nearest lists, and up to ``most`` within ``ratio`` of the nearest."""
-        n, lists = len(rows), len(self.points)
-        width = min(lists, 2 * most)
-        seen = np.zeros((n, lists), bool)
-        beam = np.tile(np.unique(np.linspace(0, lists - 1, width).astype(int)), (n, 1))
-        each = np.arange(n)[:, None]
-        seen[each, beam] = True
-        score = rows @ self.points[beam[0]].T
-        fresh = np.ones(beam.shape, bool)
-        while fresh.any():
-            # Follow the links of the best centroids not yet followed.
-            pick = np.argsort(np.where(fresh, -score, np.inf), axis=1)[:, :4]
-            followed = np.take_along_axis(fresh, pick, 1)
-            np.put_along_axis(fresh, pick, False, 1)
-            found = self.links[np.take_along_axis(beam, pick, 1)].reshape(n, -1)
-            new = ~seen[each, found] & np.repeat(followed, self.links.shape[1], axis=1)
-            seen[each, found] |= new
-            value = np.where(new, np.einsum("nd,nkd->nk", rows, self.points[found]), -np.inf)
-            beam, score = np.hstack([beam, found]), np.hstack([score, value])
-            fresh = np.hstack([fresh, new])
-            keep = np.argsort(-score, axis=1, kind="stable")[:, :width]
-            beam, score, fresh = (np.take_along_axis(x, keep, 1) for x in (beam, score, fresh))
-            fresh &= np.isfinite(score)
-        distance = np.sqrt(np.maximum(2 - 2 * score, 0))
-        place = np.arange(score.shape[1])
-        near = ((distance <= ratio * distance[:, :1]) | (place < least)) & np.isfinite(score) & (place < most)
-        row, at = np.nonzero(near)
-        return row, beam[row, at]
+def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
+    """Unit vectors at the centres of the lists: spherical k-means from a spread of the sample's vectors."""
+    lists = min(lists, len(sample))
+    points = sample[np.linspace(0, len(sample) - 1, lists).astype(int)].copy()
+    for _ in range(rounds):
+        nearest = np.concatenate([np.argmax(rows @ points.T, axis=1) for rows in np.array_split(
+            sample, len(sample) // 4096 + 1)])
+        sums = np.zeros_like(points)
+        np.add.at(sums, nearest, sample)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        points = np.where(length > 0, sums / np.maximum(length, 1e-300), points)
+    return points
+
+
+def nearest_lists(rows: np.ndarray, points: np.ndarray, least: int, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row and list: the ``least`` nearest lists, and up to ``most`` within ``ratio`` of the nearest."""
+    score = rows @ points.T
+    most = min(most, len(points))
+    lists = np.argpartition(-score, most - 1, axis=1)[:, :most]
+    lists = np.take_along_axis(lists, np.argsort(-np.take_along_axis(score, lists, 1), axis=1, kind="stable"), 1)
+    distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(score, lists, 1), 0))
+    row, at = np.nonzero((distance <= ratio * distance[:, :1]) | (np.arange(most) < least))
+    return row, lists[row, at]
 
 
 def usable(vector: str) -> Column:
@@ -107,25 +75,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def _listed(rows: DataFrame, centroids, least: int, most: int, ratio: float) -> DataFrame:
     """Copy ``id, vector`` to its lists."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Centroids(*centroids.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                row, found = index.search(_unit(_matrix(part.column("vector"))), least, most, ratio)
+                row, found = nearest_lists(_unit(_matrix(part.column("vector"))), centroids.value, least, most, ratio)
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), part.column("vector").take(
                     pa.array(row)), pa.array(found.astype(np.int32))], ["id", "vector", "list"])
 
     return rows.mapInArrow(compute, "id bigint, vector array<double>, list int")
 
 
-def _probes(posted: DataFrame, asked: DataFrame, fitted: Centroids, k: int) -> int:
+def _probes(posted: DataFrame, asked: DataFrame, points: np.ndarray, k: int) -> int:
     """How many of its nearest lists a query must read, by the true neighbours of trial queries."""
     trials = asked.select("id", "vector").orderBy(F.xxhash64("id")).limit(TRIALS).toArrow()
     if not len(trials):
         return 1
     ids, queries = trials["id"].to_numpy(), _unit(_matrix(trials["vector"]))
     # The place of each list in the order of each query.
-    places = np.argsort(np.argsort(-(queries @ fitted.points.T), axis=1), axis=1).T.astype(np.int32)
+    places = np.argsort(np.argsort(-(queries @ points.T), axis=1), axis=1).T.astype(np.int32)
     shared = posted.sparkSession.sparkContext.broadcast((ids, queries, places))
     most = k * COPIES
 
@@ -175,11 +142,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     total = index.count()
     sample = _unit(_matrix(index.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"]))
     lists = max(min(total // LIST_SIZE, len(sample) // FITTED), 1)
-    fitted = Centroids.fit(sample, lists)
-    centroids = spark.sparkContext.broadcast((fitted.points, fitted.links))
+    points = fit_centroids(sample, lists)
+    centroids = spark.sparkContext.broadcast(points)
 
     posted = materialize(_listed(index, centroids, 1, COPIES, COPY_RATIO))
-    probes = _probes(posted, asked, fitted, k)
+    probes = _probes(posted, asked, points, k)
     wanted = materialize(_listed(asked.select("id", "vector"), centroids, probes, probes, 1))
 
     def parts(side: DataFrame, name: str) -> DataFrame:

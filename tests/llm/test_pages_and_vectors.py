@@ -74,6 +74,17 @@ def test_recall_holds_with_many_lists(spark, monkeypatch):
     assert len(got & want) / len(want) >= 0.9
 
 
+def test_recall_holds_where_vectors_form_clusters(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 16)
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(300, 16))[rng.integers(0, 300, 6000)] + 0.1 * rng.normal(size=(6000, 16))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest(rows, F.col("vec_id") % 50 == 0).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = {(q, int(i)) for q in range(0, 6000, 50) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(got & want) / len(want) >= 0.9
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
     text = " ".join(f"word{i % 37} and{i % 11}" for i in range(200))
     other = " ".join(f"tale{i % 41} or{i % 13}" for i in range(200))
