@@ -5,9 +5,9 @@
   per micro-batch into batch-keyed folders so a replayed batch rewrites its own rows.
 * ``run_stream_late_balance_alerts``: one alert per late balance id, deduplicated the same way,
   appended by the exactly-once Parquet file sink.
-* ``run_stream_debt_dynamics``: the weekly report kept current.  A report is a sum over feed rows, so
-  each micro-batch is reported alone and added to the stored reports of the Fridays whose slice
-  dates its rows fall on.  No older feed row is read again.
+* ``run_stream_debt_dynamics``: the weekly report kept current.  Each debtor's total on every slice date
+  is stored beside the report.  A micro-batch is added to the totals of its dates, and the reports of the
+  Fridays that compare these dates are written anew from the totals.  No older feed row is read again.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.dates import SLICE_CODES, slice_date
+from ledgerflow.functions.dates import SLICE_CODES, fridays_between, slice_date, slice_dates_of
 from ledgerflow.plans import receivables
-from ledgerflow.schemas import DEBT_REPORT_SCHEMA, INPUT_SCHEMAS
+from ledgerflow.schemas import DEBT_REPORT_SCHEMA, INPUT_SCHEMAS, MONEY_SUM
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import table_path
 from ledgerflow.streaming.common import drain, read_stream, use_rocksdb_state, write_batch
@@ -102,37 +102,53 @@ def affected_fridays(rows: DataFrame, first: dt.date, last: dt.date) -> DataFram
     return cands.where(hit).select("report_date").distinct()
 
 
-def stored_reports(spark: SparkSession, report_target: str, before: int | None = None) -> DataFrame:
-    """Each Friday's latest report, or that before micro-batch ``before``."""
-    schema = T.StructType([*DEBT_REPORT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+DAILY_SCHEMA = T.StructType([T.StructField("debtor", T.StringType()), T.StructField("debt", MONEY_SUM),
+                             T.StructField("balance_date", T.DateType())])
+
+
+def latest_of_dates(spark: SparkSession, target: str, schema: T.StructType, date_col: str,
+                    before: int | None = None) -> DataFrame:
+    """Each date's rows as last written, or as they were before micro-batch ``before``."""
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
-        reports = spark.read.schema(schema).parquet(report_target)
+        rows = spark.read.schema(schema).parquet(target)
     except AnalysisException:  # nothing written yet
         return spark.createDataFrame([], schema)
     if before is not None:
-        reports = reports.where(F.col("batch_id") < before)
-    # Both are partition columns: this reads no report rows, and gives one row for each Friday.
-    latest = reports.groupBy("report_date").agg(F.max("batch_id").alias("batch_id"))
-    return reports.join(F.broadcast(latest), ["report_date", "batch_id"], "left_semi")
+        rows = rows.where(F.col("batch_id") < before)
+    # Both are partition columns: this reads no stored rows, and gives one row for each date.
+    latest = rows.select(date_col, "batch_id").groupBy(date_col).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(F.broadcast(latest), [date_col, "batch_id"], "left_semi")
+
+
+def write_dates(rows: DataFrame, target: str, date_col: str, batch_id: int) -> None:
+    """Write whole dates in folders named after the micro-batch, so a replayed one replaces only its own."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(date_col, "batch_id").parquet(target))
 
 
 def run_stream_debt_dynamics(spark: SparkSession, feed_path: str, report_target: str, checkpoint: str,
                              first: dt.date = receivables.SCHEDULE_FIRST_FRIDAY,
                              last: dt.date = receivables.LABELLED_REPORT_DATE,
                              max_files_per_trigger: int | None = None) -> None:
+    """Drain the feed into the report; the daily totals lie beside it, in a folder named after it."""
     stream = read_stream(spark, feed_path, "debt_balances", max_files_per_trigger)
+    totals_target = f"{report_target.rstrip('/')}_daily_totals"
+    slice_dates = {d for friday in fridays_between(first, last) for d in slice_dates_of(friday).values()}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The affected Fridays are bounded by the schedule (one per week), not by the data.
         fridays = [r["report_date"] for r in affected_fridays(batch, first, last).collect()]
         if not fridays:
             return
-        before = stored_reports(spark, report_target, batch_id).where(F.col("report_date").isin(fridays))
-        added = receivables.debt_dynamics_weekly(batch, fridays=fridays)
-        # Folders are named after the micro-batch, so a replayed one replaces only its own.
-        (receivables.added_reports(before.drop("batch_id").unionByName(added))
-         .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("report_date", "batch_id").parquet(report_target))
+        added = receivables.daily_debt(batch, slice_dates).select(*DAILY_SCHEMA.names)
+        before = latest_of_dates(spark, totals_target, DAILY_SCHEMA, "balance_date", batch_id).join(
+            F.broadcast(batch.select("balance_date").distinct()), "balance_date", "left_semi")
+        # Each date goes to one task, which writes one file for it.
+        totals = receivables.daily_debt(before.select(*DAILY_SCHEMA.names).unionByName(added).repartition("balance_date"))
+        write_dates(totals.select(*DAILY_SCHEMA.names), totals_target, "balance_date", batch_id)
+        totals = latest_of_dates(spark, totals_target, DAILY_SCHEMA, "balance_date", batch_id + 1)
+        write_dates(receivables.debt_dynamics_weekly(totals, fridays=fridays), report_target, "report_date", batch_id)
 
     query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -140,7 +156,7 @@ def run_stream_debt_dynamics(spark: SparkSession, feed_path: str, report_target:
 
 
 def read_report(spark: SparkSession, report_target: str) -> DataFrame:
-    return stored_reports(spark, report_target).select(*receivables.REPORT_COLUMNS)
+    return latest_of_dates(spark, report_target, DEBT_REPORT_SCHEMA, "report_date").select(*receivables.REPORT_COLUMNS)
 
 
 def stream_debt_dynamics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import as_bag, tables_dir
 from ledgerflow.plans import orders, receivables, staff
+from ledgerflow.schemas import INPUT_SCHEMAS
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import debt_feed, job_history, order_totals
 from ledgerflow.streaming.common import read_batches
@@ -106,6 +109,26 @@ def _run_debt_streams(spark, feed, scratch):
     debt_feed.run_stream_debt_dynamics(spark, feed, f"{scratch}/report", f"{scratch}/ckpt_report", max_files_per_trigger=1)
 
 
+def test_weekly_stream_reports_from_one_total_for_each_day(spark, scratch, monkeypatch):
+    day = dt.date(2025, 12, 26)
+    for part in range(2):
+        rows = [(i, "Acme", None, d, None, 1, None) for i in range(50) for d in (day, day - dt.timedelta(7))]
+        spark.createDataFrame(rows, "balance_id bigint, debtor string, invoice_no string, balance_date date, period_type string, "
+                              "debt int, loaded_at timestamp").select(*[F.col(f.name).cast(f.dataType) for f in INPUT_SCHEMAS[
+                                  "debt_balances"]]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    report, read = receivables.debt_dynamics_weekly, []
+
+    def spy(balances, **options):
+        read.append(balances.count())
+        return report(balances, **options)
+
+    monkeypatch.setattr(receivables, "debt_dynamics_weekly", spy)
+    debt_feed.run_stream_debt_dynamics(spark, f"{scratch}/feed", f"{scratch}/report", f"{scratch}/checkpoint", max_files_per_trigger=1)
+    assert read == [2, 2]
+    week = debt_feed.read_report(spark, f"{scratch}/report").where("period_type = 'W' AND debt_now IS NOT NULL AND debt_then IS NOT NULL")
+    assert [(r.report_date, r.debt_now, r.debt_then) for r in week.collect()] == [(day, 100, 100)]
+
+
 @pytest.mark.parametrize("parts,first_run", [(1, 1), (3, 2)])
 def test_debt_streams_equal_batch_across_restart(spark, scratch, parts, first_run):
     folder = tables_dir("sf0.001")
