@@ -17,9 +17,10 @@ Plan shape of the dated report, for a feed where one debtor holds a large share
 1. push the set of needed dates (a parameter-sized list) into the Parquet scan;
 2. aggregate to one row per (debtor, balance_date), combined map-side, so a hot debtor becomes a
    handful of rows before anything else happens;
-3. fan those rows out to (report, slice) with a broadcast join to the slice calendar, whose size
-   is five rows per requested Friday;
-4. one final aggregation per (debtor, report, slice).
+3. gather each debtor's days in one row: no more of them than dates were pushed down;
+4. look both sides of every report and slice up in that row, with a broadcast join to the slice
+   calendar, whose size is five rows per requested Friday.  The report is many times larger than the
+   daily rows, and is neither shuffled nor aggregated.
 """
 
 from __future__ import annotations
@@ -136,25 +137,20 @@ def debt_dynamics_weekly(balances: DataFrame, start=DEFAULT_WEEKLY_START, end=DE
                          fridays: Sequence[dt.date] | None = None) -> DataFrame:
     """The debt dynamics report for every Friday of [start, end], sides chosen by balance date.
 
-    The feed is read once: reduced to one row per (debtor, date), fanned out to (report, slice,
-    side) by one broadcast join, and summed per (debtor, report, slice).
+    The feed is read once and reduced to one row per debtor that holds its total on each needed date.
+    Both sides of each report and slice are looked up there.
     """
     spark = balances.sparkSession
     reports = list(fridays) if fridays is not None else fridays_between(start, end)
     needed = {d for r in reports for d in slice_dates_of(r).values()}
-    daily = daily_debt(balances, needed).select("debtor", "balance_date", "debt")
-    sides = F.broadcast(side_calendar(spark, reports))
-    fanned = daily.join(sides, daily["balance_date"] == sides["match_date"])
-    out = fanned.groupBy("debtor", "report_date", "period_type", "slice_date").agg(
-        F.sum(F.when(F.col("side") == "now", F.col("debt"))).alias("debt_now"),
-        F.sum(F.when(F.col("side") == "then", F.col("debt"))).alias("debt_then"))
-    return _report_frame(out)
-
-
-def added_reports(reports: DataFrame) -> DataFrame:
-    """The weekly report over the whole feed, from reports over separate parts of it."""
-    return _report_frame(reports.groupBy("debtor", "report_date", "period_type", "slice_date").agg(
-        F.sum("debt_now").alias("debt_now"), F.sum("debt_then").alias("debt_then")))
+    # A day whose total is NULL still counts as one with rows, so the totals are wrapped.
+    day = F.struct("balance_date", F.struct("debt").alias("total"))
+    debtors = daily_debt(balances, needed).groupBy("debtor").agg(F.map_from_entries(F.collect_list(day)).alias("days"))
+    now = F.try_element_at("days", F.col("report_date"))
+    then = F.when(F.col("period_type") != "R", F.try_element_at("days", F.col("slice_date")))
+    out = debtors.crossJoin(F.broadcast(slice_calendar(spark, reports))).where(now.isNotNull() | then.isNotNull())
+    return _report_frame(out.select("debtor", "report_date", "period_type", "slice_date",
+                                    now["debt"].alias("debt_now"), then["debt"].alias("debt_then")))
 
 
 def schedule_fridays(end=SCHEDULE_END) -> list[dt.date]:

@@ -263,3 +263,12 @@ def test_trend_forecast_held_out_accuracy(spark):
     assert totals["trend"] < 0.5 * totals["line"]
 
 
+def test_weekly_reports_are_not_shuffled(spark):
+    """Only daily totals are: a report has many rows for each of them."""
+    day = dt.date(2025, 12, 26)
+    rows = spark.createDataFrame([("a", day, None), ("b", day - dt.timedelta(7), 5)], "debtor string, balance_date date, debt int")
+    report = rv.debt_report_backfill(rows.withColumn("debt", F.col("debt").cast("decimal(18,2)")))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "report_date" in line]
+    got = {(r.debtor, r.period_type, r.debt_now, r.debt_then) for r in report.where(F.col("report_date") == day).collect()}
+    assert got == {("a", code, None, None) for code in "RWMQY"} | {("b", "W", None, 5)}
