@@ -1,11 +1,13 @@
 """Keep order lines and order amounts current as line changes stream in.
 
-Keyed streaming state holds each order line as the original table has it and all changes seen for it.
-A micro-batch therefore judges only the lines it names, however long the log has become: a change that
-arrives late may make a later one acceptable, and the highest accepted sequence number wins whatever the
-arrival order.  Copies of a sequence number have no effect.
-
-The tables under ``target`` are bucketed: ``order_lines`` (the current lines) and ``order_headers`` (amounts
+Keyed streaming state holds all changes seen for an order line.  The line as the original table has it is
+joined to them, so lines without changes never enter the state, however large the table is.  A micro-batch
+judges only the lines it names, however long the log has become: a change that arrives late may make a
+later one acceptable, and the highest accepted sequence number wins whatever the arrival order.  Copies
+of a sequence number have no effect.
+
+The first run stores the original lines under ``target``, and later runs go on from these.  The other tables
+there are bucketed: ``order_lines`` (the current lines) and ``order_headers`` (amounts
 kept current) by a hash of order_id, ``line_changes_rejects`` (the quarantine) by a hash of line_id.  The
 first micro-batch writes every bucket; later ones read and rewrite only the buckets they touch.  A
 micro-batch recomputes the amounts of the orders that its lines touch (every order their accepted changes
@@ -33,10 +35,12 @@ from ledgerflow.session import new_work_dir
 from ledgerflow.sources.sinks import (
     BUCKET_COL,
     bucket_of,
+    full_refresh,
     has_published,
     is_committed,
     publish_buckets,
     read_buckets,
+    read_published,
 )
 from ledgerflow.sources.tables import table_path, table_scan
 from ledgerflow.streaming.common import batch_folder, drain, read_stream, use_rocksdb_state, write_batch
@@ -58,28 +62,38 @@ JUDGED = T.StructType([
 ])
 
 
+SEEN = T.StructType([*[CHANGES[name] for name in ("seq", "op", "order_id", "price", "qty")],
+                     T.StructField("known_order", T.BooleanType())])
+
+
 class LineChanges(StatefulProcessor):
-    """Judges all changes of a line in sequence order whenever new ones arrive."""
+    """Judges all changes of a line in sequence order whenever new ones arrive.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.original = handle.getValueState("original", LINES)
-        self.changes = handle.getMapState("changes", T.StructType([CHANGES["seq"]]), T.StructType(
-            [CHANGES["op"], CHANGES["order_id"], CHANGES["price"], CHANGES["qty"], T.StructField("known_order", T.BooleanType())]))
+    Rows are changes, or carry the ``original`` line.  All changes of a line are held as one value, which is
+    read and written once in a micro-batch.
+    """
 
-    def handleInitialState(self, key: Any, initialState: Row, timerValues: Any) -> None:
-        self.original.update(tuple(initialState[name] for name in LINES.names))
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.changes = handle.getValueState("changes", T.StructType([T.StructField("seen", T.ArrayType(SEEN))]))
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        new = {row["seq"]: row for row in rows if not self.changes.containsKey((row["seq"],))}
-        for seq, row in new.items():
-            self.changes.updateValue((seq,), tuple(row[name] for name in ("op", "order_id", "price", "qty", "known_order")))
-        if new:
-            yield self._judge(key[0], self.original.get() if self.original.exists() else None)
-
-    def _judge(self, line_id: int, original: tuple | None) -> Row:
+        held = self.changes.get()
+        seen = {change[0]: tuple(change) for change in held[0]} if held else {}
+        original, before = None, len(seen)
+        for row in rows:
+            if row["original"] is not None:
+                original = tuple(row["original"][name] for name in LINES.names)
+            else:
+                seen.setdefault(row["seq"], tuple(row[name] for name in SEEN.names))
+        if len(seen) > before:
+            changes = [seen[seq] for seq in sorted(seen)]
+            self.changes.update((changes,))
+            yield self._judge(key[0], original, changes)
+
+    def _judge(self, line_id: int, original: tuple | None, changes: list[tuple]) -> Row:
         line, known, changed = original, original is not None, False
         touched, rejects = set(), []
-        for (seq,), (op, order_id, price, qty, known_order) in sorted(self.changes.iterator(), key=lambda x: x[0][0]):
+        for seq, op, order_id, price, qty, known_order in changes:
             reason = ("bad_op" if op not in orders.CHANGE_OPS else "unknown_order" if op != "D" and not known_order
                       else "unknown_line" if op != "I" and not known else None)
             if reason:
@@ -151,10 +165,16 @@ def run_stream_order_totals(spark: SparkSession, changes_path: str, order_lines:
                             buckets: int = DEFAULT_BUCKETS) -> None:
     """Drain the change stream into the bucketed tables under ``target``."""
     use_rocksdb_state(spark)
+    if not has_published(spark, target, "original_lines"):
+        full_refresh(spark, order_lines.select(*LINES.names), target, "original_lines")
+    order_lines = read_published(spark, target, "original_lines", LINES)
     known_orders = order_headers.select("order_id", F.lit(True).alias("known_order"))
-    stream = read_stream(spark, changes_path, "line_changes", max_files_per_trigger).join(known_orders, "order_id", "left")
-    judged = stream.groupBy("line_id").transformWithState(
-        LineChanges(), JUDGED, "Update", "None", initialState=order_lines.select(*LINES.names).groupBy("line_id"))
+    stream = read_stream(spark, changes_path, "line_changes", max_files_per_trigger)
+    changes = stream.join(known_orders, "order_id", "left").select("line_id", *SEEN.names, F.lit(None).cast(LINES).alias("original"))
+    # An inner join, so that Spark can broadcast a small micro-batch and needn't shuffle the lines.
+    originals = order_lines.select("line_id", F.struct(*LINES.names).alias("original")).join(stream.select("line_id"), "line_id")
+    judged = changes.unionByName(originals, allowMissingColumns=True).groupBy("line_id").transformWithState(
+        LineChanges(), JUDGED, "Update", "None")
     query = (judged.writeStream.outputMode("update")
              .foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, order_lines, order_headers,
                                                         target, buckets))

@@ -85,6 +85,27 @@ def test_state_judges_only_the_lines_of_a_micro_batch(spark, scratch):
         assert {r.line_id for r in judged.select("line_id").collect()} <= set(named)
 
 
+def test_state_holds_only_lines_with_changes(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([(i, i % 10, 1, 2) for i in range(500)], "line_id bigint, order_id bigint, price int, qty int")
+    headers = spark.createDataFrame([(i, None, 0, None) for i in range(10)], "order_id bigint, order_date date, discount_pct int, amount int")
+    changes = [(1, "U", 7, 3, 5, 1, None), (2, "D", 8, 8, None, None, None), (2, "D", 8, 8, None, None, None), (3, "U", 7, 4, 5, 2, None)]
+    spark.createDataFrame(changes, "seq bigint, op string, line_id bigint, order_id bigint, price int, qty int, changed_at timestamp").select(
+        *[F.col(f.name).cast(f.dataType) for f in INPUT_SCHEMAS["line_changes"]]).write.parquet(f"{scratch}/feed")
+    held = []
+
+    def drain(query):
+        query.awaitTermination()
+        held.extend(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+
+    monkeypatch.setattr(order_totals, "drain", drain)
+    lines, headers = (df.select(*[F.col(f.name).cast(f.dataType) for f in INPUT_SCHEMAS[name]])
+                      for df, name in ((lines, "order_lines"), (headers, "order_headers")))
+    order_totals.run_stream_order_totals(spark, f"{scratch}/feed", lines, headers, f"{scratch}/tables", f"{scratch}/checkpoint")
+    assert held and max(held) <= 2
+    amounts = {r.order_id: r.amount for r in order_totals.current_headers(spark, f"{scratch}/tables").collect()}
+    assert amounts == {3: 100, 4: 110, 7: 98, 8: 98} | dict.fromkeys([0, 1, 2, 5, 6, 9])
+
+
 def test_job_history_stream_equals_batch_across_restart(spark, scratch):
     folder = tables_dir("odd")
     employees = read_table(spark, folder, "employees")
